@@ -1,0 +1,58 @@
+"""MD5 whose running state can be saved and resumed in another task.
+
+MD5 is sequential: the digest of a file cannot be merged from digests of its
+parts. To checksum a file too large for one task, its bytes are hashed chunk by
+chunk in consecutive tasks, each handing the 92-byte ``MD5_CTX`` state of the
+system's libcrypto (``MD5_Init`` / ``MD5_Update`` / ``MD5_Final``) to the next.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import ctypes.util
+import functools
+
+# sizeof(MD5_CTX): A, B, C, D, Nl, Nh, data[16] (32-bit words) and num.
+CTX_SIZE = 92
+_BUF_SIZE = 128
+
+
+@functools.lru_cache(maxsize=1)
+def _lib():
+    name = ctypes.util.find_library("crypto")
+    if not name:
+        raise RuntimeError("libcrypto is needed to resume MD5 state across tasks")
+    lib = ctypes.CDLL(name)
+    for fn in (lib.MD5_Init, lib.MD5_Update, lib.MD5_Final):
+        fn.restype = ctypes.c_int
+    lib.MD5_Update.argtypes = [ctypes.c_void_p, ctypes.c_char_p, ctypes.c_size_t]
+    lib.MD5_Init.argtypes = [ctypes.c_void_p]
+    lib.MD5_Final.argtypes = [ctypes.c_char_p, ctypes.c_void_p]
+    return lib
+
+
+def _ctx(state: bytes | None):
+    buf = ctypes.create_string_buffer(_BUF_SIZE)
+    if state is None:
+        _lib().MD5_Init(buf)
+    else:
+        ctypes.memmove(buf, state, CTX_SIZE)
+    return buf
+
+
+def initial_state() -> bytes:
+    return _ctx(None).raw[:CTX_SIZE]
+
+
+def update(state: bytes, data: bytes) -> bytes:
+    """State after hashing ``data`` on top of ``state``."""
+    buf = _ctx(state)
+    _lib().MD5_Update(buf, data, len(data))
+    return buf.raw[:CTX_SIZE]
+
+
+def hexdigest(state: bytes) -> str:
+    buf = _ctx(state)
+    out = ctypes.create_string_buffer(16)
+    _lib().MD5_Final(out, buf)
+    return out.raw.hex()
