@@ -11,8 +11,11 @@ Rules (one per target type):
 * TIMESTAMP_NTZ: the lenient date reading must succeed;
 * DATE: likewise, keeping the day.
 
-``convert(text, data_type)`` returns ``(value, ok)`` column expressions; a record
-is accepted when every field is ``ok``.
+Conversion is two steps so that each regular expression runs once per field:
+:func:`prepare` captures the pieces of the text (kept in a column of its own)
+and :func:`finish` builds the typed value from them. The value is null both for
+an empty field and for one that does not convert; :func:`converts` tells the
+two apart.
 """
 
 from __future__ import annotations
@@ -22,55 +25,75 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stageflow.functions.dates import lenient_timestamp
+from stageflow.functions.dates import lenient_from_groups, lenient_groups, regex_groups
 
 _WS = r"[\x00-\x20]*"
 _INT_RE = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
 _DEC_RE = rf"^{_WS}([+-]?)([0-9]*)(?:\.([0-9]*))?{_WS}\z"
 _DECIMAL_TYPE = re.compile(r"^DECIMAL\((\d+)\s*,\s*(\d+)\)$", re.IGNORECASE)
+_INTEGRAL = {"BIGINT": "bigint", "LONG": "bigint", "INT": "int", "INTEGER": "int",
+             "SMALLINT": "smallint", "TINYINT": "tinyint"}
 
 
-def _integral(text: Column, spark_type: str) -> tuple[Column, Column]:
-    digits = F.regexp_extract(text, _INT_RE, 1)
-    value = F.when(text.rlike(_INT_RE), digits.try_cast(spark_type))
-    return value, value.isNotNull()
+def _kind(data_type: str) -> tuple[str, tuple[int, int] | None]:
+    t = data_type.strip().upper()
+    if t == "STRING":
+        return "string", None
+    if t in _INTEGRAL:
+        return "integral", None
+    m = _DECIMAL_TYPE.match(t)
+    if m:
+        return "decimal", (int(m.group(1)), int(m.group(2)))
+    if t in ("TIMESTAMP_NTZ", "DATE"):
+        return "datetime", None
+    raise ValueError(f"unsupported target type {data_type!r}")
 
 
-def _decimal(text: Column, precision: int, scale: int) -> tuple[Column, Column]:
-    sign = F.regexp_extract(text, _DEC_RE, 1)
-    whole = F.regexp_extract(text, _DEC_RE, 2)
-    frac = F.regexp_extract(text, _DEC_RE, 3)
-    shape_ok = (text.rlike(_DEC_RE) & ((F.length(whole) + F.length(frac)) > 0)
-                & (F.length(whole) <= precision - scale) & (F.length(frac) <= scale))
-    literal = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."),
-                       F.when(frac == "", F.lit("0")).otherwise(frac))
-    value = F.when(shape_ok, literal.try_cast(f"decimal({precision},{scale})"))
-    return value, value.isNotNull()
+def spark_type(data_type: str) -> str:
+    return data_type.strip().lower()
 
 
-def convert(text: Column, data_type: str) -> tuple[Column, Column]:
-    """Converted value and an ``ok`` flag for ``text`` under the rules above."""
-    t = data_type.strip().upper()
-    empty = text.isNull() | (text == "")
-    if t == "STRING":
-        value, ok = text, F.lit(True)
-    elif t in ("BIGINT", "LONG"):
-        value, ok = _integral(text, "bigint")
-    elif t in ("INT", "INTEGER"):
-        value, ok = _integral(text, "int")
-    elif t in ("SMALLINT", "TINYINT"):
-        value, ok = _integral(text, t.lower())
-    elif _DECIMAL_TYPE.match(t):
-        p, s = (int(x) for x in _DECIMAL_TYPE.match(t).groups())
-        value, ok = _decimal(text, p, s)
-    elif t == "TIMESTAMP_NTZ":
-        value = lenient_timestamp(text)
-        ok = value.isNotNull()
-    elif t == "DATE":
-        value = lenient_timestamp(text).cast("date")
-        ok = value.isNotNull()
+def prepare(text: Column, data_type: str) -> Column | None:
+    """First step: the captured pieces of ``text`` (an array), or None when not needed."""
+    kind, _ = _kind(data_type)
+    if kind == "integral":
+        return regex_groups(text, _INT_RE, 1)
+    if kind == "decimal":
+        return regex_groups(text, _DEC_RE, 3)
+    if kind == "datetime":
+        return lenient_groups(text)
+    return None
+
+
+def finish(text: Column, prep: Column | None, data_type: str) -> Column:
+    """Second step: the typed value, null when empty or not convertible."""
+    kind, ps = _kind(data_type)
+    t = spark_type(data_type)
+    if kind == "string":
+        value = text
+    elif kind == "integral":
+        value = F.get(prep, 0).try_cast(t)
+    elif kind == "decimal":
+        p, s = ps
+        sign, whole, frac = (F.get(prep, k) for k in range(3))
+        shape_ok = (prep.isNotNull() & ((F.length(whole) + F.length(frac)) > 0)
+                    & (F.length(whole) <= p - s) & (F.length(frac) <= s))
+        literal = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."),
+                           F.when(frac == "", F.lit("0")).otherwise(frac))
+        value = F.when(shape_ok, literal.try_cast(f"decimal({p},{s})"))
     else:
-        raise ValueError(f"unsupported target type {data_type!r}")
-    spark_type = "string" if t == "STRING" else data_type.lower()
-    return (F.when(~empty, value).cast(spark_type),
-            F.when(empty, F.lit(True)).otherwise(F.coalesce(ok, F.lit(False))))
+        value = lenient_from_groups(prep)
+        if t == "date":
+            value = value.cast("date")
+    return F.when(text != "", value).cast(t)
+
+
+def converts(text: Column, value: Column) -> Column:
+    """True when ``text`` is empty/null or its typed ``value`` is not null."""
+    return text.isNull() | (text == "") | value.isNotNull()
+
+
+def convert(text: Column, data_type: str) -> tuple[Column, Column]:
+    """``(value, ok)`` in one expression; for single use -- prefer the two steps."""
+    value = finish(text, prepare(text, data_type), data_type)
+    return value, converts(text, value)

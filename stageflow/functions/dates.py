@@ -34,45 +34,74 @@ _BOUNDS = {"M": 120_000, "d": 4_000_000, "H": 100_000_000, "mm": 1_000_000_000,
            "ss": 1_000_000_000_000}
 
 
-def _grp(s: Column, regex: str, k: int) -> Column:
-    g = F.regexp_extract(s, regex, k)
+def regex_groups(s: Column, regex: str, n: int) -> Column:
+    """Groups 1..n of ``regex`` matched at the start of ``s``, as an array; null if no match.
+
+    One ``regexp_replace`` rewrites the text into its groups joined by a control
+    character, so a single regex evaluation serves every group. Groups that do
+    not take part in the match are empty strings. Keep the result in a column
+    of its own (``withColumn``) when several expressions read it, so the regex
+    runs once per row.
+    """
+    rep = "\u0000" + "\u0001".join(f"${k}" for k in range(1, n + 1))
+    r = F.regexp_replace(s, f"(?s)^(?:{regex}).*", rep)
+    matched = r.startswith("\u0000") & F.coalesce(~s.startswith("\u0000"), F.lit(False))
+    return F.when(matched, F.split(F.substring(r, 2, 1 << 30), "\u0001", -1))
+
+
+def _num(g: Column) -> Column:
     return F.when(g != "", g.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
-def lenient_timestamp(s: Column) -> Column:
-    """The lenient reading of ``s`` as TIMESTAMP_NTZ, or null when unreadable."""
-    m = s.rlike(LENIENT_REGEX)
-    y = F.regexp_extract(s, LENIENT_REGEX, 3).try_cast("bigint")
-    mon, day, hh, mi, ss = (_grp(s, LENIENT_REGEX, k) for k in (1, 2, 4, 5, 6))
+def lenient_groups(s: Column) -> Column:
+    """First step of the lenient reading: the six captured numbers as text."""
+    return regex_groups(s, LENIENT_REGEX, 6)
+
+
+def lenient_from_groups(g: Column) -> Column:
+    """Second step: the instant computed from :func:`lenient_groups`, or null."""
+    y = F.get(g, 2).try_cast("bigint")
+    mon, day, hh, mi, ss = (_num(F.get(g, k)) for k in (0, 1, 3, 4, 5))
     in_bounds = ((y.between(0, 9999)) & (mon <= _BOUNDS["M"]) & (day <= _BOUNDS["d"])
                  & (hh <= _BOUNDS["H"]) & (mi <= _BOUNDS["mm"]) & (ss <= _BOUNDS["ss"]))
-    year_start = F.try_make_timestamp_ntz(y.cast("int"), F.lit(1), F.lit(1),
-                                          F.lit(0), F.lit(0), F.lit(0))
     # Year 0 does not exist as a timestamp: start from year 1 and step back 12 months.
-    year_start = F.coalesce(year_start, F.when(y == 0, F.try_make_timestamp_ntz(
-        F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))))
+    year_start = F.make_timestamp_ntz(F.greatest(F.least(y, F.lit(9999)), F.lit(1)).cast("int"),
+                                      F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     months = (mon - 1) - F.when(y == 0, F.lit(12)).otherwise(F.lit(0))
     seconds = (day - 1) * 86400 + hh * 3600 + mi * 60 + ss
-    ts = F.timestamp_add("SECOND", seconds, F.timestamp_add("MONTH", months, year_start))
-    ok = m & in_bounds & year_start.isNotNull()
-    ts = F.when(ok, ts)
-    return F.when(F.year(ts).between(1, 9999), ts)
+    ts = F.timestamp_add("SECOND", F.when(in_bounds, seconds).otherwise(F.lit(0)),
+                         F.timestamp_add("MONTH", F.when(in_bounds, months).otherwise(F.lit(0)),
+                                         year_start))
+    return F.when(g.isNotNull() & in_bounds & F.year(ts).between(1, 9999), ts)
+
+
+def lenient_timestamp(s: Column) -> Column:
+    """The lenient reading of ``s`` as TIMESTAMP_NTZ, or null when unreadable."""
+    return lenient_from_groups(lenient_groups(s))
 
 
 def lenient_normalize(s: Column) -> Column:
     """Lenient rewrite to ``MM/dd/yyyy HH:mm:ss``; unreadable text and null stay as they are."""
     ts = lenient_timestamp(s)
-    return F.when(ts.isNotNull(), F.date_format(ts, OUTPUT_PATTERN)).otherwise(s)
+    return F.coalesce(F.date_format(ts, OUTPUT_PATTERN), s)
+
+
+def strict_groups(s: Column) -> Column:
+    return regex_groups(s, STRICT_REGEX, 6)
+
+
+def strict_from_groups(g: Column) -> Column:
+    """The instant named by a strict match, or null."""
+    nums = [F.when(F.get(g, k) != "", F.get(g, k).try_cast("int")).otherwise(F.lit(0))
+            for k in range(6)]
+    mon, day, y, hh, mi, ss = nums
+    ts = F.try_make_timestamp_ntz(y, mon, day, hh, mi, ss)
+    return F.when(g.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59) & (y >= 1), ts)
 
 
 def strict_timestamp(s: Column) -> Column:
     """The instant named by ``s`` when it matches a load pattern exactly, else null."""
-    g = [F.regexp_extract(s, STRICT_REGEX, k) for k in range(1, 7)]
-    nums = [F.when(x != "", x.cast("int")).otherwise(F.lit(0)) for x in g]
-    y, mon, day, hh, mi, ss = nums[2], nums[0], nums[1], nums[3], nums[4], nums[5]
-    ts = F.try_make_timestamp_ntz(y, mon, day, hh, mi, ss)
-    ok = s.rlike(STRICT_REGEX) & (hh <= 23) & (mi <= 59) & (ss <= 59) & (y >= 1)
-    return F.when(ok, ts)
+    return strict_from_groups(strict_groups(s))
 
 
 def strict_pattern_name(s: Column) -> Column:
@@ -87,5 +116,4 @@ def strict_pattern_name(s: Column) -> Column:
 
 def strict_normalize(s: Column) -> Column:
     """Strict rewrite to ``MM/dd/yyyy HH:mm:ss``; anything else stays as it is."""
-    ts = strict_timestamp(s)
-    return F.when(ts.isNotNull(), F.date_format(ts, OUTPUT_PATTERN)).otherwise(s)
+    return F.coalesce(F.date_format(strict_timestamp(s), OUTPUT_PATTERN), s)
