@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        # Local mode runs on one machine, so a private temporary folder is shared enough.
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="stageflow-"))
     return path.rstrip("/")
 
 
@@ -49,7 +53,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         path = fallback
     elif not spark.sparkContext.getCheckpointDir():
@@ -64,8 +67,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder."""
-    df.sparkSession.sparkContext.getCheckpointDir() or ensure_checkpoint_dir(
-        df.sparkSession, shared_dir(df.sparkSession))
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(df.sparkSession, shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
