@@ -228,7 +228,7 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     res = _load(spark, data_dir, None, None, write=False)
     paths = res.verdicts.filter(F.col("outcome").isin("loaded", "failed")).select("file_path")
-    q = sl.quarantine_rows(t.extract_lines, paths, load_specs(t.column_map))
+    q = sl.quarantine_rows(sl._chosen(t.extract_lines, paths), load_specs(t.column_map))
     target = out_dir or scratch_path(spark, "quarantine")
     q.write.parquet(target)
     return spark.read.parquet(target)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from stageflow.operators import gate as gt
 from stageflow.operators.ledger import open_batch_id
 from stageflow.operators.records import (field_at, keep_rows, table_of, typed_rows,
                                          with_failure_any_table)
-from stageflow.session import broadcast_if_small, cut_lineage
+from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources.tables import TableSpec, listed_widths, load_specs, parse_table_list
 
 VERDICT_COLUMNS = ("batch_id", "table_name", "file_path", "outcome", "rec_count", "processed",
@@ -95,34 +96,31 @@ def batch_id_for(history: DataFrame, run_ts: _dt.datetime) -> str:
 
 
 def _chosen(lines: DataFrame, paths: DataFrame) -> DataFrame:
+    """Lines of the files in ``paths`` with their name table."""
     chosen = lines.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
     return chosen.withColumn("table_name", table_of(F.col("file_path")))
 
 
-def conversion_counts(lines: DataFrame, paths: DataFrame, specs: dict[str, TableSpec]
-                      ) -> DataFrame:
-    """``(file_path, processed, inserted)`` for the files in ``paths``, in one pass."""
-    df = with_failure_any_table(_chosen(lines, paths), specs)
+def conversion_counts(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """``(file_path, processed, inserted)`` per file of ``lines`` (with ``table_name``)."""
+    df = with_failure_any_table(lines, specs)
     return df.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
 
 
-def quarantine_rows(lines: DataFrame, paths: DataFrame, specs: dict[str, TableSpec]
-                    ) -> DataFrame:
-    """Lines of the files in ``paths`` that fail conversion, with the first failing field."""
-    df = with_failure_any_table(_chosen(lines, paths), specs)
+def quarantine_rows(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """Lines (with ``table_name``) that fail conversion, with the first failing field."""
+    df = with_failure_any_table(lines, specs)
     return keep_rows(df, F.col("fail_pos").isNotNull()).select(
         "file_path", "line_no", "table_name", F.col("fail_column").alias("column_name"),
         field_at(F.col("fail_pos")).alias("field_value"), "value")
 
 
-def staged_rows(lines: DataFrame, paths: DataFrame, spec: TableSpec, batch_id: str,
-                user_id: str, source_system: str, run_ts: _dt.datetime) -> DataFrame:
-    """Accepted, typed rows of one table's files with the eight audit columns."""
-    chosen = gt.candidate_lines(lines, {spec.name: spec.width})
-    chosen = chosen.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
-    typed = typed_rows(chosen, spec)
+def staged_rows(lines: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
+                source_system: str, run_ts: _dt.datetime) -> DataFrame:
+    """Accepted, typed rows of one table's lines with the eight audit columns."""
+    typed = typed_rows(lines, spec)
     audit = audit_columns(F.col("file_path"), batch_id, user_id, source_system, run_ts)
     return typed.select(*[c.column_name for c in spec.columns],
                         *[audit[c].alias(c) for c in AUDIT_COLUMNS])
@@ -173,7 +171,13 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
     gate = gt.file_gate(spark, inputs.files, inputs.lines, widths, ledger,
                         big_file_bytes=big_file_bytes, chunk_bytes=chunk_bytes)
     fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name")
-    counts = conversion_counts(inputs.lines, fresh, specs)
+    # The lines of fresh files are staged once, by table, in the shared folder:
+    # counting, quarantine and every table's write then read only what they need.
+    staged = scratch_path(spark, "fresh-lines")
+    (_chosen(inputs.lines, fresh).repartition("table_name")
+     .write.partitionBy("table_name").parquet(staged))
+    fresh_lines = spark.read.parquet(staged)
+    counts = conversion_counts(fresh_lines, specs)
     v = gate.join(counts, "file_path", "left")
     outcome = (F.when(F.col("verdict") != "fresh", F.col("verdict"))
                .when(F.col("inserted") == F.col("processed"), F.lit("loaded"))
@@ -196,18 +200,21 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
 
     if target_dir:
         loaded = verdicts.filter(F.col("outcome").isin("loaded", "failed"))
-        tables = [r.table_name for r in loaded.select("table_name").distinct().collect()]
-        for t in sorted(tables):
-            if t not in specs:
-                continue
-            paths = loaded.filter(F.col("table_name") == t).select("file_path")
-            rows = staged_rows(inputs.lines, paths, specs[t], batch_id, user_id,
-                               source_system, run_ts)
+        tables = sorted(r.table_name for r in loaded.select("table_name").distinct().collect()
+                        if r.table_name in specs)
+
+        def write_table(t: str) -> str:
+            rows = staged_rows(fresh_lines.filter(F.col("table_name") == t), specs[t],
+                               batch_id, user_id, source_system, run_ts)
             _write(rows, f"{target_dir}/{specs[t].staging_table}", run_id)
-            if on_step:
-                on_step(f"data:{t}")
-        _write(quarantine_rows(inputs.lines, loaded.select("file_path"), specs),
-               f"{target_dir}/{QUARANTINE_DIR}", run_id)
+            return t
+
+        # Tables are written by concurrent jobs; each reads only its own partition.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 4))) as pool:
+            for t in pool.map(write_table, tables):
+                if on_step:
+                    on_step(f"data:{t}")
+        _write(quarantine_rows(fresh_lines, specs), f"{target_dir}/{QUARANTINE_DIR}", run_id)
         if on_step:
             on_step("quarantine")
         _write(ledger_rows(verdicts, batch_id, run_ts), f"{target_dir}/{LEDGER_DIR}", run_id)

@@ -65,11 +65,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        ensure_checkpoint_dir(df.sparkSession, shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    One job computes it (an RDD checkpoint would compute it twice), the copy
+    survives executor loss, and later plans start from the written files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -21,7 +21,7 @@ def write_partitioned_staging(spark: SparkSession, lines: DataFrame, verdicts: D
     batches' rows for the same day stay. Returns rows per table and day read
     back from what was written.
     """
-    from stageflow.plans.staging_load import staged_rows
+    from stageflow.plans.staging_load import _chosen, staged_rows
     loaded = verdicts.filter(F.col("outcome").isin("loaded", "failed"))
     tables = sorted(r.table_name for r in loaded.select("table_name").distinct().collect())
     counts = []
@@ -29,7 +29,8 @@ def write_partitioned_staging(spark: SparkSession, lines: DataFrame, verdicts: D
         if t not in specs:
             continue
         paths = loaded.filter(F.col("table_name") == t).select("file_path")
-        rows = staged_rows(lines, paths, specs[t], batch_id, "stageflow", "LANDING", run_ts)
+        rows = staged_rows(_chosen(lines, paths), specs[t], batch_id, "stageflow", "LANDING",
+                           run_ts)
         (rows.repartition("data_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_date", "etl_batch_id")
