@@ -42,6 +42,16 @@ def audit_columns(path: Column, batch_id: str, user_id: str, source_system: str,
 
 def add_audit_columns(df: DataFrame, batch_id: str, user_id: str, source_system: str,
                       load_ts: _dt.datetime, path_col: str = "file_path") -> DataFrame:
-    """Append the eight audit columns to every row of ``df``."""
-    return df.withColumns(audit_columns(F.col(path_col), batch_id, user_id, source_system,
-                                        load_ts))
+    """Append the eight audit columns to every row of ``df``.
+
+    When ``df`` already carries ``extract_ts`` and ``data_date`` (joined from a
+    per-file table) they are used instead of parsing the path on every row.
+    """
+    cols = audit_columns(F.col(path_col), batch_id, user_id, source_system, load_ts)
+    if "extract_ts" in df.columns and "data_date" in df.columns:
+        cols["extract_dttm"] = F.col("extract_ts")
+        cols["data_date"] = F.col("data_date")
+        df = df.withColumnRenamed("data_date", "_file_data_date")
+        cols["data_date"] = F.col("_file_data_date")
+        return df.withColumns(cols).drop("extract_ts", "_file_data_date")
+    return df.withColumns(cols)

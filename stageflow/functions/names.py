@@ -34,12 +34,15 @@ def is_ext(base: Column) -> Column:
 
 
 def name_table(base: Column) -> Column:
-    """The table a file routes to, or null when the name has no table part."""
-    return F.when(base.rlike(ROUTING_PATTERN), F.regexp_extract(base, ROUTING_PATTERN, 1))
+    """The table a file routes to, or null when the name has no table part.
+
+    One regex evaluation: a failed match extracts '' (a table part is never empty).
+    """
+    return F.nullif(F.regexp_extract(base, ROUTING_PATTERN, 1), F.lit(""))
 
 
 def _group(base: Column, k: int) -> Column:
-    return F.when(base.rlike(ROUTING_PATTERN), F.regexp_extract(base, ROUTING_PATTERN, k))
+    return F.nullif(F.regexp_extract(base, ROUTING_PATTERN, k), F.lit(""))
 
 
 def _int(s: Column, start: int, length: int) -> Column:

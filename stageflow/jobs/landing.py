@@ -22,7 +22,7 @@ from stageflow.operators import ledger as lg
 from stageflow.operators import profiles as pf
 from stageflow.operators import records as rc
 from stageflow.plans import staging_load as sl
-from stageflow.session import scratch_path
+from stageflow.session import broadcast_if_small, scratch_path
 from stageflow.sources import staging as st
 from stageflow.sources.tables import Tables, listed_widths, load_specs, parse_table_list
 
@@ -160,7 +160,6 @@ def cast_extract_records(spark: SparkSession, data_dir: str, table: str = "PAYME
     spec = load_specs(t.column_map)[table]
     lines = rc.lines_of_table(t.extract_lines, table)
     ok = gt.validate_file_widths(lines, widths).filter("ok").select("file_path")
-    from stageflow.session import broadcast_if_small
     lines = lines.join(broadcast_if_small(ok), "file_path", "left_semi")
     return rc.cast_records(lines, spec)
 
@@ -195,10 +194,10 @@ def add_audit_columns(spark: SparkSession, data_dir: str, batch_id: str = "20250
                       user_id: str = "stageflow", source_system: str = "LANDING",
                       load_ts: _dt.datetime | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    valid = t.extract_lines.filter(names.valid_name(names.base_name(F.col("file_path"))))
-    out = _add_audit(valid.select("file_path", "line_no"), batch_id, user_id, source_system,
-                     load_ts or _now())
-    return out
+    files = pf.valid_files(t.landing_files).select("file_path", "extract_ts", "data_date")
+    lines = t.extract_lines.select("file_path", "line_no").join(
+        broadcast_if_small(files), "file_path")
+    return _add_audit(lines, batch_id, user_id, source_system, load_ts or _now())
 
 
 def row_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

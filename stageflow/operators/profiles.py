@@ -19,16 +19,21 @@ from stageflow.sources.tables import TableSpec
 
 
 def valid_files(files: DataFrame) -> DataFrame:
-    """Validly named landing files with their name parts."""
-    return fo.with_name_parts(files).filter(F.col("valid_name"))
+    """Validly named landing files with their name parts, written once.
+
+    Materialising the small file table keeps the name checks off the line
+    table: otherwise the optimizer copies them onto every line through the
+    join on ``file_path``.
+    """
+    return cut_lineage(fo.with_name_parts(files).filter(F.col("valid_name")), "valid-files")
 
 
 def daily_table_volumes(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files, lines and bytes per name table and data date (valid, non-empty files)."""
-    sizes = fo.file_sizes(lines.join(valid_files(files).select("file_path"), "file_path",
+    valid = valid_files(files)
+    sizes = fo.file_sizes(lines.join(broadcast_if_small(valid.select("file_path")), "file_path",
                                      "left_semi"))
-    f = valid_files(files).select("file_path", F.col("name_table").alias("table_name"),
-                                  "data_date")
+    f = valid.select("file_path", F.col("name_table").alias("table_name"), "data_date")
     return (f.join(sizes, "file_path").groupBy("table_name", "data_date").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("n_bytes").cast("bigint").alias("n_bytes")))

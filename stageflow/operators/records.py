@@ -52,7 +52,7 @@ def _raw(k: int) -> Column:
 
 
 def with_conversions(df: DataFrame, spec: TableSpec, prefix: str = "_c",
-                     guard: Column | None = None) -> DataFrame:
+                     guard: Column | None = None, failing_position: bool = True) -> DataFrame:
     """Adds the typed value of every field (``<prefix>v<k>``) and the first failing
     position (``<prefix>pos``, null when the line converts) to a ``with_fields`` frame.
 
@@ -74,6 +74,8 @@ def with_conversions(df: DataFrame, spec: TableSpec, prefix: str = "_c",
             _raw(c.position), F.col(preps[c.position]) if c.position in preps else None,
             c.data_type))
         for c in spec.columns})
+    if not failing_position:
+        return df.drop(*preps.values())
     fails = [F.when(~converts(_raw(c.position), F.col(f"{prefix}v{c.position}")),
                     F.lit(c.position)) for c in spec.columns]
     df = df.withColumn(f"{prefix}pos", guarded(F.coalesce(*fails, F.lit(None).cast("int"))))
@@ -178,6 +180,14 @@ def cast_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
                          for c in spec.columns])
 
 
+def typed_values(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path",)
+                 ) -> DataFrame:
+    """Typed columns of lines already known to convert (no acceptance check)."""
+    df = with_conversions(with_fields(lines), spec, failing_position=False)
+    return df.select(*keep, *[F.col(f"_cv{c.position}").alias(c.column_name)
+                              for c in spec.columns])
+
+
 def typed_rows(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path",)
                ) -> DataFrame:
     """Only the lines that convert, as typed columns, with the ``keep`` columns in front."""

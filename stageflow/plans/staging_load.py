@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from stageflow.functions.audit import AUDIT_COLUMNS, audit_columns, ntz_literal
+from stageflow.functions.audit import AUDIT_COLUMNS, add_audit_columns, ntz_literal
 from stageflow.operators import files as fo
 from stageflow.operators import gate as gt
 from stageflow.operators.ledger import open_batch_id
 from stageflow.operators.records import (field_at, keep_rows, table_of, typed_rows,
-                                         with_failure_any_table)
+                                         typed_values, with_failure_any_table)
 from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources.tables import TableSpec, listed_widths, load_specs, parse_table_list
 
@@ -95,10 +95,16 @@ def batch_id_for(history: DataFrame, run_ts: _dt.datetime) -> str:
     return open_batch_id(history) or run_ts.strftime("%Y%m%d%H%M%S")
 
 
-def _chosen(lines: DataFrame, paths: DataFrame) -> DataFrame:
-    """Lines of the files in ``paths`` with their name table."""
-    chosen = lines.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
-    return chosen.withColumn("table_name", table_of(F.col("file_path")))
+def _chosen(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the files in ``files`` with the files' columns (name table at least).
+
+    The per-file columns come from the small file table through a (size-checked)
+    broadcast join, so nothing is parsed from the path on every line.
+    """
+    if "table_name" not in files.columns:
+        files = files.withColumn("table_name", table_of(F.col("file_path")))
+    keep = [c for c in ("file_path", "table_name", "extract_ts", "data_date") if c in files.columns]
+    return lines.join(broadcast_if_small(files.select(*keep)), "file_path")
 
 
 def conversion_counts(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
@@ -112,18 +118,24 @@ def conversion_counts(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFram
 def quarantine_rows(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Lines (with ``table_name``) that fail conversion, with the first failing field."""
     df = with_failure_any_table(lines, specs)
-    return keep_rows(df, F.col("fail_pos").isNotNull()).select(
-        "file_path", "line_no", "table_name", F.col("fail_column").alias("column_name"),
-        field_at(F.col("fail_pos")).alias("field_value"), "value")
+    return keep_rows(df, F.col("fail_pos").isNotNull()).select(*_quarantine_select())
+
+
+def _quarantine_select():
+    return ["file_path", "line_no", "table_name", F.col("fail_column").alias("column_name"),
+            field_at(F.col("fail_pos")).alias("field_value"), "value"]
 
 
 def staged_rows(lines: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
-                source_system: str, run_ts: _dt.datetime) -> DataFrame:
-    """Accepted, typed rows of one table's lines with the eight audit columns."""
-    typed = typed_rows(lines, spec)
-    audit = audit_columns(F.col("file_path"), batch_id, user_id, source_system, run_ts)
-    return typed.select(*[c.column_name for c in spec.columns],
-                        *[audit[c].alias(c) for c in AUDIT_COLUMNS])
+                source_system: str, run_ts: _dt.datetime, checked: bool = False) -> DataFrame:
+    """Accepted, typed rows of one table's lines with the eight audit columns.
+
+    ``checked`` says the lines are already known to convert.
+    """
+    keep = tuple(c for c in ("file_path", "extract_ts", "data_date") if c in lines.columns)
+    typed = (typed_values if checked else typed_rows)(lines, spec, keep)
+    typed = add_audit_columns(typed, batch_id, user_id, source_system, run_ts)
+    return typed.select(*[c.column_name for c in spec.columns], *AUDIT_COLUMNS)
 
 
 def _write(df: DataFrame, path: str, run_id: str) -> None:
@@ -170,14 +182,18 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
 
     gate = gt.file_gate(spark, inputs.files, inputs.lines, widths, ledger,
                         big_file_bytes=big_file_bytes, chunk_bytes=chunk_bytes)
-    fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name")
+    fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
+                                                            "extract_ts", "data_date")
     # The lines of fresh files are staged once, by table, in the shared folder:
     # counting, quarantine and every table's write then read only what they need.
+    # Each line's first failing field is found in the same pass.
     staged = scratch_path(spark, "fresh-lines")
-    (_chosen(inputs.lines, fresh).repartition("table_name")
+    (with_failure_any_table(_chosen(inputs.lines, fresh), specs).repartition("table_name")
      .write.partitionBy("table_name").parquet(staged))
     fresh_lines = spark.read.parquet(staged)
-    counts = conversion_counts(fresh_lines, specs)
+    counts = fresh_lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
     v = gate.join(counts, "file_path", "left")
     outcome = (F.when(F.col("verdict") != "fresh", F.col("verdict"))
                .when(F.col("inserted") == F.col("processed"), F.lit("loaded"))
@@ -204,8 +220,9 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
                         if r.table_name in specs)
 
         def write_table(t: str) -> str:
-            rows = staged_rows(fresh_lines.filter(F.col("table_name") == t), specs[t],
-                               batch_id, user_id, source_system, run_ts)
+            ok = fresh_lines.filter((F.col("table_name") == t) & F.col("fail_pos").isNull())
+            rows = staged_rows(ok, specs[t], batch_id, user_id, source_system, run_ts,
+                               checked=True)
             _write(rows, f"{target_dir}/{specs[t].staging_table}", run_id)
             return t
 
@@ -214,7 +231,8 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
             for t in pool.map(write_table, tables):
                 if on_step:
                     on_step(f"data:{t}")
-        _write(quarantine_rows(fresh_lines, specs), f"{target_dir}/{QUARANTINE_DIR}", run_id)
+        _write(fresh_lines.filter(F.col("fail_pos").isNotNull()).select(*_quarantine_select()),
+               f"{target_dir}/{QUARANTINE_DIR}", run_id)
         if on_step:
             on_step("quarantine")
         _write(ledger_rows(verdicts, batch_id, run_ts), f"{target_dir}/{LEDGER_DIR}", run_id)
