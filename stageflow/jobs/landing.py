@@ -224,12 +224,9 @@ def staged_usage_events(spark: SparkSession, data_dir: str,
 def quarantine_rejected_records(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Lines of loaded or failed files that do not convert (also written as a table)."""
-    t = Tables(spark, data_dir)
     res = _load(spark, data_dir, None, None, write=False)
-    paths = res.verdicts.filter(F.col("outcome").isin("loaded", "failed")).select("file_path")
-    q = sl.quarantine_rows(sl._chosen(t.extract_lines, paths), load_specs(t.column_map))
     target = out_dir or scratch_path(spark, "quarantine")
-    q.write.parquet(target)
+    res.quarantine().write.parquet(target)
     return spark.read.parquet(target)
 
 

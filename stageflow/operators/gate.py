@@ -9,9 +9,10 @@ and whose name table is in the load list. The gate gives each candidate
   (bad name or width), ``duplicate`` (same content as an earlier candidate of
   this run) or ``fresh``.
 
-Per-file facts come from one partial aggregation over the candidate lines;
-candidates are chosen by expressions on ``file_path``, so the big line table is
-never joined for that.
+Candidates are chosen once per file from the file table; that small table is
+materialised and broadcast (size permitting) to the lines, so no line is
+parsed. Per-file facts then come from one partial aggregation over the
+candidate lines, and checksums from :mod:`stageflow.operators.files`.
 """
 
 from __future__ import annotations
@@ -82,15 +83,23 @@ def file_gate(spark: SparkSession, files: DataFrame, lines: DataFrame,
     first_bad_width, in_ledger, rejected, verdict``. ``order_by`` decides which
     of several candidates with equal content comes first.
     """
-    cand = candidate_lines(lines, widths)
-    facts = cut_lineage(fo.file_sizes(cand, listed_width(F.col("file_path"), widths)))
-    digests = fo.file_digests(spark, cand, facts, big_file_bytes, chunk_bytes)
-    meta = fo.with_name_parts(files.select("file_path", "modification_time"))
+    # Name checks run once per file; the (materialised) candidate table is then
+    # joined to the lines, so no line is parsed and no check is copied onto lines.
+    listed = list(widths)
+    cand_files = fo.with_name_parts(files.select("file_path", "modification_time")).filter(
+        names.is_ext(F.col("base_name")) & F.col("name_table").isin(listed))
+    cand_files = cut_lineage(cand_files.select(
+        "file_path", "modification_time", F.col("name_table").alias("table_name"),
+        lookup(widths, F.col("name_table")).alias("col_count"), "valid_name", "data_date",
+        "extract_ts"), "candidate-files")
+    cand = lines.join(broadcast_if_small(cand_files.select("file_path", "col_count")),
+                      "file_path")
+    facts = cut_lineage(fo.file_sizes(cand, F.col("col_count")), "file-facts")
+    digests = fo.file_digests(spark, cand.drop("col_count"), facts, big_file_bytes, chunk_bytes)
     seen = ledger_loaded(ledger).withColumn("in_ledger", F.lit(True))
-    g = (facts.join(meta, "file_path").join(digests, "file_path")
+    g = (facts.join(cand_files, "file_path").join(digests, "file_path")
          .join(seen, "md5", "left")
-         .select("file_path", "modification_time", F.col("name_table").alias("table_name"),
-                 listed_width(F.col("file_path"), widths).alias("col_count"), "valid_name",
+         .select("file_path", "modification_time", "table_name", "col_count", "valid_name",
                  "data_date", "extract_ts", "md5",
                  F.col("n_bytes").cast("bigint").alias("length"),
                  F.col("n_lines").alias("rec_count"), "first_bad_line",

@@ -35,8 +35,9 @@ from stageflow.functions.audit import AUDIT_COLUMNS, add_audit_columns, ntz_lite
 from stageflow.operators import files as fo
 from stageflow.operators import gate as gt
 from stageflow.operators.ledger import open_batch_id
-from stageflow.operators.records import (field_at, keep_rows, table_of, typed_rows,
-                                         typed_values, with_failure_any_table)
+from stageflow.operators.records import (field_at, keep_rows, name_at, table_of, typed_rows,
+                                         typed_values, with_conversions, with_failure_any_table,
+                                         with_fields)
 from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources.tables import TableSpec, listed_widths, load_specs, parse_table_list
 
@@ -69,6 +70,12 @@ class LoadResult:
     verdicts: DataFrame
     gate: DataFrame
     target_dir: str | None
+    fresh_lines: DataFrame | None = None
+
+    def quarantine(self) -> DataFrame:
+        """Lines of loaded or failed files that do not convert, with the failing field."""
+        return self.fresh_lines.filter(F.col("fail_pos").isNotNull()).select(
+            *_quarantine_select())
 
 
 def _read_own(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame | None:
@@ -126,6 +133,41 @@ def _quarantine_select():
             field_at(F.col("fail_pos")).alias("field_value"), "value"]
 
 
+def _union(frames: list[DataFrame], schema: str) -> DataFrame:
+    if not frames:
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, TableSpec],
+                   tables: list[str]) -> dict[str, DataFrame]:
+    """Convert each table's staged lines once and keep the result in the shared folder.
+
+    The result holds the line, its typed columns, ``fail_pos``/``fail_column``
+    (the first field that does not convert, null when the line converts) and
+    the per-file columns carried by ``staged``.
+    """
+    root = scratch_path(spark, "converted")
+    carried = [c for c in ("extract_ts", "data_date") if c in staged.columns]
+
+    def one(t: str) -> tuple[str, DataFrame]:
+        spec = specs[t]
+        df = with_conversions(with_fields(staged.filter(F.col("table_name") == t)), spec)
+        (df.select("file_path", "line_no", "value", *carried,
+                   F.col("_cpos").alias("fail_pos"),
+                   name_at(spec, F.col("_cpos")).alias("fail_column"),
+                   *[F.col(f"_cv{c.position}").alias(c.column_name) for c in spec.columns])
+         .write.parquet(f"{root}/{t}"))
+        return t, spark.read.parquet(f"{root}/{t}")
+
+    chosen = sorted(t for t in set(tables) if t in specs)
+    with ThreadPoolExecutor(max_workers=max(1, min(len(chosen), 4))) as pool:
+        return dict(pool.map(one, chosen))
+
+
 def staged_rows(lines: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
                 source_system: str, run_ts: _dt.datetime, checked: bool = False) -> DataFrame:
     """Accepted, typed rows of one table's lines with the eight audit columns.
@@ -184,13 +226,20 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
                         big_file_bytes=big_file_bytes, chunk_bytes=chunk_bytes)
     fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                             "extract_ts", "data_date")
-    # The lines of fresh files are staged once, by table, in the shared folder:
-    # counting, quarantine and every table's write then read only what they need.
-    # Each line's first failing field is found in the same pass.
+    # The lines of fresh files are staged once, by table, in the shared folder.
+    # Each table's lines are then converted in one generated-code pass (tables
+    # in parallel); counts, quarantine and staging rows all read that result.
     staged = scratch_path(spark, "fresh-lines")
-    (with_failure_any_table(_chosen(inputs.lines, fresh), specs).repartition("table_name")
+    (_chosen(inputs.lines, fresh).repartition("table_name")
      .write.partitionBy("table_name").parquet(staged))
-    fresh_lines = spark.read.parquet(staged)
+    converted = convert_staged(spark, spark.read.parquet(staged), specs,
+                               [r.table_name for r in fresh.select("table_name").distinct()
+                                .collect()])
+    fresh_lines = _union([c.select("file_path", "line_no", F.lit(t).alias("table_name"),
+                                   "value", "fail_pos", "fail_column")
+                          for t, c in converted.items()],
+                         "file_path string, line_no bigint, table_name string, value string, "
+                         "fail_pos int, fail_column string")
     counts = fresh_lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
@@ -220,9 +269,9 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
                         if r.table_name in specs)
 
         def write_table(t: str) -> str:
-            ok = fresh_lines.filter((F.col("table_name") == t) & F.col("fail_pos").isNull())
-            rows = staged_rows(ok, specs[t], batch_id, user_id, source_system, run_ts,
-                               checked=True)
+            ok = converted[t].filter(F.col("fail_pos").isNull())
+            rows = add_audit_columns(ok, batch_id, user_id, source_system, run_ts).select(
+                *[c.column_name for c in specs[t].columns], *AUDIT_COLUMNS)
             _write(rows, f"{target_dir}/{specs[t].staging_table}", run_id)
             return t
 
@@ -241,7 +290,8 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
         _write(history_rows(verdicts, run_ts), f"{target_dir}/{HISTORY_DIR}", run_id)
         if on_step:
             on_step("history")
-    return LoadResult(batch_id, run_id, verdicts.select(*VERDICT_COLUMNS), gate, target_dir)
+    return LoadResult(batch_id, run_id, verdicts.select(*VERDICT_COLUMNS), gate, target_dir,
+                      fresh_lines)
 
 
 def ledger_rows(verdicts: DataFrame, batch_id: str, run_ts: _dt.datetime) -> DataFrame:
