@@ -258,11 +258,11 @@ def partitioned_staging_write(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Staging rows of all tables written partitioned by table and data date."""
     t = Tables(spark, data_dir)
-    res = _load(spark, data_dir, run_ts, None, write=False)
     run_ts = run_ts or _now()
+    res = _load(spark, data_dir, run_ts, None, write=False)
     target = out_dir or scratch_path(spark, "staging-by-date")
-    return st.write_partitioned_staging(spark, t.extract_lines, res.verdicts,
-                                        load_specs(t.column_map), res.batch_id, run_ts, target)
+    return st.write_partitioned_staging(spark, res.converted, load_specs(t.column_map),
+                                        res.batch_id, run_ts, target)
 
 
 def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:

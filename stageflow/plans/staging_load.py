@@ -71,6 +71,7 @@ class LoadResult:
     gate: DataFrame
     target_dir: str | None
     fresh_lines: DataFrame | None = None
+    converted: dict[str, DataFrame] | None = None
 
     def quarantine(self) -> DataFrame:
         """Lines of loaded or failed files that do not convert, with the failing field."""
@@ -168,6 +169,14 @@ def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, Tabl
         return dict(pool.map(one, chosen))
 
 
+def accepted_rows(converted: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
+                  source_system: str, run_ts: _dt.datetime) -> DataFrame:
+    """Staging rows of one table from its converted lines: accepted ones, with audit columns."""
+    ok = converted.filter(F.col("fail_pos").isNull())
+    return add_audit_columns(ok, batch_id, user_id, source_system, run_ts).select(
+        *[c.column_name for c in spec.columns], *AUDIT_COLUMNS)
+
+
 def staged_rows(lines: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
                 source_system: str, run_ts: _dt.datetime, checked: bool = False) -> DataFrame:
     """Accepted, typed rows of one table's lines with the eight audit columns.
@@ -269,9 +278,8 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
                         if r.table_name in specs)
 
         def write_table(t: str) -> str:
-            ok = converted[t].filter(F.col("fail_pos").isNull())
-            rows = add_audit_columns(ok, batch_id, user_id, source_system, run_ts).select(
-                *[c.column_name for c in specs[t].columns], *AUDIT_COLUMNS)
+            rows = accepted_rows(converted[t], specs[t], batch_id, user_id, source_system,
+                                 run_ts)
             _write(rows, f"{target_dir}/{specs[t].staging_table}", run_id)
             return t
 
@@ -291,7 +299,7 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
         if on_step:
             on_step("history")
     return LoadResult(batch_id, run_id, verdicts.select(*VERDICT_COLUMNS), gate, target_dir,
-                      fresh_lines)
+                      fresh_lines, converted)
 
 
 def ledger_rows(verdicts: DataFrame, batch_id: str, run_ts: _dt.datetime) -> DataFrame:

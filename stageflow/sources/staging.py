@@ -10,27 +10,22 @@ from pyspark.sql import functions as F
 from stageflow.sources.tables import TableSpec
 
 
-def write_partitioned_staging(spark: SparkSession, lines: DataFrame, verdicts: DataFrame,
+def write_partitioned_staging(spark: SparkSession, converted: dict[str, DataFrame],
                               specs: dict[str, TableSpec], batch_id: str,
                               run_ts: _dt.datetime, out_dir: str) -> DataFrame:
-    """Write each table's converted rows under ``out_dir/table_name=<T>/data_date=<d>/``.
+    """Write each table's accepted rows under ``out_dir/table_name=<T>/data_date=<d>/``.
 
-    Rows are clustered by data date before the write so each task writes few
-    files; a third folder level, ``etl_batch_id``, with dynamic partition
-    overwrite makes a rerun of the same batch replace its rows while other
-    batches' rows for the same day stay. Returns rows per table and day read
-    back from what was written.
+    ``converted`` holds each table's converted lines from a staging load. Rows
+    are clustered by data date before the write so each task writes few files;
+    a third folder level, ``etl_batch_id``, with dynamic partition overwrite
+    makes a rerun of the same batch replace its rows while other batches' rows
+    for the same day stay. Returns rows per table and day read back from what
+    was written.
     """
-    from stageflow.plans.staging_load import _chosen, staged_rows
-    loaded = verdicts.filter(F.col("outcome").isin("loaded", "failed"))
-    tables = sorted(r.table_name for r in loaded.select("table_name").distinct().collect())
+    from stageflow.plans.staging_load import accepted_rows
     counts = []
-    for t in tables:
-        if t not in specs:
-            continue
-        paths = loaded.filter(F.col("table_name") == t).select("file_path")
-        rows = staged_rows(_chosen(lines, paths), specs[t], batch_id, "stageflow", "LANDING",
-                           run_ts)
+    for t in sorted(converted):
+        rows = accepted_rows(converted[t], specs[t], batch_id, "stageflow", "LANDING", run_ts)
         (rows.repartition("data_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_date", "etl_batch_id")
