@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.functions import names
-from stageflow.functions.convert import _DEC_RE, _DECIMAL_TYPE, _INT_RE, converts, finish, prepare
-from stageflow.functions.dates import lenient_from_groups, lenient_groups, regex_groups
+from stageflow.functions.convert import converts, finish, prepare
 from stageflow.functions.fields import split_fields
 from stageflow.sources.tables import TableSpec
 
@@ -92,84 +91,6 @@ def field_at(pos: Column) -> Column:
     return F.get(F.split(F.col("value"), "\t", -1), pos - 1)
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _field_ok(x: Column, kind: Column, p: Column, s: Column) -> Column:
-    """Whether one field converts, for a target kind known only per row."""
-    dec = _bind(regex_groups(x, _DEC_RE, 3), lambda g: g.isNotNull()
-                & ((F.length(F.get(g, 1)) + F.length(F.get(g, 2))) > 0)
-                & (F.length(F.get(g, 1)) <= p - s) & (F.length(F.get(g, 2)) <= s))
-    ts = _bind(lenient_groups(x), lambda g: lenient_from_groups(g).isNotNull())
-    integral = _bind(regex_groups(x, _INT_RE, 1), lambda g: F.get(g, 0))
-    check = (F.when(kind == "string", F.lit(True))
-             .when(kind == "bigint", integral.try_cast("bigint").isNotNull())
-             .when(kind == "int", integral.try_cast("int").isNotNull())
-             .when(kind == "smallint", integral.try_cast("smallint").isNotNull())
-             .when(kind == "tinyint", integral.try_cast("tinyint").isNotNull())
-             .when(kind == "decimal", dec)
-             .when(kind == "datetime", ts)
-             .otherwise(F.lit(False)))
-    return x.isNull() | (x == "") | F.coalesce(check, F.lit(False))
-
-
-def _kind_of(data_type: str) -> tuple[str, int, int]:
-    t = data_type.strip().upper()
-    m = _DECIMAL_TYPE.match(t)
-    if m:
-        return "decimal", int(m.group(1)), int(m.group(2))
-    if t in ("TIMESTAMP_NTZ", "DATE"):
-        return "datetime", 0, 0
-    if t == "STRING":
-        return "string", 0, 0
-    return {"LONG": "bigint", "INTEGER": "int"}.get(t, t.lower()), 0, 0
-
-
-def _per_table(specs: dict[str, TableSpec], item) -> Column:
-    pairs = []
-    for t, spec in sorted(specs.items()):
-        pairs += [F.lit(t), F.array(*[F.lit(item(c)) for c in spec.columns])]
-    return F.create_map(*pairs)
-
-
-def with_failure_any_table(lines: DataFrame, specs: dict[str, TableSpec],
-                           table_col: str = "table_name") -> DataFrame:
-    """Adds ``fail_pos`` and ``fail_column`` for lines of any table, in one pass.
-
-    The target kind of every field comes from small per-table lookup arrays, so
-    one compact expression (a ``transform`` over the split fields) checks lines
-    of all tables; both columns are null for a line that converts.
-    """
-    table = F.col(table_col)
-    kinds = _per_table(specs, lambda c: _kind_of(c.data_type)[0])[table]
-    precs = _per_table(specs, lambda c: _kind_of(c.data_type)[1])[table]
-    scales = _per_table(specs, lambda c: _kind_of(c.data_type)[2])[table]
-    names_ = _per_table(specs, lambda c: c.column_name)[table]
-    fields = F.when(F.col("value") != "", F.split(F.col("value"), "\t", -1))
-    oks = F.transform(fields, lambda x, i: F.when(
-        i < F.size(kinds), _field_ok(x, F.get(kinds, i), F.get(precs, i), F.get(scales, i)))
-        .otherwise(F.lit(True)))
-    df = lines.withColumn("_oks", F.when(kinds.isNotNull(), oks))
-    pos = F.array_position(F.col("_oks"), F.lit(False)).cast("int")
-    df = df.withColumn("fail_pos", F.when(pos > 0, pos)).drop("_oks")
-    return df.withColumn("fail_column", F.element_at(names_, F.col("fail_pos")))
-
-
-def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
-    """Rows where ``cond`` holds, evaluated where the columns were computed.
-
-    A plain filter on a computed column is pushed below the projection that
-    computes it, copying the whole expression into the filter; generating the
-    kept rows (``explode`` of a one-element array) keeps the expression in
-    one place.
-    """
-    cols = df.columns
-    return df.select(*cols, F.explode(F.when(cond, F.array(F.lit(True)))).alias("_keep")) \
-        .drop("_keep")
-
-
 def cast_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """``file_path, line_no, accepted, reason`` and the typed columns (null unless accepted)."""
     df = with_conversions(with_fields(lines), spec)
@@ -178,19 +99,3 @@ def cast_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
                      name_at(spec, F.col("_cpos")).alias("reason"), *[
                          F.when(accepted, F.col(f"_cv{c.position}")).alias(c.column_name)
                          for c in spec.columns])
-
-
-def typed_values(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path",)
-                 ) -> DataFrame:
-    """Typed columns of lines already known to convert (no acceptance check)."""
-    df = with_conversions(with_fields(lines), spec, failing_position=False)
-    return df.select(*keep, *[F.col(f"_cv{c.position}").alias(c.column_name)
-                              for c in spec.columns])
-
-
-def typed_rows(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path",)
-               ) -> DataFrame:
-    """Only the lines that convert, as typed columns, with the ``keep`` columns in front."""
-    df = with_conversions(with_fields(lines), spec)
-    return keep_rows(df, F.col("_cpos").isNull()).select(
-        *keep, *[F.col(f"_cv{c.position}").alias(c.column_name) for c in spec.columns])

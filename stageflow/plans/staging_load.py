@@ -35,9 +35,7 @@ from stageflow.functions.audit import AUDIT_COLUMNS, add_audit_columns, ntz_lite
 from stageflow.operators import files as fo
 from stageflow.operators import gate as gt
 from stageflow.operators.ledger import open_batch_id
-from stageflow.operators.records import (field_at, keep_rows, name_at, table_of, typed_rows,
-                                         typed_values, with_conversions, with_failure_any_table,
-                                         with_fields)
+from stageflow.operators.records import field_at, name_at, table_of, with_conversions, with_fields
 from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources.tables import TableSpec, listed_widths, load_specs, parse_table_list
 
@@ -115,21 +113,7 @@ def _chosen(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(files.select(*keep)), "file_path")
 
 
-def conversion_counts(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """``(file_path, processed, inserted)`` per file of ``lines`` (with ``table_name``)."""
-    df = with_failure_any_table(lines, specs)
-    return df.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
-
-
-def quarantine_rows(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """Lines (with ``table_name``) that fail conversion, with the first failing field."""
-    df = with_failure_any_table(lines, specs)
-    return keep_rows(df, F.col("fail_pos").isNotNull()).select(*_quarantine_select())
-
-
-def _quarantine_select():
+def _quarantine_select() -> list:
     return ["file_path", "line_no", "table_name", F.col("fail_column").alias("column_name"),
             field_at(F.col("fail_pos")).alias("field_value"), "value"]
 
@@ -177,18 +161,6 @@ def accepted_rows(converted: DataFrame, spec: TableSpec, batch_id: str, user_id:
         *[c.column_name for c in spec.columns], *AUDIT_COLUMNS)
 
 
-def staged_rows(lines: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
-                source_system: str, run_ts: _dt.datetime, checked: bool = False) -> DataFrame:
-    """Accepted, typed rows of one table's lines with the eight audit columns.
-
-    ``checked`` says the lines are already known to convert.
-    """
-    keep = tuple(c for c in ("file_path", "extract_ts", "data_date") if c in lines.columns)
-    typed = (typed_values if checked else typed_rows)(lines, spec, keep)
-    typed = add_audit_columns(typed, batch_id, user_id, source_system, run_ts)
-    return typed.select(*[c.column_name for c in spec.columns], *AUDIT_COLUMNS)
-
-
 def _write(df: DataFrame, path: str, run_id: str) -> None:
     (df.withColumn("load_run", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_run").parquet(path))

@@ -74,9 +74,16 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
         batch_lines = _lines_of(lines, cand)
         gate = gt.file_gate(spark, cand.select("file_path", "modification_time"), batch_lines,
                             widths, seen, order_by=("modification_time", "file_path"))
-        fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name")
-        fresh_lines = sl._chosen(batch_lines, fresh)
-        counts = sl.conversion_counts(fresh_lines, specs)
+        fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
+                                                                "extract_ts", "data_date")
+        converted = sl.convert_staged(spark, sl._chosen(batch_lines, fresh), specs,
+                                      [r.table_name for r in fresh.select("table_name")
+                                       .distinct().collect()])
+        counts = sl._union(
+            [c.groupBy("file_path").agg(F.count(F.lit(1)).alias("processed"),
+                                        F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
+             for c in converted.values()],
+            "file_path string, processed bigint, inserted bigint")
         outcome = (F.when(F.col("verdict") != "fresh", F.col("verdict"))
                    .when(F.col("inserted") == F.col("processed"), F.lit("loaded"))
                    .otherwise(F.lit("failed")))
@@ -84,12 +91,9 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
             "file_path", "table_name", outcome.alias("outcome"), "rec_count", "inserted", "md5")
         v = v.cache()
         batch_id = f"stream-{epoch:08d}"
-        for t in sorted(r.table_name for r in v.filter(F.col("outcome").isin("loaded", "failed"))
-                        .select("table_name").distinct().collect()):
-            if t in specs:
-                rows = sl.staged_rows(fresh_lines.filter(F.col("table_name") == t), specs[t],
-                                      batch_id, user_id, source_system, run_ts)
-                store.write(specs[t].staging_table, rows, epoch)
+        for t, conv in sorted(converted.items()):
+            rows = sl.accepted_rows(conv, specs[t], batch_id, user_id, source_system, run_ts)
+            store.write(specs[t].staging_table, rows, epoch)
         store.write("ledger", v.select("md5", "file_path", F.lit(batch_id).alias("batch_id"),
                                        F.col("outcome").alias("state")), epoch)
         store.write("outcomes", v.drop("md5"), epoch)
