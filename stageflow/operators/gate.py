@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stageflow.functions import names
 from stageflow.functions.fields import field_count, token_count
 from stageflow.operators import files as fo
-from stageflow.operators.records import table_of
+from stageflow.operators.records import table_of, with_table
 from stageflow.session import broadcast_if_small, cut_lineage
 from stageflow.sources.tables import lookup
 
@@ -35,26 +35,27 @@ def listed_width(path: Column, widths: dict[str, int | None]) -> Column:
 
 def field_count_check(lines: DataFrame, widths: dict[str, int | None]) -> DataFrame:
     n = field_count(F.col("value"))
-    return lines.select("file_path", "line_no", n.alias("n_fields"),
-                        (n == listed_width(F.col("file_path"), widths)).alias("width_ok"))
+    w = lookup(widths, F.col("table_name"))
+    return with_table(lines, how="left").select("file_path", "line_no", n.alias("n_fields"),
+                                                (n == w).alias("width_ok"))
 
 
 def token_count_check(lines: DataFrame, widths: dict[str, int | None],
                       separators: str = "\t") -> DataFrame:
     n = token_count(F.col("value"), separators)
-    return lines.select("file_path", "line_no", n.alias("n_tokens"),
-                        (n == listed_width(F.col("file_path"), widths)).alias("token_ok"))
+    w = lookup(widths, F.col("table_name"))
+    return with_table(lines, how="left").select("file_path", "line_no", n.alias("n_tokens"),
+                                                (n == w).alias("token_ok"))
 
 
 def listed_lines(lines: DataFrame, widths: dict[str, int | None]) -> DataFrame:
-    """Lines of files whose name table is in the load list."""
-    return lines.filter(table_of(F.col("file_path")).isin(list(widths)))
+    """Lines of files whose name table is in the load list, with ``table_name``."""
+    return with_table(lines, list(widths))
 
 
 def validate_file_widths(lines: DataFrame, widths: dict[str, int | None]) -> DataFrame:
     """Per listed file: record count, ok, first wrong-width record and its width."""
-    facts = fo.file_sizes(listed_lines(lines, widths),
-                          listed_width(F.col("file_path"), widths))
+    facts = fo.file_sizes(listed_lines(lines, widths), lookup(widths, F.col("table_name")))
     return facts.select("file_path", F.col("n_lines").alias("rec_count"),
                         F.col("first_bad_line").isNull().alias("ok"), "first_bad_line",
                         F.col("first_bad_width").cast("int").alias("first_bad_width"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from stageflow.functions import dates as dt
 from stageflow.functions.fields import field_count
 from stageflow.operators import files as fo
-from stageflow.operators.gate import listed_lines, listed_width
-from stageflow.operators.records import table_of
+from stageflow.operators.gate import listed_lines
+from stageflow.operators.records import with_table
 from stageflow.session import broadcast_if_small, cut_lineage
-from stageflow.sources.tables import TableSpec
+from stageflow.sources.tables import TableSpec, lookup
 
 
 def valid_files(files: DataFrame) -> DataFrame:
@@ -66,9 +66,8 @@ def late_extracts(files: DataFrame, max_lag_days: int = 1) -> DataFrame:
 def width_error_profile(lines: DataFrame, widths: dict[str, int | None]) -> DataFrame:
     """Per listed table and field count: lines, files and the first file."""
     l2 = listed_lines(lines, widths).select(
-        table_of(F.col("file_path")).alias("table_name"),
-        field_count(F.col("value")).alias("n_fields"),
-        listed_width(F.col("file_path"), widths).alias("expected"), "file_path")
+        "table_name", field_count(F.col("value")).alias("n_fields"),
+        lookup(widths, F.col("table_name")).alias("expected"), "file_path")
     return l2.groupBy("table_name", "n_fields").agg(
         F.first("expected").alias("expected"), F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("file_path").alias("n_files"), F.min("file_path").alias("first_file"))
@@ -87,8 +86,7 @@ def date_values(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
             [], "file_path string, line_no bigint, table_name string, column_name string, "
                 "raw string")
     date_fields = F.filter(F.array(*rows), lambda s: s["t"] == F.col("table_name"))
-    l2 = (lines.withColumn("table_name", table_of(F.col("file_path")))
-          .filter(F.col("table_name").isin(list(specs)))
+    l2 = (with_table(lines, list(specs))
           .withColumn("_fields", F.when(F.col("value") != "",
                                         F.split(F.col("value"), "\t", -1))))
     e = l2.select("file_path", "line_no", "table_name", "_fields",
@@ -162,8 +160,7 @@ def approx_distinct_lines(lines: DataFrame, rsd: float = 0.01, exact_below: int
     estimate within 5% at far beyond 99% confidence). Tables whose estimate is
     below ``exact_below`` are recounted exactly, which is cheap for them.
     """
-    t = lines.select(table_of(F.col("file_path")).alias("table_name"), "value") \
-        .filter(F.col("table_name").isNotNull())
+    t = with_table(lines).select("table_name", "value")
     approx = t.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct(F.md5("value"), rsd).alias("approx_distinct"))
@@ -179,8 +176,7 @@ def approx_distinct_lines(lines: DataFrame, rsd: float = 0.01, exact_below: int
 
 def approx_line_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, p90, p99 (rank error about 1/``accuracy``) and exact max of line lengths."""
-    t = lines.select(table_of(F.col("file_path")).alias("table_name"),
-                     F.length("value").alias("len")).filter(F.col("table_name").isNotNull())
+    t = with_table(lines).select("table_name", F.length("value").alias("len"))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (t.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("q"),
                                         F.max("len").cast("int").alias("max_len"))

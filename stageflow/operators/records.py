@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stageflow.functions import names
 from stageflow.functions.convert import converts, finish, prepare
 from stageflow.functions.fields import split_fields
+from stageflow.session import broadcast_if_small, cut_lineage
 from stageflow.sources.tables import TableSpec
 
 
@@ -21,9 +22,31 @@ def table_of(path: Column) -> Column:
     return names.name_table(names.base_name(path))
 
 
+def path_tables(lines: DataFrame) -> DataFrame:
+    """``(file_path, table_name)`` for every distinct path of ``lines`` with a name table.
+
+    A path repeats on every line of its file, so the name is parsed once per
+    file (one pass over the dictionary-encoded path column) and joined back
+    instead of matching the pattern on every line. The small result is
+    materialised, so the optimizer cannot copy the name check onto the lines.
+    """
+    paths = lines.select("file_path").distinct()
+    named = paths.select("file_path", table_of(F.col("file_path")).alias("table_name"))
+    return cut_lineage(named.filter(F.col("table_name").isNotNull()), "path-tables")
+
+
+def with_table(lines: DataFrame, tables: list[str] | None = None, how: str = "inner"
+               ) -> DataFrame:
+    """Adds each line's ``table_name``; ``tables`` keeps only those (inner join)."""
+    pt = path_tables(lines)
+    if tables is not None:
+        pt = pt.filter(F.col("table_name").isin(list(tables)))
+    return lines.join(broadcast_if_small(pt), "file_path", how)
+
+
 def lines_of_table(lines: DataFrame, table: str) -> DataFrame:
     """Lines of the files whose name table is ``table``."""
-    return lines.filter(table_of(F.col("file_path")) == table)
+    return with_table(lines, [table]).drop("table_name")
 
 
 def split_named_fields(lines: DataFrame, spec: TableSpec, by: str = "field_name") -> DataFrame:
