@@ -105,8 +105,9 @@ def with_conversions(df: DataFrame, spec: TableSpec, prefix: str = "_c",
 
 
 def name_at(spec: TableSpec, pos: Column) -> Column:
-    """Target column name at a 1-based position."""
-    return F.element_at(F.array(*[F.lit(c.column_name) for c in spec.columns]), pos)
+    """Target column name at a 1-based position (null for a null position)."""
+    names_ = F.array(*[F.lit(c.column_name) for c in spec.columns])
+    return F.when(pos.isNotNull(), F.element_at(names_, pos))
 
 
 def field_at(pos: Column) -> Column:
