@@ -117,3 +117,25 @@ def strict_pattern_name(s: Column) -> Column:
 def strict_normalize(s: Column) -> Column:
     """Strict rewrite to ``MM/dd/yyyy HH:mm:ss``; anything else stays as it is."""
     return F.coalesce(F.date_format(strict_timestamp(s), OUTPUT_PATTERN), s)
+
+
+def normalize_dates(df, fields: list[str], lenient: bool = True):
+    """Rewrite the named text columns of ``df`` to ``MM/dd/yyyy HH:mm:ss``.
+
+    Lenient mode reads as a lenient calendar parser would; strict mode accepts
+    only exact matches of the four load patterns. Text that cannot be read, and
+    nulls, stay as they are. With no fields nothing is added to the plan.
+    """
+    if not fields:
+        return df
+    out = df
+    for f in fields:
+        if lenient:
+            tmp = f"_{f}_groups"
+            out = out.withColumn(tmp, lenient_groups(F.col(f)))
+            out = out.withColumn(f, F.coalesce(
+                F.date_format(lenient_from_groups(F.col(tmp)), OUTPUT_PATTERN), F.col(f)))
+            out = out.drop(tmp)
+        else:
+            out = out.withColumn(f, strict_normalize(F.col(f)))
+    return out

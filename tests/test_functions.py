@@ -153,3 +153,16 @@ def test_resumable_md5_matches_whole():
     for i in range(0, len(data), 77):
         state = md5state.update(state, data[i:i + 77])
     assert md5state.hexdigest(state) == hashlib.md5(data).hexdigest()
+
+
+def test_normalize_dates_and_row_hash_on_frames(spark):
+    from stageflow.functions.dates import normalize_dates
+    from stageflow.functions.hashing import with_row_hash
+    df = spark.createDataFrame([("2/3/2014 4:05", "02/30/2014", "x")], "a string, b string, c string")
+    lenient = normalize_dates(df, ["a", "b"]).first()
+    assert (lenient.a, lenient.b, lenient.c) == ("02/03/2014 04:05:00", "03/02/2014 00:00:00", "x")
+    strict = normalize_dates(df, ["a", "b"], lenient=False).first()
+    assert (strict.a, strict.b) == ("2/3/2014 4:05", "02/30/2014")
+    assert normalize_dates(df, []) is df
+    h = with_row_hash(df, ["c"]).first().row_hash
+    assert h == hashlib.md5(b"x").hexdigest()

@@ -243,3 +243,38 @@ def test_log_consolidation_cases(spark):
         "a & b\nc\n\n"
         "Task Type = MAP,  Attempt Id = attempt_1_m_1_0,  URL = https://host/2\n"
         "Error retrieving task logs!\n\n")
+
+
+def test_hash_state_reader_and_drop_mode(spark, tmp_dir):
+    good = os.path.join(tmp_dir, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "part-0"), "w") as fh:
+        fh.write(md5("1\tA").upper() + "\n" + md5("1\tA") + "\n")
+    state = spark.read.text(good)
+    assert state.count() == 2
+    from stageflow.operators.delta import read_hash_state
+    assert [r.row_hash for r in read_hash_state(spark, good).collect()] == [md5("1\tA")]
+    bad = os.path.join(tmp_dir, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0"), "w") as fh:
+        fh.write(md5("x") + "\tleftover\n")
+    with pytest.raises(dl.SnapshotError):
+        read_hash_state(spark, bad)
+    lines, hashes = _snapshot(spark, ["1\tA", "1\tA", "2\tB"], [md5("2\tB")])
+    got = dl.snapshot_delta(spark, lines, hashes, "SNAP", on_duplicate="drop").collect()
+    assert [(r.value, r.row_hash) for r in got] == [("1\tA", md5("1\tA"))]
+
+
+def test_daily_delta_chain_first_dates(spark):
+    def p(d):
+        return f"/l/INV_{d}_{d}_010101.EXT"
+    files = spark.createDataFrame([(p(d), dt.datetime(2025, 3, 1), None)
+                                   for d in ("20250301", "20250302", "20250303")], FILES)
+    lines = spark.createDataFrame([
+        (p("20250301"), 1, "a"), (p("20250301"), 2, "b"), (p("20250301"), 3, "a"),
+        (p("20250302"), 1, "b"), (p("20250302"), 2, "c"),
+        (p("20250303"), 1, "a"), (p("20250303"), 2, "d")], LINES)
+    got = sorted((r.value, r.data_date.isoformat(), r.row_hash)
+                 for r in dl.daily_delta_chain(spark, files, lines, "INV").collect())
+    assert got == [("a", "2025-03-01", md5("a")), ("b", "2025-03-01", md5("b")),
+                   ("c", "2025-03-02", md5("c")), ("d", "2025-03-03", md5("d"))]
