@@ -22,7 +22,7 @@ from stageflow.operators import ledger as lg
 from stageflow.operators import profiles as pf
 from stageflow.operators import records as rc
 from stageflow.plans import staging_load as sl
-from stageflow.session import broadcast_if_small, scratch_path
+from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources import staging as st
 from stageflow.sources.tables import Tables, listed_widths, load_specs, parse_table_list
 
@@ -159,7 +159,8 @@ def cast_extract_records(spark: SparkSession, data_dir: str, table: str = "PAYME
     widths = listed_widths(t.load_list)
     spec = load_specs(t.column_map)[table]
     lines = rc.lines_of_table(t.extract_lines, table)
-    ok = gt.validate_file_widths(lines, widths).filter("ok").select("file_path")
+    ok = cut_lineage(gt.validate_file_widths(lines, widths).filter("ok").select("file_path"),
+                     "width-ok-files")
     lines = lines.join(broadcast_if_small(ok), "file_path", "left_semi")
     return rc.cast_records(lines, spec)
 

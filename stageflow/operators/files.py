@@ -187,8 +187,10 @@ def discover_files(files: DataFrame, lines: DataFrame, root: str = "/landing/",
     cond = F.col("file_path").startswith(root) & base.rlike(glob_regex(glob))
     if exclude_suffix:
         cond = cond & ~base.endswith(exclude_suffix)
-    chosen = files.filter(cond).select("file_path")
-    sizes = lines.join(chosen, "file_path", "left_semi").groupBy("file_path").agg(
+    # Materialised so the name filter is not copied onto every line by the join.
+    chosen = cut_lineage(files.filter(cond).select("file_path"), "discovered")
+    sizes = lines.join(broadcast_if_small(chosen), "file_path", "left_semi").groupBy(
+        "file_path").agg(
         F.sum(line_bytes(F.col("value"))).cast("bigint").alias("length"))
     return chosen.join(sizes, "file_path")
 
