@@ -336,3 +336,34 @@ def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_subscribers(spark: SparkSession, data_dir: str, share: float = 0.01
                                 ) -> DataFrame:
     return pf.frequent_keys(Tables(spark, data_dir).extract_lines, "USAGE_EVENT", 2, share)
+
+
+def load_run_summary(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Per listed table after one staging load: files by outcome, and the rows staged
+    and quarantined, counted back from the tables the load wrote."""
+    res = _load(spark, data_dir, run_ts, out_dir)
+    v = res.verdicts
+    files = v.groupBy("table_name").agg(
+        F.count("file_path").alias("n_files"),
+        *[F.count_if(F.col("outcome") == o).alias(f"n_{o}")
+          for o in ("loaded", "failed", "rejected", "duplicate")])
+    staged = []
+    for t in sorted(r.table_name for r in v.filter(F.col("outcome").isin("loaded", "failed"))
+                    .select("table_name").distinct().collect()):
+        try:
+            rows = sl.read_staging(spark, res.target_dir, t, res.run_id)
+        except Exception:
+            continue
+        staged.append(rows.agg(F.count(F.lit(1)).alias("rows_staged"))
+                      .select(F.lit(t).alias("table_name"), "rows_staged"))
+    staged_df = sl._union(staged, "table_name string, rows_staged bigint")
+    quarantined = (spark.read.parquet(f"{res.target_dir}/{sl.QUARANTINE_DIR}")
+                   .filter(F.col("load_run") == res.run_id)
+                   .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined")))
+    return (files.join(staged_df, "table_name", "left").join(quarantined, "table_name", "left")
+            .select("table_name", "n_files", "n_loaded", "n_failed", "n_rejected",
+                    "n_duplicate",
+                    F.coalesce(F.col("rows_staged"), F.lit(0)).cast("bigint").alias("rows_staged"),
+                    F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint")
+                    .alias("rows_quarantined")))

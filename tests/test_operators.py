@@ -278,3 +278,16 @@ def test_daily_delta_chain_first_dates(spark):
                  for r in dl.daily_delta_chain(spark, files, lines, "INV").collect())
     assert got == [("a", "2025-03-01", md5("a")), ("b", "2025-03-01", md5("b")),
                    ("c", "2025-03-02", md5("c")), ("d", "2025-03-03", md5("d"))]
+
+
+def test_load_run_summary_counts_match_verdicts(spark, sf0001):
+    from stageflow.jobs import landing
+    summary = {r.table_name: r for r in landing.load_run_summary(
+        spark, sf0001, dt.datetime(2025, 3, 29, 6)).collect()}
+    verdicts = landing.staging_load_batch(spark, sf0001, dt.datetime(2025, 3, 29, 6)).collect()
+    for t, r in summary.items():
+        mine = [v for v in verdicts if v.table_name == t and v.file_path]
+        assert r.n_files == len(mine)
+        assert r.rows_staged == sum(v.inserted for v in mine if v.outcome in ("loaded", "failed"))
+        assert r.rows_quarantined == sum(v.processed - v.inserted for v in mine
+                                         if v.outcome in ("loaded", "failed"))
