@@ -49,6 +49,10 @@ def _kind(data_type: str) -> tuple[str, tuple[int, int] | None]:
     raise ValueError(f"unsupported target type {data_type!r}")
 
 
+def is_datetime(data_type: str) -> bool:
+    return _kind(data_type)[0] == "datetime"
+
+
 def spark_type(data_type: str) -> str:
     return data_type.strip().lower()
 

@@ -58,8 +58,88 @@ def lenient_groups(s: Column) -> Column:
     return regex_groups(s, LENIENT_REGEX, 6)
 
 
+def _fdiv(a: Column, b: int) -> Column:
+    """Floor division of whole numbers (exact for the magnitudes bounded above)."""
+    return F.floor(a / F.lit(b)).cast("long")
+
+
+def _flag(c: Column) -> Column:
+    return c.cast("long")
+
+
+def lenient_stages(g: str, p: str) -> list[dict[str, Column]]:
+    """Projections that turn a :func:`lenient_groups` column ``g`` into ``<p>ts``.
+
+    Pure whole-number calendar arithmetic (days from a civil date and back,
+    proleptic Gregorian) in four small projections, so each value is computed
+    once and the generated code stays compact. Apply them in order with
+    ``withColumns``; ``<p>ts`` is the TIMESTAMP_NTZ, null when unreadable.
+    """
+    def c(name: str) -> Column:
+        return F.col(p + name)
+
+    grp = F.col(g)
+    stage1 = {p + "y": F.get(grp, 2).try_cast("bigint"),
+              p + "mo": _num(F.get(grp, 0)), p + "d": _num(F.get(grp, 1)),
+              p + "h": _num(F.get(grp, 3)), p + "mi": _num(F.get(grp, 4)),
+              p + "s": _num(F.get(grp, 5))}
+    ok = (grp.isNotNull() & c("y").between(0, 9999) & (c("mo") <= _BOUNDS["M"])
+          & (c("d") <= _BOUNDS["d"]) & (c("h") <= _BOUNDS["H"]) & (c("mi") <= _BOUNDS["mm"])
+          & (c("s") <= _BOUNDS["ss"]))
+    tm = c("y") * 12 + c("mo") - 1
+    y0 = _fdiv(tm, 12)
+    m0 = tm - y0 * 12 + 1
+    ya = y0 - _flag(m0 <= 2)
+    era = _fdiv(ya, 400)
+    yoe = ya - era * 400
+    doy = _fdiv(153 * (m0 + 9 - 12 * _flag(m0 > 2)) + 2, 5)
+    stage2 = {p + "ok": ok, p + "era": era, p + "yoe": yoe, p + "doy": doy}
+    days0 = (c("era") * 146097 + c("yoe") * 365 + _fdiv(c("yoe"), 4) - _fdiv(c("yoe"), 100)
+             + c("doy") - 719468)
+    secs = ((days0 + c("d") - 1) * 86400 + c("h") * 3600 + c("mi") * 60 + c("s"))
+    stage3 = {p + "secs": F.when(c("ok"), secs)}
+    z = _fdiv(c("secs"), 86400) + 719468
+    stage4 = {p + "z": z, p + "rem": c("secs") - _fdiv(c("secs"), 86400) * 86400}
+    era2 = _fdiv(c("z"), 146097)
+    stage5 = {p + "era2": era2, p + "doe2": c("z") - era2 * 146097}
+    doe2 = c("doe2")
+    yoe2 = _fdiv(doe2 - _fdiv(doe2, 1460) + _fdiv(doe2, 36524) - _fdiv(doe2, 146096), 365)
+    stage6 = {p + "yoe2": yoe2}
+    doy2 = doe2 - (365 * c("yoe2") + _fdiv(c("yoe2"), 4) - _fdiv(c("yoe2"), 100))
+    stage7 = {p + "doy2": doy2}
+    mp2 = _fdiv(5 * c("doy2") + 2, 153)
+    stage8 = {p + "mp2": mp2}
+    day = c("doy2") - _fdiv(153 * c("mp2") + 2, 5) + 1
+    month = c("mp2") + 3 - 12 * _flag(c("mp2") >= 10)
+    stage9 = {p + "D": day, p + "M": month}
+    year = c("yoe2") + c("era2") * 400 + _flag(c("M") <= 2)
+    hh = _fdiv(c("rem"), 3600)
+    mi = _fdiv(c("rem") - hh * 3600, 60)
+    ts = F.make_timestamp_ntz(year.cast("int"), c("M").cast("int"), c("D").cast("int"),
+                              hh.cast("int"), mi.cast("int"),
+                              (c("rem") - hh * 3600 - mi * 60).cast("int"))
+    stage10 = {p + "ts": F.when(c("secs").isNotNull() & year.between(1, 9999), ts)}
+    return [stage1, stage2, stage3, stage4, stage5, stage6, stage7, stage8, stage9, stage10]
+
+
+LENIENT_WORK = ("y", "mo", "d", "h", "mi", "s", "ok", "era", "yoe", "doy", "secs", "z", "rem",
+                "era2", "doe2", "yoe2", "doy2", "mp2", "D", "M")
+
+
+def with_lenient(df, src: str, out: str, prefix: str = "_ln_"):
+    """Adds ``out``: the lenient reading of column ``src`` as TIMESTAMP_NTZ (null if unreadable)."""
+    df = df.withColumn(prefix + "g", lenient_groups(F.col(src)))
+    for stage in lenient_stages(prefix + "g", prefix):
+        df = df.withColumns(stage)
+    return (df.withColumnRenamed(prefix + "ts", out)
+            .drop(prefix + "g", *[prefix + n for n in LENIENT_WORK]))
+
+
 def lenient_from_groups(g: Column) -> Column:
-    """Second step: the instant computed from :func:`lenient_groups`, or null."""
+    """The instant computed from :func:`lenient_groups` in one expression, or null.
+
+    For single, small uses; :func:`with_lenient` is the staged form for bulk work.
+    """
     y = F.get(g, 2).try_cast("bigint")
     mon, day, hh, mi, ss = (_num(F.get(g, k)) for k in (0, 1, 3, 4, 5))
     in_bounds = ((y.between(0, 9999)) & (mon <= _BOUNDS["M"]) & (day <= _BOUNDS["d"])
@@ -131,11 +211,9 @@ def normalize_dates(df, fields: list[str], lenient: bool = True):
     out = df
     for f in fields:
         if lenient:
-            tmp = f"_{f}_groups"
-            out = out.withColumn(tmp, lenient_groups(F.col(f)))
-            out = out.withColumn(f, F.coalesce(
-                F.date_format(lenient_from_groups(F.col(tmp)), OUTPUT_PATTERN), F.col(f)))
-            out = out.drop(tmp)
+            out = with_lenient(out, f, "_lenient_ts")
+            out = out.withColumn(f, F.coalesce(F.date_format("_lenient_ts", OUTPUT_PATTERN),
+                                               F.col(f))).drop("_lenient_ts")
         else:
             out = out.withColumn(f, strict_normalize(F.col(f)))
     return out

@@ -97,10 +97,9 @@ def date_values(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
 
 
 def lenient_date_normalization(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    v = date_values(lines, specs).withColumn("_g", dt.lenient_groups(F.col("raw")))
-    ts = dt.lenient_from_groups(F.col("_g"))
+    v = dt.with_lenient(date_values(lines, specs), "raw", "_ts")
     return v.select("file_path", "line_no", "column_name", "raw",
-                    F.coalesce(F.date_format(ts, dt.OUTPUT_PATTERN), F.col("raw"))
+                    F.coalesce(F.date_format("_ts", dt.OUTPUT_PATTERN), F.col("raw"))
                     .alias("normalized"))
 
 
@@ -114,8 +113,8 @@ def strict_date_normalization(lines: DataFrame, specs: dict[str, TableSpec]) ->
 
 def date_format_profile(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     v = date_values(lines, specs)
-    v = v.withColumns({"_strict": dt.strict_timestamp(F.col("raw")),
-                       "_g": dt.lenient_groups(F.col("raw"))})
+    v = dt.with_lenient(v.withColumn("_strict", dt.strict_timestamp(F.col("raw"))), "raw",
+                        "_lenient")
     n = F.length("raw")
     strict_ok = F.col("_strict").isNotNull()
     shape = (F.when(F.col("raw") == "", F.lit("empty"))
@@ -123,7 +122,7 @@ def date_format_profile(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFr
              .when(strict_ok & (n == 16), F.lit("minutes"))
              .when(strict_ok & (n == 13), F.lit("hours"))
              .when(strict_ok & (n == 10), F.lit("date"))
-             .when(dt.lenient_from_groups(F.col("_g")).isNotNull(), F.lit("lenient"))
+             .when(F.col("_lenient").isNotNull(), F.lit("lenient"))
              .otherwise(F.lit("unreadable")))
     return (v.withColumn("shape", shape).groupBy("table_name", "column_name", "shape")
             .agg(F.count(F.lit(1)).alias("n_values"), F.min("raw").alias("example")))
