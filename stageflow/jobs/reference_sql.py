@@ -293,6 +293,59 @@ SELECT k AS subscriber_key, n AS approx_count FROM c
 WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
 
+_DISCOVERED = f"""
+disc AS (SELECT file_path FROM landing_files
+         WHERE starts_with(file_path, '/landing/')
+           AND regexp_extract(file_path, '[^/]*$') LIKE '%.EXT'
+           AND file_path IN (SELECT file_path FROM extract_lines)),
+named AS (SELECT file_path, {_LINE_TABLE} AS name_table FROM disc)"""
+
+ROUTE_FILES_TO_TABLES_SQL = "WITH" + _DISCOVERED + r""",
+listed_all AS (SELECT split_part(list_line, ',', 1) AS table_name,
+                      CASE WHEN list_line LIKE '%,%'
+                           THEN TRY_CAST(regexp_extract(list_line, '[^,]*$') AS INTEGER) END
+                        AS col_count FROM load_list)
+SELECT l.table_name, l.col_count, n.file_path,
+       CASE WHEN n.file_path IS NULL THEN 'no_files' ELSE 'file' END AS route
+FROM listed_all l LEFT JOIN named n ON n.name_table = l.table_name
+"""
+
+FILES_BY_TABLE_SQL = "WITH" + _DISCOVERED + r"""
+SELECT name_table AS table_name, list_sort(list(DISTINCT file_path)) AS paths,
+       count(DISTINCT file_path)::INT AS n_files
+FROM named WHERE name_table IS NOT NULL GROUP BY 1
+"""
+
+DUPLICATE_CONTENT_FILES_SQL = r"""
+WITH f AS (
+  SELECT l.file_path, SUM(strlen(e.value) + 1)::BIGINT AS length,
+         md5(string_agg(e.value || chr(10), '' ORDER BY e.line_no)) AS md5
+  FROM landing_files l JOIN extract_lines e USING (file_path) GROUP BY 1)
+SELECT md5, count(*)::INT AS n_files, list_sort(list(file_path)) AS paths,
+       max(length) AS length
+FROM f GROUP BY md5 HAVING count(*) >= 2
+"""
+
+STRICT_DATE_NORMALIZATION_SQL = f"""
+WITH cm AS (SELECT DISTINCT table_name, position, column_name FROM column_map WHERE date_field),
+l AS (SELECT file_path, line_no, value, {_LINE_TABLE} AS t FROM extract_lines),
+v AS (SELECT l.file_path, l.line_no, cm.column_name,
+             string_split(l.value, chr(9))[cm.position] AS raw
+      FROM l JOIN cm ON cm.table_name = l.t
+      WHERE l.value <> '' AND len(string_split(l.value, chr(9))) >= cm.position),
+p AS (SELECT *, CASE WHEN regexp_matches(raw,
+                  '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}( [0-9]{{2}}(:[0-9]{{2}}(:[0-9]{{2}})?)?)?$')
+                     THEN coalesce(try_strptime(raw, '%m/%d/%Y %H:%M:%S'),
+                                   try_strptime(raw, '%m/%d/%Y %H:%M'),
+                                   try_strptime(raw, '%m/%d/%Y %H'),
+                                   try_strptime(raw, '%m/%d/%Y')) END AS ts
+      FROM v)
+SELECT file_path, line_no, column_name, raw, ts IS NOT NULL AS parsed,
+       CASE WHEN ts IS NOT NULL THEN strftime(ts, '%m/%d/%Y %H:%M:%S') ELSE raw END
+         AS normalized
+FROM p
+"""
+
 QUERIES = {
     "file_checksums": FILE_CHECKSUMS_SQL,
     "hot_file_checksum": HOT_FILE_CHECKSUM_SQL,
@@ -322,4 +375,8 @@ QUERIES = {
     "select_log_attempts": SELECT_LOG_ATTEMPTS_SQL,
     "retried_task_report": RETRIED_TASK_REPORT_SQL,
     "approx_frequent_subscribers": APPROX_FREQUENT_SUBSCRIBERS_SQL,
+    "route_files_to_tables": ROUTE_FILES_TO_TABLES_SQL,
+    "files_by_table": FILES_BY_TABLE_SQL,
+    "duplicate_content_files": DUPLICATE_CONTENT_FILES_SQL,
+    "strict_date_normalization": STRICT_DATE_NORMALIZATION_SQL,
 }
