@@ -183,8 +183,9 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint")
-              .alias(f"n_{kind}") for kind, *_ in PATTERNS]
+    kinds = F.col("secrets")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind, *_ in PATTERNS]
     base = F.filter("secrets", lambda s: s["kind"] != RANDOM_KIND)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.session import cut_lineage
@@ -54,6 +54,9 @@ class Pieces:
         self.unknown = round((min(usable.values()) - UNKNOWN_PENALTY) * scale)
         self.prefixes = {name[:i] for name in self.known for i in range(1, len(name) + 1)}
         self.reach = max(map(len, self.known))
+        self.bytes = [n.encode() for n in self.names]
+        for value, i in self.byte_ids.items():
+            self.bytes[i] = bytes([value])
         self.cache: dict[str, bytes] = {}
 
     def search(self, text: str, entry: list[int], cut: int) -> tuple[list[int], list[int]]:
@@ -140,10 +143,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
-        data = self.__dict__.setdefault("bytes", [
-            bytes([int(n[3:5], 16)]) if i in self.byte_ids.values() else n.encode()
-            for i, n in enumerate(self.names)])
-        return b"".join(map(data.__getitem__, ids.tolist())).decode()[1:]
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode()[1:]
 
 
 def compose(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -244,7 +244,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
         .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
-def decoded(token_ids, pieces: Pieces, spark: SparkSession):
+def decoded(token_ids: Column, pieces: Pieces, spark: SparkSession) -> Column:
     """The text of a column of token ids."""
     shared = spark.sparkContext.broadcast(pieces)
 
