@@ -34,39 +34,50 @@ ORDER_SAMPLE = 32
 COMMON_SHARE = 500
 PIVOT_ROUNDS = 3
 DEALT = 64
-CACHED_WORDS = 300_000
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-BLANKS = str.maketrans("\t\n\x0b\x0c\r", "     ")
+BYTE_CODES, PLACE_CODES = (np.random.default_rng(n).integers(1, 1 << 62, n, dtype=np.uint64) * 2 + 1
+                           for n in (1 << 8, 1 << 16))
 MIX = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * 2 + 1
 
 
-class _Hashes(dict):
-    """64-bit hashes of words."""
-
-    def __missing__(self, word: str) -> int:
-        data = word.encode("utf-8", "surrogatepass")
-        self[word] = found = zlib.crc32(data) << 32 | zlib.crc32(data, 0x9E3779B9) ^ len(data)
-        return found
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None, hashes: dict[str, int]) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; one for the whole of a shorter text."""
-    words = [w for w in (text or "").translate(LOWER).translate(BLANKS).split(" ") if w]
-    codes = _mixed(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+def word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: random numbers for its bytes times some for their places."""
+    raw = np.frombuffer(text.lower(), np.uint8)
+    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]])))
+    starts = edges[::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    first = starts[0]
+    place = np.arange(first, len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
+    values = BYTE_CODES[raw[first:]] * PLACE_CODES[place & 0xFFFF]
+    if place.max() > 0xFFFF:
+        values *= (2 * (place >> 16) + 1).astype(np.uint64)
+    values[blank[first:]] = 0
+    return _mixed(np.add.reduceat(values, starts - first))
+
+
+def shingles(text: bytes) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles; one for the whole of a shorter text.
+
+    On bytes, lower() changes A-Z alone.
+    """
+    codes = word_codes(text)
     if not len(codes):
         return codes
     width = min(SHINGLE, len(codes))
     n = len(codes) - width + 1
     total = np.full(n, width, np.uint64)
     for i in range(width):
-        total = _mixed(total * MIX[i] + codes[i:i + n])
-    return np.unique(total)
+        total = total * MIX[i] + codes[i:i + n]
+        total ^= total >> np.uint64(29)
+    total = np.sort(_mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -124,11 +135,8 @@ def plan_keys(docs: DataFrame) -> Keys:
     documents it meets in each.
     """
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
         for batch in batches:
-            sets = [shingles(t, hashes) for t in batch["text"]]
-            if len(hashes) > CACHED_WORDS:
-                hashes.clear()
+            sets = [shingles((t or "").encode()) for t in batch["text"]]
             sizes = [len(s) for s in sets]
             yield pd.DataFrame({"n": np.repeat(sizes, sizes),
                                 "s": np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)})
@@ -154,13 +162,11 @@ def _describe(docs: DataFrame, keys: Keys) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
         for whole in batches:
             for first in range(0, len(whole), 1000):
                 batch = whole.iloc[first:first + 1000]
-                sets = [shingles(t, hashes) for t in batch["text"]]
-                if len(hashes) > CACHED_WORDS:
-                    hashes.clear()
+                texts = [(t or "").encode() for t in batch["text"]]
+                sets = [shingles(t) for t in texts]
                 keys = [shared.value.of(s) for s in sets]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].astype("Int64"),
@@ -168,8 +174,7 @@ def _describe(docs: DataFrame, keys: Keys) -> DataFrame:
                     "n_shingles": [len(s) for s in sets],
                     "keys": [k.view(np.int64) for k in keys],
                     "common": [k[shared.value.is_common(k)].view(np.int64) for k in keys],
-                    "packed": [zlib.compress((t or "").encode("utf-8", "surrogatepass"), 1)
-                               for t in batch["text"]]})
+                    "packed": [zlib.compress(t, 1) for t in texts]})
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         describe, "doc_id long, node long, n_shingles long, keys array<long>, common array<long>, "
         "packed binary")
@@ -178,10 +183,10 @@ def _describe(docs: DataFrame, keys: Keys) -> DataFrame:
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of nodes whose sets are similar enough, by their whole texts."""
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, last, kept = _Hashes(), None, None
+        last, kept = None, None
 
         def unpack(data: bytes) -> np.ndarray:
-            return shingles(zlib.decompress(data).decode("utf-8", "surrogatepass"), hashes)
+            return shingles(zlib.decompress(data))
         for batch in batches:
             good = []
             for b, text_a, text_b in zip(batch["b"], batch["text_a"], batch["text_b"]):
@@ -190,8 +195,6 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 one = unpack(text_a)
                 both = len(np.intersect1d(one, kept, assume_unique=True))
                 good.append(WHOLE * both >= SHARE * (len(one) + len(kept) - both))
-                if len(hashes) > CACHED_WORDS:
-                    hashes.clear()
             yield batch.loc[good, ["a", "b"]]
 
     def side(name: str) -> DataFrame:

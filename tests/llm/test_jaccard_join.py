@@ -59,7 +59,7 @@ def test_groups_match_all_pairs(spark, seed):
     rows = [(1000 - i, t) for i, t in enumerate(texts)]
     rows += [(2000, None), (2001, ""), (2002, " \n"), (2003, "\xa0"), (2004, "ONE Two"), (2005, "one\ttwo"),
              (None, "one two"), (None, "alone without an id"), (7, texts[0]), (7, texts[0]), (7, "other text"),
-             (2006, "w " * 30_000)]
+             (2006, "w " * 30_000), (2007, "y" * 70_000 + "z"), (2008, "y" * 4_465 + "z" + "y" * 65_535)]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, node int")
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in j.similar_groups(df).collect()), key=str)
     assert got == _plain(rows)
