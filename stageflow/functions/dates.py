@@ -30,7 +30,7 @@ STRICT_REGEX = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?: ([0-9]{2})(?::([0-9]{2})(?
 # Field values beyond these bounds are treated as unreadable; they keep the
 # arithmetic inside the timestamp range (the parser being mimicked would roll
 # them over to far-away years that cannot be written with four digits anyway).
-_BOUNDS = {"M": 120_000, "d": 4_000_000, "H": 100_000_000, "mm": 1_000_000_000,
+_BOUNDS = {"M": 120_000, "d": 4_000_000, "H": 100_000_000, "mm": 6_000_000_000,
            "ss": 1_000_000_000_000}
 
 
@@ -38,14 +38,15 @@ def regex_groups(s: Column, regex: str, n: int) -> Column:
     """Groups 1..n of ``regex`` matched at the start of ``s``, as an array; null if no match.
 
     One ``regexp_replace`` rewrites the text into its groups joined by a control
-    character, so a single regex evaluation serves every group. Groups that do
+    character, so a single regex evaluation serves every group. The mark in front
+    is U+FFFF, which no text matched here starts with. Groups that do
     not take part in the match are empty strings. Keep the result in a column
     of its own (``withColumn``) when several expressions read it, so the regex
     runs once per row.
     """
-    rep = "\u0000" + "\u0001".join(f"${k}" for k in range(1, n + 1))
+    rep = "\uffff" + "\u0001".join(f"${k}" for k in range(1, n + 1))
     r = F.regexp_replace(s, f"(?s)^(?:{regex}).*", rep)
-    matched = r.startswith("\u0000") & F.coalesce(~s.startswith("\u0000"), F.lit(False))
+    matched = r.startswith("\uffff") & F.coalesce(~s.startswith("\uffff"), F.lit(False))
     return F.when(matched, F.split(F.substring(r, 2, 1 << 30), "\u0001", -1))
 
 

@@ -8,6 +8,7 @@ fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -279,25 +280,25 @@ def file_retry_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_retry_until_closed(spark: SparkSession, data_dir: str,
-                             run_ts: _dt.datetime | None = None, max_runs: int = 5,
+                             run_ts: _dt.datetime | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Rerun the load (same target, so the open batch id is reused) until the batch
-    closes or a run changes no verdict. Returns every run's verdicts with ``run_no``."""
+    closes or a run leaves the same files rejected and failed as the one before.
+    Returns every run's verdicts with ``run_no``."""
     t = Tables(spark, data_dir)
     target = out_dir or scratch_path(spark, "retry")
     start = run_ts or _now()
     results, previous = [], None
-    for k in range(max_runs):
+    for k in count():
         res = sl.staging_load_batch(spark, sl.LoadInputs.from_tables(t),
                                     start + _dt.timedelta(minutes=k), target)
         v = res.verdicts.withColumn("run_no", F.lit(k + 1))
         results.append(v)
-        problems = v.filter(F.col("outcome").isin("rejected", "failed")).count()
-        outcome = sorted((r.file_path or "", r.outcome) for r in
-                         v.select("file_path", "outcome").collect()) if problems else None
-        if problems == 0 or outcome == previous:
+        problems = v.filter(F.col("outcome").isin("rejected", "failed")).agg(
+            F.count("*"), F.sum(F.xxhash64("file_path", "outcome").cast("decimal(38,0)"))).first()
+        if problems[0] == 0 or problems == previous:
             break
-        previous = outcome
+        previous = problems
     out = results[0]
     for v in results[1:]:
         out = out.unionByName(v)
@@ -351,11 +352,7 @@ def load_run_summary(spark: SparkSession, data_dir: str, run_ts: _dt.datetime |
     staged = []
     for t in sorted(r.table_name for r in v.filter(F.col("outcome").isin("loaded", "failed"))
                     .select("table_name").distinct().collect()):
-        try:
-            rows = sl.read_staging(spark, res.target_dir, t, res.run_id)
-        except Exception:
-            continue
-        staged.append(rows.agg(F.count(F.lit(1)).alias("rows_staged"))
+        staged.append(sl.staged_count(spark, res.target_dir, t, res.run_id)
                       .select(F.lit(t).alias("table_name"), "rows_staged"))
     staged_df = sl._union(staged, "table_name string, rows_staged bigint")
     quarantined = (spark.read.parquet(f"{res.target_dir}/{sl.QUARANTINE_DIR}")

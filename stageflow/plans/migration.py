@@ -113,12 +113,12 @@ def migrate_tables(spark: SparkSession, database: str, source_prefix: str = "stg
         if target not in existing:
             out.append((s, "error", 0))
             break
+        if not spark.table(f"{_q(database)}.{_q(target)}").isEmpty():
+            out.append((s, "skipped", 0))
+            continue
         tgt_cols = {f.name for f in spark.table(f"{_q(database)}.{_q(target)}").schema}
         if any(f.name not in tgt_cols for f in spark.table(f"{_q(database)}.{_q(s)}").schema):
             out.append((s, "error", 0))
             break
-        if not spark.table(f"{_q(database)}.{_q(target)}").isEmpty():
-            out.append((s, "skipped", 0))
-            continue
         out.append((s, "copied", copy_by_name(spark, database, s, target)))
     return spark.createDataFrame(out, PLAN_SCHEMA)

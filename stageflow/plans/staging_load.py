@@ -154,11 +154,16 @@ def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, Tabl
 
 
 def accepted_rows(converted: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
-                  source_system: str, run_ts: _dt.datetime) -> DataFrame:
-    """Staging rows of one table from its converted lines: accepted ones, with audit columns."""
+                  source_system: str, run_ts: _dt.datetime,
+                  file_column: str | None = None) -> DataFrame:
+    """Staging rows of one table from its converted lines: accepted ones, with audit columns.
+
+    ``file_column`` names a further column for the path of each row's file.
+    """
     ok = converted.filter(F.col("fail_pos").isNull())
     return add_audit_columns(ok, batch_id, user_id, source_system, run_ts).select(
-        *[c.column_name for c in spec.columns], *AUDIT_COLUMNS)
+        *[c.column_name for c in spec.columns], *AUDIT_COLUMNS,
+        *([F.col("file_path").alias(file_column)] if file_column else []))
 
 
 def _write(df: DataFrame, path: str, run_id: str) -> None:
@@ -168,11 +173,24 @@ def _write(df: DataFrame, path: str, run_id: str) -> None:
 
 def read_staging(spark: SparkSession, target_dir: str, table: str,
                  run_id: str | None = None) -> DataFrame:
-    """A staging table written by :func:`staging_load_batch` (optionally one run of it)."""
+    """A staging table written by :func:`staging_load_batch` (optionally one run of it).
+
+    A file that was loaded again counts with the rows of its latest run alone, so
+    a retry replaces what the failed run had staged.
+    """
     df = spark.read.parquet(f"{target_dir}/stg_{table.lower()}")
     if run_id is not None:
         df = df.filter(F.col("load_run") == run_id)
-    return df.drop("load_run")
+    else:
+        latest = df.groupBy("load_file").agg(F.max("load_run").alias("load_run"))
+        df = df.join(latest, ["load_file", "load_run"], "left_semi")
+    return df.drop("load_run", "load_file")
+
+
+def staged_count(spark: SparkSession, target_dir: str, table: str, run_id: str) -> DataFrame:
+    """How many rows a run staged for a table, 0 where it accepted none (``rows_staged``)."""
+    rows = spark.read.schema("load_run string").parquet(f"{target_dir}/stg_{table.lower()}")
+    return rows.agg(F.count_if(F.col("load_run") == run_id).alias("rows_staged"))
 
 
 def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.datetime,
@@ -211,7 +229,8 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
     # Each table's lines are then converted in one generated-code pass (tables
     # in parallel); counts, quarantine and staging rows all read that result.
     staged = scratch_path(spark, "fresh-lines")
-    (_chosen(inputs.lines, fresh).repartition("table_name")
+    # Adaptive execution splits a large table over several tasks and files.
+    (_chosen(inputs.lines, fresh).hint("rebalance", "table_name")
      .write.partitionBy("table_name").parquet(staged))
     converted = convert_staged(spark, spark.read.parquet(staged), specs,
                                [r.table_name for r in fresh.select("table_name").distinct()
@@ -251,7 +270,7 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
 
         def write_table(t: str) -> str:
             rows = accepted_rows(converted[t], specs[t], batch_id, user_id, source_system,
-                                 run_ts)
+                                 run_ts, "load_file")
             _write(rows, f"{target_dir}/{specs[t].staging_table}", run_id)
             return t
 

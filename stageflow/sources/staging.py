@@ -16,9 +16,9 @@ def write_partitioned_staging(spark: SparkSession, converted: dict[str, DataFram
     """Write each table's accepted rows under ``out_dir/table_name=<T>/data_date=<d>/``.
 
     ``converted`` holds each table's converted lines from a staging load. Rows
-    are clustered by data date before the write so each task writes few files;
-    a third folder level, ``etl_batch_id``, with dynamic partition overwrite
-    makes a rerun of the same batch replace its rows while other batches' rows
+    are clustered by data date before the write so each task writes few files,
+    with large days split over several tasks; a third folder level,
+    ``load_batch``, with dynamic partition overwrite makes a rerun of the same batch replace its rows while other batches' rows
     for the same day stay. Returns rows per table and day read back from what
     was written.
     """
@@ -26,9 +26,10 @@ def write_partitioned_staging(spark: SparkSession, converted: dict[str, DataFram
     counts = []
     for t in sorted(converted):
         rows = accepted_rows(converted[t], specs[t], batch_id, "stageflow", "LANDING", run_ts)
-        (rows.repartition("data_date").write.mode("overwrite")
+        (rows.withColumn("load_batch", F.concat(F.lit("b"), F.col("etl_batch_id")))
+         .hint("rebalance", "data_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_date", "etl_batch_id")
+         .partitionBy("data_date", "load_batch")
          .parquet(f"{out_dir}/table_name={t}"))
         back = (spark.read.parquet(f"{out_dir}/table_name={t}")
                 .filter(F.col("etl_batch_id") == batch_id)

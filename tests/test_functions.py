@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 import pytest
@@ -166,3 +167,14 @@ def test_normalize_dates_and_row_hash_on_frames(spark):
     assert normalize_dates(df, []) is df
     h = with_row_hash(df, ["c"]).first().row_hash
     assert h == hashlib.md5(b"x").hexdigest()
+
+
+def test_readings_are_judged_by_their_year_and_value(spark):
+    from stageflow.functions.dates import normalize_dates
+    df = spark.createDataFrame([("01/01/2025 00:1500000000",), ("01/01/2025 00:5500000000",)], "a string")
+    far, beyond = [r.a for r in normalize_dates(df, ["a"]).collect()]
+    assert far == (dt.datetime(2025, 1, 1) + dt.timedelta(minutes=1_500_000_000)).strftime("%m/%d/%Y %H:%M:%S")
+    assert beyond == "01/01/2025 00:5500000000"
+    for lead in ("\x00", "\x01", "\x00\x01 ", " "):
+        value, ok = convert(F.lit(f"{lead}42"), "BIGINT")
+        assert tuple(spark.range(1).select(value, ok).first()) == (42, True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import glob
 import hashlib
 import os
 import uuid
@@ -15,6 +17,8 @@ from stageflow.operators import files as fo
 from stageflow.operators import logs as lg
 from stageflow.plans import migration as mg
 from stageflow.plans import staging_load as sl
+from stageflow.session import shared_dir
+from stageflow.sources.staging import write_partitioned_staging
 from stageflow.sources.text import read_numbered_lines
 
 LINES = "file_path string, line_no bigint, value string"
@@ -175,6 +179,33 @@ def test_staging_load_outcomes_and_rerun(spark, tmp_dir):
     assert second["ITEM_20140222_20140225_004318.EXT"][0] == "duplicate"
     assert second["ITEM_NOTE_20140222_20140225_004318.EXT"][0] == "duplicate"
     assert second["ITEM_20140225_20140228_004318.EXT"][0] == "failed"
+    # Retried files replace what they staged before, however often they are retried.
+    sl.staging_load_batch(spark, inputs, run_ts + dt.timedelta(hours=2), tmp_dir)
+    assert sorted(r.id for r in sl.read_staging(spark, tmp_dir, "ITEM").collect()) == [1, 2, 6]
+    assert [sl.staged_count(spark, tmp_dir, "ITEM", r).first()[0]
+            for r in (res.run_id, again.run_id, "other")] == [3, 1, 0]
+
+
+def test_large_tables_are_staged_in_several_files(spark, tmp_dir):
+    inputs = _landing(spark)
+    busy = inputs.files.first().file_path
+    inputs = dataclasses.replace(inputs, lines=spark.range(60_000).select(
+        F.lit(busy).alias("file_path"), (F.col("id") + 1).alias("line_no"),
+        F.concat("id", F.lit("\t"), F.md5(F.col("id").cast("string")), F.lit("\t")).alias("value")))
+    before = set(glob.glob(f"{shared_dir(spark)}/fresh-lines-*"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        res = sl.staging_load_batch(spark, inputs, dt.datetime(2014, 3, 2), tmp_dir)
+        days = write_partitioned_staging(spark, res.converted, sl.load_specs(inputs.column_map),
+                                         res.batch_id, dt.datetime(2014, 3, 2), f"{tmp_dir}/by-day")
+        assert [r.rows_written for r in days.collect()] == [60_000]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    staged, = set(glob.glob(f"{shared_dir(spark)}/fresh-lines-*")) - before
+    assert len(glob.glob(f"{staged}/table_name=ITEM/*.parquet")) > 1
+    assert len(glob.glob(f"{tmp_dir}/by-day/table_name=ITEM/*/*/*.parquet")) > 1
+    back = spark.read.parquet(f"{tmp_dir}/by-day/table_name=ITEM")
+    assert dict(back.dtypes)["etl_batch_id"] == "string"
 
 
 class _Stop(RuntimeError):
@@ -213,10 +244,15 @@ def test_migration_cases(spark, tmp_dir):
     spark.sql(f"CREATE TABLE {db}.stg_b (a INT) USING parquet")
     spark.sql(f"CREATE TABLE {db}.v2_stg_b (a INT) USING parquet")
     spark.sql(f"INSERT INTO {db}.v2_stg_b VALUES (5)")
+    # A filled target is skipped even where it lacks a source column.
+    spark.sql(f"CREATE TABLE {db}.stg_bb (a INT, gone INT) USING parquet")
+    spark.sql(f"CREATE TABLE {db}.v2_stg_bb (a INT) USING parquet")
+    spark.sql(f"INSERT INTO {db}.v2_stg_bb VALUES (5)")
     spark.sql(f"CREATE TABLE {db}.stgxc (a INT) USING parquet")
     spark.sql(f"CREATE TABLE {db}.stg_d (a INT) USING parquet")
     got = [tuple(r) for r in mg.migrate_tables(spark, db).collect()]
-    assert got == [("stg_a", "copied", 1), ("stg_b", "skipped", 0), ("stg_d", "error", 0)]
+    assert got == [("stg_a", "copied", 1), ("stg_b", "skipped", 0), ("stg_bb", "skipped", 0),
+                   ("stg_d", "error", 0)]
     assert [tuple(r) for r in spark.table(f"{db}.v2_stg_a").collect()] == [("D", "x", None, 1)]
     again = [tuple(r) for r in mg.migrate_tables(spark, db).collect()]
     assert again[0] == ("stg_a", "skipped", 0)
@@ -245,6 +281,22 @@ def test_log_consolidation_cases(spark):
         "Error retrieving task logs!\n\n")
 
 
+def test_log_summary_counts_attempts(spark):
+    # Made-up attempts: one is listed under two job names, one has no number at its end.
+    html = "<html><body><p>ERROR one</p><p>fine</p></body></html>"
+    rows = [("b", "job_1", "MAP", "attempt_1_m_0_0", "http://host/1", html),
+            ("a", "job_1", "MAP", "attempt_1_m_0_0", "http://host/1", html),
+            ("a", "job_1", "MAP", "attempt_1_m_0_1", "http://host/2", None),
+            ("a", "job_1", "MAP", "odd", None, None)]
+    attempts = spark.createDataFrame(rows, "job_name string, job_id string, task_type string, "
+                                           "attempt_id string, url string, html string")
+    r = lg.job_log_summary(attempts).first()
+    assert (r.job_name, r.n_attempts, r.n_retries, r.n_logged, r.n_failed_fetch) == ("a", 3, 1, 2, 1)
+    assert [(r.attempt_id, r.line_no) for r in lg.job_log_error_search(attempts).collect()] == [
+        ("attempt_1_m_0_0", 1)]
+    assert [r.final_attempt for r in lg.retried_task_report(attempts).collect()] == ["attempt_1_m_0_1"]
+
+
 def test_hash_state_reader_and_drop_mode(spark, tmp_dir):
     good = os.path.join(tmp_dir, "good")
     os.makedirs(good)
