@@ -25,7 +25,7 @@ RANDOM_KIND = "random"
 KEY_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MIN_RANDOM_LENGTH = 20
 RANDOM_RUN = rf"([A-Za-z0-9+/_=-]{{{MIN_RANDOM_LENGTH},}})"
-TRAINING_DOCUMENTS = 2_000
+TRAINING_DOCUMENTS = 100
 PRIOR = 10.0
 MASK = "[SECRET]"
 
