@@ -18,9 +18,10 @@ from stageflow.llm.text import let, running, words
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
-# kind, pattern, group whose length counts, least length
-PATTERNS = [("assign", ASSIGN, 1, 6), ("access", "(AKIA[A-Z0-9]+)", 1, 20),
-            ("hex", "([0-9a-f]+)", 1, 24)]
+# Kind, pattern, group whose length counts, least length. Short assignments must be
+# matched before they are dropped, as they use up the text that they cover.
+PATTERNS = [("assign", ASSIGN, 1, 6), ("access", "(AKIA[A-Z0-9]{16,})", 1, 20),
+            ("hex", "([0-9a-f]{24,})", 1, 24)]
 RANDOM_KIND = "random"
 KEY_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MIN_RANDOM_LENGTH = 20
