@@ -90,18 +90,17 @@ def landing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return fo.file_checksums(spark, t.landing_files, t.extract_lines)
+    return fo.file_checksums(t.landing_files, t.extract_lines)
 
 
-def hot_file_checksum(spark: SparkSession, data_dir: str,
-                      chunk_bytes: int = fo.DEFAULT_CHUNK_BYTES) -> DataFrame:
+def hot_file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return fo.hot_file_checksum(spark, t.landing_files, t.extract_lines, chunk_bytes)
+    return fo.hot_file_checksum(t.landing_files, t.extract_lines)
 
 
 def duplicate_content_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return gt.duplicate_content_files(spark, t.landing_files, t.extract_lines)
+    return gt.duplicate_content_files(t.landing_files, t.extract_lines)
 
 
 def extract_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,32 +3,27 @@
 A file's bytes are the UTF-8 encoding of its lines in ``line_no`` order, each
 followed by LF; a listed file without lines has zero bytes.
 
-Checksums. MD5 must see a file's bytes in order, so lines are grouped per
-file. Files up to ``big_file_bytes`` are digested in one aggregation
-(``collect_list`` of their lines, sorted, joined and hashed JVM-side). Larger
-files -- the hot, skewed ones -- are cut into line-number ranges of about
-``chunk_bytes`` and hashed range after range with a resumable MD5 state
-(:mod:`stageflow.operators.md5state`), so no task ever holds a whole big file.
+Checksums. MD5 must see a file's bytes in order, so a file's lines meet in one
+task. Spark sorts them there, on disk where memory runs short, and they stream
+through the digest: a task holds one Arrow batch of lines, however large the file.
 """
 
 from __future__ import annotations
 
 import fnmatch
+import hashlib
 import re
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stageflow.functions import names
 from stageflow.functions.fields import field_count
-from stageflow.operators import md5state
-from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
+from stageflow.session import broadcast_if_small, cut_lineage
 
 EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
-DEFAULT_BIG_FILE_BYTES = 64 << 20
-DEFAULT_CHUNK_BYTES = 32 << 20
 
 
 def line_bytes(value: Column) -> Column:
@@ -62,108 +57,48 @@ def file_sizes(lines: DataFrame, expected_width: Column | None = None) -> DataFr
     return out
 
 
-def file_digests(spark: SparkSession, lines: DataFrame, sizes: DataFrame,
-                 big_file_bytes: int = DEFAULT_BIG_FILE_BYTES,
-                 chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """``(file_path, md5)`` of every file in ``sizes`` (a materialised ``file_sizes``)."""
-    big = sizes.filter(F.col("n_bytes") > big_file_bytes)
-    if big.limit(1).count() == 0:
-        return _ordered_md5(lines)
-    big_paths = broadcast_if_small(big.select("file_path"))
-    small_md5 = _ordered_md5(lines.join(big_paths, "file_path", "left_anti"))
-    return small_md5.unionByName(chunked_md5(spark, lines, big, chunk_bytes))
-
-
-def _ordered_md5(lines: DataFrame) -> DataFrame:
-    """MD5 per file by collecting its lines; only for files of bounded size."""
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "value")))
-    body = F.array_join(F.transform(ordered, lambda x: x["value"]), "\n")
-    return lines.groupBy("file_path").agg(F.md5(F.concat(body, F.lit("\n"))).alias("md5"))
-
-
-_STATE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
-                              T.StructField("state", T.BinaryType())])
-
-
-def _advance(lines: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Hash one chunk of one file on top of its running MD5 state."""
-    if state.empty:
-        return pd.DataFrame({"file_path": [], "state": []})
-    st = state["state"].iloc[0]
-    if not lines.empty:
-        values = lines.sort_values("line_no")["value"]
-        data = ("\n".join(values) + "\n").encode("utf-8", "surrogatepass")
-        st = md5state.update(bytes(st), data)
-    return pd.DataFrame({"file_path": [state["file_path"].iloc[0]], "state": [bytes(st)]})
-
-
-def chunked_md5(spark: SparkSession, lines: DataFrame, sizes: DataFrame,
-                chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Exact MD5 of files too large for one task, hashed range by range.
-
-    ``sizes`` holds ``file_path, n_bytes, min_line_no, max_line_no`` of the
-    files. Their lines are tagged with a chunk number (a line-number range of
-    about ``chunk_bytes``) and written once, partitioned by chunk, to the shared
-    folder. Round k then reads only chunk k of every file (partition pruning),
-    groups it per file and advances that file's MD5 state; the small state table
-    is checkpointed between rounds. Returns ``(file_path, md5)``.
-    """
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("n_bytes") / F.lit(chunk_bytes))).cast("long")
-    span = F.col("max_line_no") - F.col("min_line_no") + 1
-    sizes = sizes.select("file_path", "min_line_no", span.alias("span"),
-                         n_chunks.alias("n_chunks"))
-    sizes = cut_lineage(sizes)
-    rounds = sizes.agg(F.max("n_chunks")).first()[0]
-    if rounds is None:
-        return spark.createDataFrame([], "file_path string, md5 string")
-    chunk = F.floor((F.col("line_no") - F.col("min_line_no")) * F.col("n_chunks")
-                    / F.col("span")).cast("int")
-    staged_path = scratch_path(spark, "md5-chunks")
-    (lines.join(broadcast_if_small(sizes), "file_path")
-     .select("file_path", chunk.alias("chunk"), "line_no", "value")
-     .repartition("chunk", "file_path")
-     .write.partitionBy("chunk").parquet(staged_path))
-    init = md5state.initial_state()
-    state = sizes.select("file_path", F.lit(init).alias("state"))
-    staged = spark.read.parquet(staged_path)
-    for k in range(int(rounds)):
-        part = staged.filter(F.col("chunk") == k).select("file_path", "line_no", "value")
-        state = (part.groupBy("file_path").cogroup(state.groupBy("file_path"))
-                 .applyInPandas(_advance, _STATE_SCHEMA))
-        state = cut_lineage(state)
-
-    @F.pandas_udf("string")
-    def finish(s: pd.Series) -> pd.Series:
-        return s.map(lambda b: md5state.hexdigest(bytes(b)))
-
-    return state.select("file_path", finish("state").alias("md5"))
-
-
-def file_checksums(spark: SparkSession, files: DataFrame, lines: DataFrame,
-                   big_file_bytes: int = DEFAULT_BIG_FILE_BYTES,
-                   chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+def file_digests(lines: DataFrame) -> DataFrame:
+    """``(file_path, md5)`` of every file with lines, whatever its size."""
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path, running = None, None
+        for batch in batches:
+            done = []
+            for name, values in batch.groupby("file_path", sort=False)["value"]:
+                if name != path:
+                    if path is not None:
+                        done.append((path, running.hexdigest()))
+                    path, running = name, hashlib.md5()
+                for value in values:
+                    running.update(value.encode() + b"\n")
+            yield pd.DataFrame(done, columns=["file_path", "md5"])
+        if path is not None:
+            yield pd.DataFrame({"file_path": [path], "md5": [running.hexdigest()]})
+
+    return (lines.select("file_path", "line_no", "value").where("value IS NOT NULL")
+            .repartition("file_path").sortWithinPartitions("file_path", "line_no", "value")
+            .select("file_path", "value").mapInPandas(digest, "file_path string, md5 string"))
+
+
+def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``(file_path, length, md5)`` for every row of ``files``, whatever its size.
 
     A zero-byte file has length 0 and the MD5 of nothing.
     """
-    sizes = cut_lineage(file_sizes(lines))
-    digests = file_digests(spark, lines, sizes, big_file_bytes, chunk_bytes)
     return (files.select("file_path")
-            .join(sizes.select("file_path", "n_bytes"), "file_path", "left")
-            .join(digests, "file_path", "left")
+            .join(file_sizes(lines).select("file_path", "n_bytes"), "file_path", "left")
+            .join(file_digests(lines), "file_path", "left")
             .select("file_path",
                     F.coalesce(F.col("n_bytes"), F.lit(0)).cast("bigint").alias("length"),
                     F.coalesce(F.col("md5"), F.lit(EMPTY_MD5)).alias("md5")))
 
 
-def hot_file_checksum(spark: SparkSession, files: DataFrame, lines: DataFrame,
-                      chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Exact checksum of the landing file with the most lines, hashed in chunks."""
+def hot_file_checksum(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Exact checksum of the landing file with the most lines."""
     sizes = file_sizes(lines.join(files.select("file_path"), "file_path", "left_semi"))
     top = sizes.orderBy(F.desc("n_lines"), F.asc("file_path")).limit(1)
     top = cut_lineage(top)
-    digest = chunked_md5(spark, lines.join(F.broadcast(top.select("file_path")), "file_path",
-                                           "left_semi"), top, chunk_bytes)
+    digest = file_digests(lines.join(F.broadcast(top.select("file_path")), "file_path",
+                                     "left_semi"))
     return top.join(digest, "file_path").select(
         "file_path", "n_lines", F.col("n_bytes").cast("bigint").alias("length"), "md5")
 

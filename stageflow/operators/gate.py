@@ -74,9 +74,7 @@ def ledger_loaded(ledger: DataFrame) -> DataFrame:
 
 def file_gate(spark: SparkSession, files: DataFrame, lines: DataFrame,
               widths: dict[str, int | None], ledger: DataFrame,
-              order_by: tuple[str, ...] = ("file_path",),
-              big_file_bytes: int = fo.DEFAULT_BIG_FILE_BYTES,
-              chunk_bytes: int = fo.DEFAULT_CHUNK_BYTES) -> DataFrame:
+              order_by: tuple[str, ...] = ("file_path",)) -> DataFrame:
     """One row per candidate with its facts and gate verdict (materialised).
 
     Columns: ``file_path, modification_time, table_name, col_count, valid_name,
@@ -96,7 +94,7 @@ def file_gate(spark: SparkSession, files: DataFrame, lines: DataFrame,
     cand = lines.join(broadcast_if_small(cand_files.select("file_path", "col_count")),
                       "file_path")
     facts = cut_lineage(fo.file_sizes(cand, F.col("col_count")), "file-facts")
-    digests = fo.file_digests(spark, cand.drop("col_count"), facts, big_file_bytes, chunk_bytes)
+    digests = fo.file_digests(cand)
     seen = ledger_loaded(ledger).withColumn("in_ledger", F.lit(True))
     g = (facts.join(cand_files, "file_path").join(digests, "file_path")
          .join(seen, "md5", "left")
@@ -130,11 +128,9 @@ def drop_seen_files(gate: DataFrame) -> DataFrame:
     return passing.select("file_path", "md5", seen.alias("seen"))
 
 
-def duplicate_content_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
-                            big_file_bytes: int = fo.DEFAULT_BIG_FILE_BYTES,
-                            chunk_bytes: int = fo.DEFAULT_CHUNK_BYTES) -> DataFrame:
+def duplicate_content_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Sets of two or more non-empty files with identical bytes."""
-    sums = fo.file_checksums(spark, files, lines, big_file_bytes, chunk_bytes)
+    sums = fo.file_checksums(files, lines)
     return (sums.filter(F.col("length") > 0).groupBy("md5")
             .agg(F.count(F.lit(1)).cast("int").alias("n_files"),
                  F.sort_array(F.collect_list("file_path")).alias("paths"),

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stageflow.functions.audit import AUDIT_COLUMNS, add_audit_columns, ntz_literal
-from stageflow.operators import files as fo
 from stageflow.operators import gate as gt
 from stageflow.operators.ledger import open_batch_id
 from stageflow.operators.records import field_at, name_at, table_of, with_conversions, with_fields
@@ -196,9 +195,7 @@ def staged_count(spark: SparkSession, target_dir: str, table: str, run_id: str)
 def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.datetime,
                        target_dir: str | None, user_id: str = "stageflow",
                        source_system: str = "LANDING",
-                       on_step: Callable[[str], None] | None = None,
-                       big_file_bytes: int = fo.DEFAULT_BIG_FILE_BYTES,
-                       chunk_bytes: int = fo.DEFAULT_CHUNK_BYTES) -> LoadResult:
+                       on_step: Callable[[str], None] | None = None) -> LoadResult:
     """Run one staging load and return its verdicts (one row per candidate file).
 
     With ``target_dir`` None nothing is written and the verdicts are only
@@ -221,8 +218,7 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
     run_id = f"{batch_id}-{run_stamp}"
     ledger = effective_state(spark, inputs.ledger, target_dir, LEDGER_DIR, exclude_run=run_id)
 
-    gate = gt.file_gate(spark, inputs.files, inputs.lines, widths, ledger,
-                        big_file_bytes=big_file_bytes, chunk_bytes=chunk_bytes)
+    gate = gt.file_gate(spark, inputs.files, inputs.lines, widths, ledger)
     fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                             "extract_ts", "data_date")
     # The lines of fresh files are staged once, by table, in the shared folder.

@@ -38,6 +38,11 @@ class EpochStore:
             df = df.filter(F.col("epoch") < before)
         return df
 
+    def result(self, name: str, schema: str) -> DataFrame:
+        """Rows written so far; none, with ``schema``, before the first micro-batch."""
+        df = self.read(name)
+        return self.spark.createDataFrame([], schema) if df is None else df
+
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
                   checkpoint: str) -> None:

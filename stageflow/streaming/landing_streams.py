@@ -66,14 +66,17 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
         files = fo.with_name_parts(_new_files(store, batch, epoch))
         cand = files.filter(names.is_ext(F.col("base_name"))
                             & F.col("name_table").isin(list(widths)))
-        seen = ledger.select("md5", "state")
-        own = store.read("ledger", before=epoch)
-        if own is not None:
-            seen = seen.unionByName(own.filter(F.col("state") != "rejected")
-                                    .select("md5", F.lit("loaded").alias("state")))
         batch_lines = _lines_of(lines, cand)
         gate = gt.file_gate(spark, cand.select("file_path", "modification_time"), batch_lines,
-                            widths, seen, order_by=("modification_time", "file_path"))
+                            widths, ledger, order_by=("modification_time", "file_path"))
+        # Content of earlier micro-batches counts like that of earlier files in this one:
+        # only where the file itself is not rejected.
+        own = store.read("ledger", before=epoch)
+        if own is not None:
+            taken = own.filter(F.col("state") != "rejected").select("md5").distinct()
+            gate = gate.join(taken.withColumn("taken", F.lit(True)), "md5", "left").withColumn(
+                "verdict", F.when((F.col("verdict") == "fresh") & F.col("taken"), F.lit("duplicate"))
+                .otherwise(F.col("verdict"))).drop("taken")
         fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                                 "extract_ts", "data_date")
         converted = sl.convert_staged(spark, sl._chosen(batch_lines, fresh), specs,
@@ -124,8 +127,7 @@ def file_dedup_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame
         files = _new_files(store, batch, epoch)
         ext = files.filter(names.is_ext(names.base_name(F.col("file_path"))))
         batch_lines = _lines_of(lines, ext)
-        sizes = fo.file_sizes(batch_lines)
-        digests = fo.file_digests(spark, batch_lines, sizes)
+        digests = fo.file_digests(batch_lines)
         partial = (ext.join(digests, "file_path").groupBy("md5").agg(
             F.min(F.struct("modification_time", "file_path")).alias("first"),
             F.count(F.lit(1)).alias("n")))
@@ -136,7 +138,8 @@ def file_dedup_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame
 
 
 def file_dedup_result(spark: SparkSession, state_dir: str, ledger: DataFrame) -> DataFrame:
-    parts = EpochStore(spark, state_dir).read("partials")
+    parts = EpochStore(spark, state_dir).result(
+        "partials", "md5 string, first struct<modification_time:timestamp_ntz,file_path:string>, n bigint")
     loaded = ledger.filter(F.col("state") == "loaded").select("md5").distinct()
     return (parts.groupBy("md5").agg(F.min("first").alias("first"),
                                      F.sum("n").alias("n_copies"))
@@ -177,7 +180,8 @@ def snapshot_delta_stream(spark: SparkSession, arrivals: DataFrame, lines: DataF
 
 
 def snapshot_delta_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = EpochStore(spark, state_dir).read("rows")
+    rows = EpochStore(spark, state_dir).result(
+        "rows", "row_hash string, value string, first struct<modification_time:timestamp_ntz,file_path:string>")
     return (rows.groupBy("row_hash").agg(F.first("value").alias("value"),
                                          F.min("first").alias("first"))
             .select("row_hash", "value", F.col("first.file_path").alias("file_path")))
@@ -204,7 +208,8 @@ def volume_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
 
 
 def volume_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = EpochStore(spark, state_dir).read("partials")
+    parts = EpochStore(spark, state_dir).result(
+        "partials", "table_name string, data_date date, n_files bigint, n_lines bigint")
     return parts.groupBy("table_name", "data_date").agg(
         F.sum("n_files").cast("bigint").alias("n_files"),
         F.sum("n_lines").cast("bigint").alias("n_lines"))
@@ -239,7 +244,8 @@ def log_stream(spark: SparkSession, arrivals: DataFrame, state_dir: str, checkpo
 
 
 def log_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    logs = EpochStore(spark, state_dir).read("logs")
+    logs = EpochStore(spark, state_dir).result(
+        "logs", "job_id string, file_name string, log string, epoch bigint")
     latest = logs.groupBy("job_id").agg(
         F.max(F.struct("epoch", "file_name", "log")).alias("l"))
     return latest.select("job_id", F.col("l.file_name").alias("file_name"),

@@ -13,7 +13,6 @@ from stageflow.functions.convert import convert
 from stageflow.functions.fields import field_count, split_fields, token_count
 from stageflow.functions.hashing import fields_hash
 from stageflow.functions.html import html_text, non_blank_text, text_lines
-from stageflow.operators import md5state
 
 LENIENT_CASES = [
     ("02/22/2014 13:45:10", "02/22/2014 13:45:10", True),
@@ -71,31 +70,31 @@ def test_split_fields_missing_and_extra(spark):
 
 
 def test_file_names(spark):
-    rows = [("/l/a/ITEM_20140222_20140225_004318.EXT",),
+    rows = [("/l/a/ITEM_20230222_20230225_031527.EXT",),
             ("/l/ITEM_NOTE_20250231_20250313_055502.EXT",),
             ("/l/SERVICE_ORDER_202503_20250313_115832.EXT",),
             ("/l/T_1_20250101_20250102_20250103_123456.EXT",),
             ("/l/X_20250101_20250102_246000.EXT",),
-            ("/l/ITEM_20140222_20140225_004318.ext",),
-            ("/l/ITEM_20140222_20140225_004318.EXT.partial",)]
+            ("/l/ITEM_20230222_20230225_031527.ext",),
+            ("/l/ITEM_20230222_20230225_031527.EXT.partial",)]
     df = spark.createDataFrame(rows, "p string")
     b = names.base_name(F.col("p"))
     got = df.select("p", names.name_table(b).alias("t"), names.data_date(b).cast("string")
                     .alias("d"), names.extract_ts(b).cast("string").alias("ts"),
                     names.valid_name(b).alias("ok"), names.name_reason(b).alias("why")).collect()
     g = {r.p.rsplit("/", 1)[1]: r for r in got}
-    assert g["ITEM_20140222_20140225_004318.EXT"].t == "ITEM"
-    assert g["ITEM_20140222_20140225_004318.EXT"].d == "2014-02-22"
-    assert g["ITEM_20140222_20140225_004318.EXT"].ts == "2014-02-25 00:43:18"
-    assert g["ITEM_20140222_20140225_004318.EXT"].ok is True
+    assert g["ITEM_20230222_20230225_031527.EXT"].t == "ITEM"
+    assert g["ITEM_20230222_20230225_031527.EXT"].d == "2023-02-22"
+    assert g["ITEM_20230222_20230225_031527.EXT"].ts == "2023-02-25 03:15:27"
+    assert g["ITEM_20230222_20230225_031527.EXT"].ok is True
     assert g["ITEM_NOTE_20250231_20250313_055502.EXT"].d is None
     assert g["ITEM_NOTE_20250231_20250313_055502.EXT"].why == "calendar"
     assert g["SERVICE_ORDER_202503_20250313_115832.EXT"].t == "SERVICE_ORDER"
     assert g["SERVICE_ORDER_202503_20250313_115832.EXT"].why == "pattern"
     assert g["T_1_20250101_20250102_20250103_123456.EXT"].t == "T_1_20250101"
     assert g["X_20250101_20250102_246000.EXT"].why == "calendar"
-    assert g["ITEM_20140222_20140225_004318.ext"].t is None
-    assert g["ITEM_20140222_20140225_004318.EXT.partial"].t is None
+    assert g["ITEM_20230222_20230225_031527.ext"].t is None
+    assert g["ITEM_20230222_20230225_031527.EXT.partial"].t is None
 
 
 CONVERT_CASES = [
@@ -148,14 +147,6 @@ def test_html_text(spark):
     assert r.kept.endswith("\n")
 
 
-def test_resumable_md5_matches_whole():
-    data = ("\ufeffhead\r\n" + "line é 東\n" * 1000).encode()
-    state = md5state.initial_state()
-    for i in range(0, len(data), 77):
-        state = md5state.update(state, data[i:i + 77])
-    assert md5state.hexdigest(state) == hashlib.md5(data).hexdigest()
-
-
 def test_normalize_dates_and_row_hash_on_frames(spark):
     from stageflow.functions.dates import normalize_dates
     from stageflow.functions.hashing import with_row_hash

@@ -38,7 +38,7 @@ def md5(s: str) -> str:
 # --- snapshot delta -------------------------------------------------------------------
 
 def _snapshot(spark, current, prior):
-    path = "/l/SNAP_20140222_20140225_004318.EXT"
+    path = "/l/SNAP_20230222_20230225_031527.EXT"
     lines = spark.createDataFrame([(path, i + 1, v) for i, v in enumerate(current)], LINES)
     hashes = spark.createDataFrame([("SNAP", h) for h in prior],
                                    "table_name string, row_hash string")
@@ -73,18 +73,24 @@ def test_snapshot_delta_refuses_bad_input(spark):
 
 # --- checksums ------------------------------------------------------------------------------
 
-def test_chunked_checksums_match_whole_file(spark):
+def test_checksums_over_many_batches_match_whole_files(spark):
     rows = [("/l/big.EXT", i, f"row {i} é\r" if i % 7 == 0 else f"row {i}") for i in range(1, 400)]
-    rows += [("/l/small.EXT", 1, "\ufeffabc")]
-    lines = spark.createDataFrame(rows, LINES)
-    files = spark.createDataFrame([("/l/big.EXT", None, None), ("/l/small.EXT", None, None),
-                                   ("/l/empty.EXT", None, None)], FILES)
-    got = {r.file_path: (r.length, r.md5) for r in
-           fo.file_checksums(spark, files, lines, big_file_bytes=500, chunk_bytes=700).collect()}
-    big = "".join(v + "\n" for _, _, v in rows[:-1]).encode()
-    assert got["/l/big.EXT"] == (len(big), hashlib.md5(big).hexdigest())
-    assert got["/l/small.EXT"][1] == hashlib.md5("\ufeffabc\n".encode()).hexdigest()
-    assert got["/l/empty.EXT"] == (0, fo.EMPTY_MD5)
+    rows[200] = ("/l/big.EXT", 201, "one long line " * 50_000)
+    rows += [("/l/small.EXT", 1, "\ufeffabc"), ("/l/blank.EXT", 1, "")]
+    lines = spark.createDataFrame(rows[::-1], LINES).repartition(3)
+    files = spark.createDataFrame([(f"/l/{n}.EXT", None, None)
+                                   for n in ("big", "small", "blank", "empty")], FILES)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        got = {r.file_path: (r.length, r.md5) for r in fo.file_checksums(files, lines).collect()}
+        hot = fo.hot_file_checksum(files, lines).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    big = "".join(v + "\n" for _, _, v in rows[:-2]).encode()
+    assert got == {"/l/big.EXT": (len(big), hashlib.md5(big).hexdigest()),
+                   "/l/small.EXT": (7, md5("\ufeffabc\n")), "/l/blank.EXT": (1, md5("\n")),
+                   "/l/empty.EXT": (0, fo.EMPTY_MD5)}
+    assert [tuple(r) for r in hot] == [("/l/big.EXT", 399, *got["/l/big.EXT"])]
 
 
 # --- reading raw files -----------------------------------------------------------------
@@ -93,7 +99,7 @@ def test_numbered_lines_survive_small_splits(spark, tmp_dir):
     root = os.path.join(tmp_dir, "landing")
     os.makedirs(os.path.join(root, "sub"))
     body = ["\ufeffid\tname\r"] + [f"{i}\tname {i}\r" if i % 3 else "" for i in range(1, 3000)]
-    with open(os.path.join(root, "sub", "A_20140222_20140225_004318.EXT"), "wb") as fh:
+    with open(os.path.join(root, "sub", "A_20230222_20230225_031527.EXT"), "wb") as fh:
         fh.write("".join(v + "\n" for v in body).encode())
     with open(os.path.join(root, "B.EXT"), "wb") as fh:
         fh.write(b"x\ny")
@@ -114,15 +120,15 @@ def test_numbered_lines_survive_small_splits(spark, tmp_dir):
 def _landing(spark):
     root = "/landing/in/"
     files = {
-        "ITEM_20140222_20140225_004318.EXT": ["1\ta\t02/22/2014 13", "2\t\t"],
-        "ITEM_20140223_20140226_004318.EXT": ["1\ta\t02/22/2014 13", "2\t\t"],
-        "ITEM_20140224_20140227_004318.EXT": ["3\tc\t", "4\td", "5\te\t"],
-        "ITEM_20140225_20140228_004318.EXT": ["6\tf\t02/25/2014", "7\tg\tjunk"],
-        "ITEM_20140226_20140301_004318.EXT": [],
-        "ITEM_201402_20140225_004318.EXT": ["8\th\t"],
-        "sub/ITEM_NOTE_20140222_20140225_004318.EXT": ['1\t"open quote'],
-        "OTHER_20140222_20140225_004318.EXT": ["x"],
-        "ITEM_20140222_20140225_004318.ext": ["9\ti\t"],
+        "ITEM_20230222_20230225_031527.EXT": ["1\ta\t02/22/2014 13", "2\t\t"],
+        "ITEM_20230223_20230226_031527.EXT": ["1\ta\t02/22/2014 13", "2\t\t"],
+        "ITEM_20230224_20230227_031527.EXT": ["3\tc\t", "4\td", "5\te\t"],
+        "ITEM_20230225_20230228_031527.EXT": ["6\tf\t02/25/2014", "7\tg\tjunk"],
+        "ITEM_20230226_20230301_031527.EXT": [],
+        "ITEM_202302_20230225_031527.EXT": ["8\th\t"],
+        "sub/ITEM_NOTE_20230222_20230225_031527.EXT": ['1\t"open quote'],
+        "OTHER_20230222_20230225_031527.EXT": ["x"],
+        "ITEM_20230222_20230225_031527.ext": ["9\ti\t"],
     }
     t0 = dt.datetime(2014, 3, 1)
     landing = spark.createDataFrame(
@@ -152,12 +158,12 @@ def test_staging_load_outcomes_and_rerun(spark, tmp_dir):
     res = sl.staging_load_batch(spark, inputs, run_ts, tmp_dir)
     got = _outcomes(res)
     assert got == {
-        "ITEM_20140222_20140225_004318.EXT": ("loaded", 2, 2, 2),
-        "ITEM_20140223_20140226_004318.EXT": ("duplicate", 2, None, None),
-        "ITEM_20140224_20140227_004318.EXT": ("rejected", 3, None, None),
-        "ITEM_20140225_20140228_004318.EXT": ("failed", 2, 2, 1),
-        "ITEM_201402_20140225_004318.EXT": ("rejected", 1, None, None),
-        "ITEM_NOTE_20140222_20140225_004318.EXT": ("loaded", 1, 1, 1),
+        "ITEM_20230222_20230225_031527.EXT": ("loaded", 2, 2, 2),
+        "ITEM_20230223_20230226_031527.EXT": ("duplicate", 2, None, None),
+        "ITEM_20230224_20230227_031527.EXT": ("rejected", 3, None, None),
+        "ITEM_20230225_20230228_031527.EXT": ("failed", 2, 2, 1),
+        "ITEM_202302_20230225_031527.EXT": ("rejected", 1, None, None),
+        "ITEM_NOTE_20230222_20230225_031527.EXT": ("loaded", 1, 1, 1),
         "ABSENT": ("no_files", None, None, None),
     }
     assert res.batch_id == "20140302060000"
@@ -165,8 +171,8 @@ def test_staging_load_outcomes_and_rerun(spark, tmp_dir):
     assert [(r.id, r.name, r.seen) for r in item] == [
         (1, "a", dt.datetime(2014, 2, 22, 13)), (2, None, None), (6, "f", dt.datetime(2014, 2, 25))]
     first = item[0]
-    assert first.data_date == dt.date(2014, 2, 22)
-    assert first.extract_dttm == dt.datetime(2014, 2, 25, 0, 43, 18)
+    assert first.data_date == dt.date(2023, 2, 22)
+    assert first.extract_dttm == dt.datetime(2023, 2, 25, 3, 15, 27)
     assert len(first.etl_unique_key) == 16 and first.etl_prcs_cd == "N"
     note = sl.read_staging(spark, tmp_dir, "ITEM_NOTE", res.run_id).first()
     assert note.note == '"open quote'
@@ -176,9 +182,9 @@ def test_staging_load_outcomes_and_rerun(spark, tmp_dir):
     again = sl.staging_load_batch(spark, inputs, run_ts + dt.timedelta(hours=1), tmp_dir)
     assert again.batch_id == res.batch_id
     second = _outcomes(again)
-    assert second["ITEM_20140222_20140225_004318.EXT"][0] == "duplicate"
-    assert second["ITEM_NOTE_20140222_20140225_004318.EXT"][0] == "duplicate"
-    assert second["ITEM_20140225_20140228_004318.EXT"][0] == "failed"
+    assert second["ITEM_20230222_20230225_031527.EXT"][0] == "duplicate"
+    assert second["ITEM_NOTE_20230222_20230225_031527.EXT"][0] == "duplicate"
+    assert second["ITEM_20230225_20230228_031527.EXT"][0] == "failed"
     # Retried files replace what they staged before, however often they are retried.
     sl.staging_load_batch(spark, inputs, run_ts + dt.timedelta(hours=2), tmp_dir)
     assert sorted(r.id for r in sl.read_staging(spark, tmp_dir, "ITEM").collect()) == [1, 2, 6]
