@@ -20,6 +20,8 @@ MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 4, 6), (0, 1, 4, 5, 7))
 SPAN = 8
 MIN_ITEM_WORDS = 5
 MIN_SHARE = 0.5
+# So many agreeing words within so many successive ones count, however long the item is.
+STRETCH_AGREE, STRETCH_WORDS = 13, 15
 BLOCK_CHARACTERS = 20_000_000
 CACHED_WORDS = 400_000
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”„‘’…¿¡–—"
@@ -104,19 +106,29 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for item, begin in self.hits(flat):
             words = self.items[item]
-            agree = int((flat[begin:begin + len(words)] == words).sum())
-            if agree >= max(MIN_ITEM_WORDS, MIN_SHARE * len(words)):
+            same = flat[begin:begin + len(words)] == words
+            agree = int(same.sum())
+            if agree >= max(MIN_ITEM_WORDS, MIN_SHARE * len(words)) or _has_stretch(same):
                 doc = int(np.searchsorted(starts, begin + len(words) - 1, "right")) - 1
                 best[doc, item] = max(best.get((doc, item), (0, 0)), (agree, -int(begin - starts[doc])))
         return [(doc, self.names[item], -at, agree, len(self.items[item]))
                 for (doc, item), (agree, at) in best.items()]
 
 
+def _has_stretch(same: np.ndarray) -> bool:
+    """Whether enough of some ``STRETCH_WORDS`` successive words agree."""
+    upto = np.concatenate([[0], np.cumsum(same)])
+    return bool((upto[STRETCH_WORDS:] - upto[:-STRETCH_WORDS] >= STRETCH_AGREE).any())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, first_word, n_agree, item_words.
 
     An item counts as held when at least half of its words, and five, stand in the
-    document at the same distances. Case and punctuation around words are ignored.
+    document at the same distances, or when 13 of any 15 successive words do: a long
+    item leaks by a passage of it too. ``n_agree`` counts over the whole item;
+    ``first_word`` is where it would begin, below 0 when its start is missing.
+    Case and punctuation around words are ignored.
     Items of five to seven words must agree in full; shorter ones cannot be told
     from ordinary prose and match nothing. Items of equal text go by their smallest
     id. Documents without an id are searched too; null texts hold nothing.

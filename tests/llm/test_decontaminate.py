@@ -68,3 +68,14 @@ def test_large_benchmarks_go_in_blocks(spark, monkeypatch):
     bench = spark.createDataFrame(items, "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in d.find_leaks(docs, bench).collect()) == [
         (i, i) for i in range(50)]
+
+
+def test_part_of_a_long_item_is_found(spark):
+    item = [f"w{i}" for i in range(1000)]
+    part = item[300:700]
+    part[50::40] = ["CHANGED"] * len(part[50::40])
+    docs = spark.createDataFrame([(1, "so " * 30 + " ".join(part)), (2, " ".join(item[-14:]) + " end"),
+                                  (3, " ".join(item[500:512]) + " end")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(tuple(r) for r in d.find_leaks(docs, bench).collect()) == [
+        (1, 7, -270, 391, 1000), (2, 7, -986, 14, 1000)]
