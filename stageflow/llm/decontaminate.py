@@ -1,13 +1,15 @@
 """Finds benchmark items inside documents, with words changed here and there.
 
-Spaced seeds hash windows of words at fixed offsets and ignore the places
-between, so a changed word spoils only the windows that look at it. Documents
-whose windows share a hash with an item are compared with it word by word at the
-offset of the hit.
+Spaced seeds hash three words at fixed offsets and ignore the places between, so a
+changed word spoils only the windows that look at it. Where half of an item's words
+agree, some three of them stand close enough for one of the masks, so no such item
+of eight words or more is missed. Where a document shares enough hashes with an item
+at one offset, the two are compared word by word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Offsets that each mask looks at; the places between are ignored.
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 4, 6), (0, 1, 4, 5, 7))
+# If every three successive agreeing words spanned more than these masks do, fewer than
+# half of the words would agree. Only items of twelve words need the last mask.
+MASKS = ((0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3), (0, 2, 4), (0, 3, 4), (0, 1, 5))
+# Shorter items must agree in full.
 SPAN = 8
 MIN_ITEM_WORDS = 5
 MIN_SHARE = 0.5
 # So many agreeing words within so many successive ones count, however long the item is.
 STRETCH_AGREE, STRETCH_WORDS = 13, 15
 BLOCK_CHARACTERS = 20_000_000
+# Documents are searched in smaller groups when they share more hashes than this.
+MAX_HITS = 4_000_000
 CACHED_WORDS = 400_000
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”„‘’…¿¡–—"
 
@@ -55,7 +62,8 @@ class ItemIndex:
         self.words = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in texts for w in ws}))}
         self.items = [np.array([self.words[w] for w in ws], np.int32) for _, ws in texts]
         self.factors = np.random.default_rng(7).integers(1, 1 << 62, 1 << 4, dtype=np.uint64) * 2 + 1
-        # Items shorter than a mask are looked up whole.
+        self.least_hits = np.array([_least_hits(len(x)) for x in self.items], np.int64)
+        # Short items are looked up whole.
         short = sorted({len(x) for x in self.items if len(x) < SPAN})
         self.masks = [*MASKS, *[tuple(range(n)) for n in short]]
         self.tables = []
@@ -82,9 +90,12 @@ class ItemIndex:
         codes *= np.uint64(0xBF58476D1CE4E5B9)
         return np.where(known, codes, np.uint64(0))
 
-    def hits(self, ids: np.ndarray) -> np.ndarray:
-        """Distinct (item, where the item would begin) for all shared hashes."""
-        out = [np.empty((0, 2), np.int64)]
+    def hits(self, ids: np.ndarray, most: int | None = None) -> np.ndarray | None:
+        """Distinct (item, where the item would begin) with enough shared hashes.
+
+        None when there are more than ``most`` shared hashes.
+        """
+        found, total = [], 0
         for mask, (codes, owner, at, seen) in zip(self.masks, self.tables):
             if not len(codes):
                 continue
@@ -92,10 +103,16 @@ class ItemIndex:
             places = np.flatnonzero(seen[windows >> np.uint64(44)])
             first = np.searchsorted(codes, windows[places], "left")
             count = np.searchsorted(codes, windows[places], "right") - first
+            total += int(count.sum())
+            if most is not None and total > most:
+                return None
             rows = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(
                 np.cumsum(count) - count, count)
-            out.append(np.stack([owner[rows], np.repeat(places, count) - at[rows]], axis=1))
-        return np.unique(np.concatenate(out), axis=0)
+            found.append(owner[rows] * len(ids) + np.repeat(places, count) - at[rows])
+        pairs, shared = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
+        items, begins = np.divmod(pairs, max(1, len(ids)))
+        enough = shared >= self.least_hits[items]
+        return np.stack([items[enough], begins[enough]], axis=1)
 
     def overlaps(self, docs: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """(document, item id, first word, words that agree, words of the item), best per pair."""
@@ -103,8 +120,13 @@ class ItemIndex:
         gap = np.zeros(longest + SPAN, np.int32)
         flat = np.concatenate([gap, *[x for d in docs for x in (d, gap)]])
         starts = np.cumsum([len(gap), *[len(d) + len(gap) for d in docs]])[:-1]
+        hits = self.hits(flat, MAX_HITS if len(docs) > 1 else None)
+        if hits is None:
+            half = len(docs) // 2
+            return self.overlaps(docs[:half]) + [
+                (doc + half, *rest) for doc, *rest in self.overlaps(docs[half:])]
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for item, begin in self.hits(flat):
+        for item, begin in hits:
             words = self.items[item]
             same = flat[begin:begin + len(words)] == words
             agree = int(same.sum())
@@ -115,6 +137,23 @@ class ItemIndex:
                 for (doc, item), (agree, at) in best.items()]
 
 
+def _least_hits(n_words: int) -> int:
+    """How many hashes any held item of this length shares with the document at least.
+
+    With k of n words agreeing, the spans of the k - 2 successive threes add up to
+    2 (n - 1) at most. A three that no mask fits spans 5 or more, any other 2 or more,
+    which bounds how many fit. The same holds for 13 of 15 words. Short items share
+    the one hash of all their words.
+    """
+    if n_words < SPAN:
+        return 1
+
+    def bound(agree: int, words: int) -> int:
+        return -((2 * (words - 1) - 5 * (agree - 2)) // 3)
+    half = bound(max(MIN_ITEM_WORDS, math.ceil(MIN_SHARE * n_words)), n_words)
+    return max(1, min(half, bound(STRETCH_AGREE, STRETCH_WORDS)))
+
+
 def _has_stretch(same: np.ndarray) -> bool:
     """Whether enough of some ``STRETCH_WORDS`` successive words agree."""
     upto = np.concatenate([[0], np.cumsum(same)])
@@ -129,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item leaks by a passage of it too. ``n_agree`` counts over the whole item;
     ``first_word`` is where it would begin, below 0 when its start is missing.
     Case and punctuation around words are ignored.
-    Items of five to seven words must agree in full; shorter ones cannot be told
+    No item of eight words or more is missed. Items of five to seven must agree in full; shorter ones cannot be told
     from ordinary prose and match nothing. Items of equal text go by their smallest
     id. Documents without an id are searched too; null texts hold nothing.
 

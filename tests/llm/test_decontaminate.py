@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+
+import numpy as np
 
 from stageflow.llm import decontaminate as d
 
@@ -79,3 +82,39 @@ def test_part_of_a_long_item_is_found(spark):
     bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     assert sorted(tuple(r) for r in d.find_leaks(docs, bench).collect()) == [
         (1, 7, -270, 391, 1000), (2, 7, -986, 14, 1000)]
+
+
+def test_no_choice_of_changed_words_hides_an_item():
+    for n in range(d.SPAN, 17):
+        index = d.ItemIndex([(1, " ".join(f"w{i}" for i in range(n)))])
+        item = index.items[0]
+        for kept in combinations(range(n), max(5, (n + 1) // 2)):
+            assert any(all(a + m in kept for m in mask) for mask in d.MASKS for a in kept), (n, kept)
+        doc = np.zeros(n, np.int32)
+        doc[list(kept)] = item[list(kept)]
+        assert [r[:2] for r in index.overlaps([doc])] == [(0, 1)]
+
+
+def test_changed_words_in_long_items_do_not_hide_them():
+    rng = np.random.default_rng(3)
+    for n in (16, 25, 40, 70, 200):
+        index = d.ItemIndex([(1, " ".join(f"w{i}" for i in range(n)))])
+        docs = []
+        for _ in range(300):
+            doc = index.items[0].copy()
+            doc[rng.choice(n, n // 2, replace=False)] = 0
+            docs.append(doc)
+        thirds = index.items[0].copy()
+        thirds[2::3] = 0
+        halves = index.items[0].copy()
+        halves[1::2] = 0
+        assert len(index.overlaps([*docs, thirds, halves])) == 302
+
+
+def test_many_shared_hashes_are_searched_in_groups(monkeypatch):
+    index = d.ItemIndex([(i, f"a b c d e f g h i{i} j{i}") for i in range(20)])
+    docs = [index.items[i % 20] for i in range(50)]
+    whole = sorted(index.overlaps(docs))
+    monkeypatch.setattr(d, "MAX_HITS", 500)
+    assert sorted(index.overlaps(docs)) == whole
+    assert len(whole) == 1000
