@@ -30,13 +30,22 @@ CONTAINERS = frozenset("html body main article section div table tbody thead tr
                        "header footer aside figure details dialog fieldset menu button".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr address figcaption "
                                 "caption summary center tfoot legend option".split())
-DROPPED_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
-# Words in a class, id or role that mark a container as no part of the article.
-DROPPED_WORDS = frozenset(
+# Never the article, whatever they hold; forms can span a whole page.
+ASIDE_TAGS = frozenset("nav footer aside menu dialog button".split())
+FORM_TAGS = frozenset(("form", "fieldset"))
+KEPT_TAGS = frozenset("html body article main".split())
+# A class, id or role that is one of these marks a container as no part of the article.
+ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs footer masthead topbar cookie cookies consent gdpr notice alert popup "
     "modal overlay newsletter subscribe signup share sharing social related recommended comment comments "
     "disqus reply replies respond widget contentinfo complementary search login".split())
+# They do so in compounds with these too (site-footer), but not with others (has-sidebar).
+PLAIN_WORDS = frozenset(
+    "site global main top bottom left right primary secondary list area box bar wrapper wrap container "
+    "section block inner links link item items form button buttons body "
+    "post posts entry article articles".split())
+SENTENCE_CHARACTERS = 40
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
@@ -48,22 +57,78 @@ class Block(NamedTuple):
     plain_chars: int
 
 
-def _container(tag: str, attributes: str, inside: list) -> tuple[str, str, bool]:
-    """Tag, its step in the path, and whether it is dropped."""
-    names = {k.lower(): v.strip("\"'") for k, v in NAMES.findall(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-    classes = sorted(re.sub(r"\d+", "", names.get("class", "").lower()).split())
-    page_head = (tag == "header" or "header" in words) and not any(t in ("article", "main") for t, *_ in inside)
-    dropped = (tag in DROPPED_TAGS or page_head or bool(words & DROPPED_WORDS)) and tag not in ("html", "body")
-    return tag, ".".join([tag, *classes]), dropped
+class _Aside:
+    """A container that looks like no part of the article."""
+
+    def __init__(self, tag: str, named: bool, page_head: bool):
+        self.tag, self.named, self.page_head, self.has_title = tag, named, page_head, False
+
+
+def _is_aside_name(name: str) -> bool:
+    parts = {w for w in re.split(r"[^a-z]+", name) if w}
+    return bool(parts & ASIDE_WORDS) and parts <= ASIDE_WORDS | PLAIN_WORDS
+
+
+def _container(tag: str, attributes: str, inside: list) -> tuple[str, str, _Aside | None]:
+    """Tag, its step in the path, and what speaks against it, if anything."""
+    names = {k.lower(): v.strip("\"'").lower() for k, v in NAMES.findall(attributes)} if attributes else {}
+    words = " ".join(names.values()).split()
+    classes = sorted(re.sub(r"\d+", "", names.get("class", "")).split())
+    step = ".".join([tag, *classes])
+    if tag in KEPT_TAGS:
+        return tag, step, None
+    page_head = (tag == "header" or "header" in words or "site-header" in words) \
+        and not any(t in ("article", "main") for t, *_ in inside)
+    named = page_head or any(map(_is_aside_name, words))
+    return tag, step, _Aside(tag, named, page_head) if named or tag in ASIDE_TAGS or tag in FORM_TAGS else None
+
+
+def _without_asides(found: list[tuple[Block, tuple[_Aside, ...]]]) -> list[Block]:
+    """The blocks outside asides, and those of asides that hold the article after all.
+
+    A form, or an aside with the page's title or main element, is kept when it has more
+    running text than the page has outside it. Where nothing at all would be left, the
+    aside with most sentences is kept, save for menus, footers and the like.
+    """
+    asides = list(dict.fromkeys(a for _, around in found for a in around))
+    if not asides:
+        return [b for b, _ in found]
+    open_to = {a for a in asides if a.tag not in ASIDE_TAGS and not a.page_head
+               and (a.has_title or not a.named)}
+    kept: set[_Aside] = set()
+
+    def amount(blocks: list[Block]) -> tuple[int, int]:
+        sizes = [b.plain_chars for b in blocks]
+        return sum(n for n in sizes if n >= SENTENCE_CHARACTERS), sum(sizes)
+
+    held: dict[_Aside, list[Block]] = defaultdict(list)
+    for b, around in found:
+        if open_to.issuperset(around):
+            for aside in around:
+                held[aside].append(b)
+    outside = amount([b for b, around in found if not around])
+    for aside, blocks in held.items():
+        if amount(blocks) > outside:
+            kept.add(aside)
+            outside = amount([b for b, around in found if kept.issuperset(around)])
+    out = [b for b, around in found if kept.issuperset(around)]
+    if not any(b.plain_chars for b in out):
+        rest: dict[_Aside, list[Block]] = defaultdict(list)
+        for b, around in found:
+            if around and not any(a.tag in ASIDE_TAGS for a in around):
+                rest[around[0]].append(b)
+        most = max(rest.values(), key=amount, default=[])
+        out = most if amount(most)[0] else out
+    return out
 
 
 def blocks_of(page: str | None) -> list[Block]:
     """The blocks of a page outside menus, adverts, forms and the like, in page order."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    out: list[tuple[Block, tuple[_Aside, ...]]] = []
+    stack: list[tuple[str, str, _Aside | None]] = []
+    around: tuple[_Aside, ...] = ()
     pieces: list[str] = []
-    path, hidden, in_link, link_chars, at = "", 0, False, 0, 0
+    path, in_link, link_chars, at = "", False, 0, 0
     page = page or ""
 
     def close_block() -> None:
@@ -71,13 +136,13 @@ def blocks_of(page: str | None) -> list[Block]:
         text = "".join(pieces)
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            out.append(Block(path, text, max(0, len(text) - link_chars)))
+            out.append((Block(path, text, max(0, len(text) - link_chars)), around))
         pieces.clear()
         link_chars = 0
 
     # No tag ends behind the last ">"; comments and scripts without an end reach to it.
     for found in MARKUP.finditer(page, 0, page.rfind(">") + 1):
-        if not hidden and found.start() > at:
+        if found.start() > at:
             pieces.append(page[at:found.start()])
             link_chars += in_link and found.start() - at
         at = found.end()
@@ -89,24 +154,25 @@ def blocks_of(page: str | None) -> list[Block]:
         if tag not in BLOCKS:
             continue
         close_block()
+        if tag in ("h1", "main"):
+            for aside in around:
+                aside.has_title = True
         if tag not in CONTAINERS:
             continue
         if not found[2]:
             stack.append(_container(tag, found[4], stack))
-            hidden += stack[-1][2]
         elif any(t == tag for t, *_ in stack):
             while True:
-                closed = stack.pop()
-                hidden -= closed[2]
-                if closed[0] == tag:
+                if stack.pop()[0] == tag:
                     break
         path = ">".join(step for _, step, _ in stack)
+        around = tuple(aside for *_, aside in stack if aside)
     cut_off = at and found[0][:2] != "</" and (found[1] or found[0].startswith("<!--")) \
         and not found[0].endswith(("-->", ">") if found[1] is None else f"</{found[1]}>")
-    if not hidden and not cut_off:
+    if not cut_off:
         pieces.append(page[at:])
     close_block()
-    return out
+    return _without_asides(out)
 
 
 def best_path(blocks: list[Block]) -> tuple[str, float]:

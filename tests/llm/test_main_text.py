@@ -53,3 +53,30 @@ def test_broken_markup_takes_linear_time():
     assert [b.text for b in blocks_of("<p>a<script>x</script>b")] == ["a b"[:1] + "b"]
     assert blocks_of("<" * 200_000)[0].text == "<" * 200_000
     assert [b.text for b in blocks_of("<div><p>a</span></div></div><p>b")] == ["a", "b"]
+
+
+LONG = "This is the running text of the article, and it goes on for a while."
+
+
+def _texts(body):
+    return [b.text for b in blocks_of(_page(body))]
+
+
+def test_wrappers_do_not_hide_the_article():
+    inner = f"<h1>Title</h1><p>{LONG}</p>"
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"),
+                       ("<form id='aspnetForm'>", "</form>"), ("<div class='sidebar'>", "</div>"),
+                       ("<form><div class='search'>", "</div></form>"), ("<article class='banner'>", "</article>")):
+        assert _texts(start + inner + end) == ["Title", LONG], start
+    # Several posts, none with most of the text.
+    assert _texts(f"<div class='post has-comments'><p>{LONG}</p></div>" * 3) == [LONG] * 3
+    assert _texts(f"<form id='page'>{inner}<div id='comments'><p>{LONG * 9}</p></div></form>") == ["Title", LONG]
+    assert _texts(f"<div class='replies'><p>{LONG}</p></div>") == [LONG]
+
+
+def test_asides_stay_out():
+    for aside in ("<div class='site-footer'>{}</div>", "<div class='comment-list'>{}</div>", "<div class='post-comments'>{}</div>",
+                  "<div class='related-articles'>{}</div>", "<form>Name Mail Town</form>",
+                  "<div class='cookie-banner'>{}</div>", "<section id='related'><article>{}</article></section>"):
+        assert _texts(f"<div class='text'><p>{LONG}</p></div>" + aside.format(f"<p>{LONG * 9}</p>")) == [LONG], aside
+    assert _texts("") == []
