@@ -28,7 +28,8 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*>", re.S | re.I)
 CONTAINERS = frozenset("html body main article section div table tbody thead tr td th ul ol dl form nav "
                        "header footer aside figure details dialog fieldset menu button".split())
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr address figcaption "
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset("p li dt dd pre blockquote hr address figcaption "
                                 "caption summary center tfoot legend option".split())
 # Never the article, whatever they hold; forms can span a whole page.
 ASIDE_TAGS = frozenset("nav footer aside menu dialog button".split())
@@ -46,6 +47,7 @@ PLAIN_WORDS = frozenset(
     "section block inner links link item items form button buttons body "
     "post posts entry article articles".split())
 SENTENCE_CHARACTERS = 40
+SENTENCE_ENDS = tuple(".!?:…。！？")
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
@@ -55,6 +57,7 @@ class Block(NamedTuple):
     path: str
     text: str
     plain_chars: int
+    is_heading: bool = False
 
 
 class _Aside:
@@ -128,7 +131,7 @@ def blocks_of(page: str | None) -> list[Block]:
     stack: list[tuple[str, str, _Aside | None]] = []
     around: tuple[_Aside, ...] = ()
     pieces: list[str] = []
-    path, in_link, link_chars, at = "", False, 0, 0
+    path, in_link, in_heading, link_chars, at = "", False, False, 0, 0
     page = page or ""
 
     def close_block() -> None:
@@ -136,7 +139,7 @@ def blocks_of(page: str | None) -> list[Block]:
         text = "".join(pieces)
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            out.append((Block(path, text, max(0, len(text) - link_chars)), around))
+            out.append((Block(path, text, max(0, len(text) - link_chars), in_heading), around))
         pieces.clear()
         link_chars = 0
 
@@ -154,6 +157,7 @@ def blocks_of(page: str | None) -> list[Block]:
         if tag not in BLOCKS:
             continue
         close_block()
+        in_heading = tag in HEADINGS and not found[2]
         if tag in ("h1", "main"):
             for aside in around:
                 aside.has_title = True
@@ -180,6 +184,8 @@ def best_path(blocks: list[Block]) -> tuple[str, float]:
 
     Text counts in full for its own container and half for the one above. Where
     the winner lies in an article or main element, that whole element is meant.
+    Elsewhere it grows to the containers above while what they add is mostly
+    headings and sentences, so that a title or lead beside the text comes along.
     """
     scores: dict[str, float] = defaultdict(float)
     for b in blocks:
@@ -193,13 +199,34 @@ def best_path(blocks: list[Block]) -> tuple[str, float]:
         for i, step in enumerate(steps):
             if step.split(".")[0] == name:
                 return ">".join(steps[:i + 1]), score
-    return path, score
+    return _with_neighbours(blocks, path), score
+
+
+def _is_under(path: str, container: str) -> bool:
+    return not container or path == container or path.startswith(container + ">")
+
+
+def _with_neighbours(blocks: list[Block], path: str) -> str:
+    """The highest container above ``path`` that adds mostly headings and sentences."""
+    above, rest = path, [b for b in blocks if not _is_under(b.path, path)]
+    while above and rest:
+        above = above.rpartition(">")[0]
+        added = [b for b in rest if _is_under(b.path, above)]
+        if not added:
+            continue
+        wanted = sum(len(b.text) for b in added if b.is_heading or (
+            2 * b.plain_chars > len(b.text)
+            and (len(b.text) >= SENTENCE_CHARACTERS or b.text.endswith(SENTENCE_ENDS))))
+        if 2 * wanted <= sum(len(b.text) for b in added):
+            break
+        path, rest = above, [b for b in rest if not _is_under(b.path, above)]
+    return path
 
 
 def text_under(blocks: list[Block], path: str | None) -> str:
     """The blocks in a container, one a line; those of the page's own best one if it has none."""
     def inside(p: str) -> list[str]:
-        return [b.text for b in blocks if b.path == p or b.path.startswith(p + ">") or not p]
+        return [b.text for b in blocks if _is_under(b.path, p)]
     return "\n".join((inside(path) if path else []) or inside(best_path(blocks)[0]))
 
 

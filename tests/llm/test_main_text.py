@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stageflow.llm.main_text import blocks_of, extract_main_text
+from stageflow.llm.main_text import best_path, blocks_of, extract_main_text, text_under
 
 ARTICLE = ["A title", "First &amp; longer paragraph with <i>some</i>\n  words  in it.", "Second one &#233;."]
 WANT = "A title\nFirst & longer paragraph with some words in it.\nSecond one é."
@@ -80,3 +80,13 @@ def test_asides_stay_out():
                   "<div class='cookie-banner'>{}</div>", "<section id='related'><article>{}</article></section>"):
         assert _texts(f"<div class='text'><p>{LONG}</p></div>" + aside.format(f"<p>{LONG * 9}</p>")) == [LONG], aside
     assert _texts("") == []
+
+
+def test_title_and_lead_beside_the_text_come_along():
+    post = f"<div class='post'><h1>Title</h1><div class='lead'>A lead.</div><div class='text'><p>{LONG}</p><p>{LONG}</p></div></div>"
+    links = "<div class='tags'>" + "<a href='/x'>Some other page of this site with a long name</a> " * 3 + "</div>"
+    want = "\n".join(["Title", "A lead.", LONG, LONG])
+    for body in (post, f"<div id='page'><div>{post}</div></div>", post + links, post + "<div>Home | Map</div>",
+                 post.replace("<div class='post'>", "").removesuffix("</div>")):
+        blocks = blocks_of(_page(body))
+        assert text_under(blocks, best_path(blocks)[0]) == want, body
