@@ -125,19 +125,39 @@ def _found(text: Column, pattern: str, group: int, least: int, kind: str, order:
                .otherwise(none))
 
 
+def _outside(run: Column, spans: Column) -> Column:
+    """The stretches of a run that no span covers, where they are long enough to judge."""
+    def stretches(hits: Column, ends: Column) -> Column:
+        edges = F.concat(F.transform(hits, lambda h: h["start"]), F.array(run["end"]))
+        gaps = F.transform(edges, lambda edge, i: F.struct(
+            F.greatest(run["start"], F.get(ends, i - 1)).alias("start"), edge.alias("end")))
+        return F.transform(
+            F.filter(gaps, lambda g: g["end"] - g["start"] >= MIN_RANDOM_LENGTH),
+            lambda g: F.struct(
+                g["start"].alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"),
+                g["end"].alias("end"), F.substring(
+                    run["value"], (g["start"] - run["start"] + 1).cast("int"),
+                    (g["end"] - g["start"]).cast("int")).alias("value")))
+    hits = F.sort_array(F.filter(spans, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"])))
+    return let(hits, lambda h: F.when(F.size(h) == 0, F.array(run)).otherwise(let(
+        running(F.transform(h, lambda x: x["end"]), lambda a, b: F.greatest(a, b)),
+        lambda ends: stretches(h, ends))))
+
+
 def with_secrets(docs: DataFrame, model: MarkovModel) -> DataFrame:
     """Adds ``secrets``: every span found, by start and then kind.
 
     A span has start and end (code points, end exclusive), rank and kind, and
-    the value found. Runs inside a pattern's span are not reported again. Null and
-    empty texts have none; a column named secrets is replaced.
+    the value found. What a pattern's span covers is not reported again; the rest of
+    such a run is judged by itself. Null and empty texts have none; a column named
+    secrets is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_found(text, pattern, group, least, kind, i)
                       for i, (kind, pattern, group, least) in enumerate(PATTERNS)])
     runs = _found(text, RANDOM_RUN, 1, MIN_RANDOM_LENGTH, RANDOM_KIND, len(PATTERNS))
-    fresh = F.filter("__runs", lambda r: (~F.exists(F.col("__base"), lambda b: (
-        b["start"] < r["end"]) & (r["start"] < b["end"]))) & (model.score(r["value"]) > model.least_ratio))
+    fresh = F.filter(F.flatten(F.transform("__runs", lambda r: _outside(r, F.col("__base")))),
+                     lambda r: model.score(r["value"]) > model.least_ratio)
     return docs.withColumn("__base", base).withColumn("__runs", runs) \
         .withColumn("secrets", F.sort_array(F.concat("__base", fresh))).drop("__base", "__runs")
 
