@@ -8,7 +8,6 @@ counts, so the corpus is read once and no text is compared with another.
 from __future__ import annotations
 
 from itertools import permutations
-from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +68,9 @@ FROM counted
 def failed_filters(docs: DataFrame) -> DataFrame:
     """doc_id, part (the language), digest of the text, and ``fails``: bits of the filters A to D."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, ascii_uppercase, ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     judged = docs.select(
-        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
         (100 * capitals.cast("long") > MAX_CAPITALS_PERCENT * F.length(text)).alias("C"),
         text.rlike(SYMBOLS).alias("D"), "text")
     rows = row_totals(term_matrix(judged)[0]) \

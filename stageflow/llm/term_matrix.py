@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageflow.session import cut_lineage, scratch_path
+from stageflow.session import scratch_path
 
 SHARD_BYTES = 32 << 20
+BUCKETS = 4096
 
 
 class Numbers(dict):
@@ -72,14 +73,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def numbered(words: DataFrame) -> DataFrame:
-    """The distinct rows of ``words``, numbered from 0 without gaps in column ``term``."""
-    known = cut_lineage(words.distinct().withColumn("at", F.monotonically_increasing_id()), "dictionary")
-    part = F.shiftright("at", 33).alias("part")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = known.groupBy(part).count().select(
-        "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    return known.withColumn("part", part).join(sizes, "part").select(
-        *words.columns, (F.col("first") + F.col("at").bitwiseAND((1 << 33) - 1)).alias("term"))
+    """Adds ``term``, a number for each distinct ``word``, whatever the partitions.
+
+    Words are dealt to buckets and ranked there, so numbers have few gaps and one
+    shuffle finds them.
+    """
+    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
+    return words.withColumn("bucket", bucket).withColumn(
+        "term", (rank.cast("long") - 1) * BUCKETS + F.col("bucket")).drop("bucket")
 
 
 def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,16 +96,15 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shards = write_shards(docs.select(*docs.drop("text").columns, "text").mapInArrow(
         _count, f"docs array<{fields}>, starts array<int>, local array<int>, counts array<int>, "
         "words array<binary>"), "local-shards")
-    words = shards.select("shard", F.posexplode("words").alias("at", "word"))
-    dictionary = numbered(words.select("word"))
-    terms = words.join(dictionary, "word").groupBy("shard").agg(
+    words = numbered(shards.select("shard", F.posexplode("words").alias("at", "word")))
+    terms = words.groupBy("shard").agg(
         F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("terms"))
     matrix = shards.drop("words").join(terms, "shard", "left").select(
         "shard", "docs", "starts", F.transform("local", lambda i: F.get("terms", i)).alias("terms"),
         "counts")
     path = scratch_path(docs.sparkSession, "term-matrix")
     matrix.write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path), dictionary
+    return docs.sparkSession.read.parquet(path), words.select("word", "term").distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def test_matrix_counts_words(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
     matrix, dictionary = m.term_matrix(docs.repartition(3))
     names = {r.term: bytes(r.word).decode() for r in dictionary.collect()}
-    assert sorted(names) == list(range(len(names)))
+    assert len(set(names.values())) == len(names)
     found = {}
     for r in matrix.collect():
         for i, doc in enumerate(r.docs):
