@@ -39,10 +39,11 @@ def slices(batches: Iterator[pa.RecordBatch], most: int = SHARD_BYTES) -> Iterat
                 yield batch.slice(start, end - start)
 
 
-def one_row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """A single row whose columns hold the given arrays as lists."""
+def one_row(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    """A single row: Arrow arrays become lists, numbers packed bytes."""
     return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in columns.values()],
+        [pa.array([a.tobytes()], pa.binary()) if isinstance(a, np.ndarray) else
+         pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in columns.values()],
         list(columns))
 
 
@@ -68,8 +69,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.drop_columns(["text"])
         yield one_row({
             "docs": pa.StructArray.from_arrays(docs.columns, docs.schema.names),
-            "starts": pa.array(starts, pa.int32()), "local": pa.array(term, pa.int32()),
-            "counts": pa.array(counts, pa.int32()), "words": pa.array(list(numbers), pa.binary())})
+            "starts": starts.astype("<i4"), "local": term.astype("<i4"),
+            "counts": counts.astype("<i4"), "words": pa.array(list(numbers), pa.binary())})
+
+
+def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each shard's own word numbers by those of the dictionary."""
+    for batch in batches:
+        terms = [b"" if known is None else np.asarray(known, "<i8")[np.frombuffer(local, "<i4")].tobytes()
+                 for known, local in zip(map(_numbers, batch.column("known")),
+                                         batch.column("local").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("docs"), batch.column("starts"), pa.array(terms, pa.binary()),
+             batch.column("counts")], ["docs", "starts", "terms", "counts"])
+
+
+def _numbers(known: pa.ListScalar) -> np.ndarray | None:
+    return known.values.to_numpy() if known.is_valid else None
 
 
 def numbered(words: DataFrame) -> DataFrame:
@@ -89,30 +105,34 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Words are runs of characters other than space and U+0009 to U+000D, told
     apart by case. A row of the matrix is a shard: ``docs`` has the other columns of
-    its documents; document i has the terms and counts from place ``starts[i]`` up to
-    ``starts[i + 1]``. Null and empty texts have no terms.
+    its documents; ``starts`` (32-bit), ``terms`` (64-bit) and ``counts`` (32-bit) are packed
+    little-endian numbers. Document i has the terms and counts from place starts[i] up
+    to starts[i + 1]. Null and empty texts have no terms.
     """
-    fields = docs.drop("text").schema.simpleString()
+    fields = f"docs array<{docs.drop('text').schema.simpleString()}>, starts binary"
     shards = write_shards(docs.select(*docs.drop("text").columns, "text").mapInArrow(
-        _count, f"docs array<{fields}>, starts array<int>, local array<int>, counts array<int>, "
-        "words array<binary>"), "local-shards")
+        _count, f"{fields}, local binary, counts binary, words array<binary>"), "local-shards")
     words = numbered(shards.select("shard", F.posexplode("words").alias("at", "word")))
-    terms = words.groupBy("shard").agg(
-        F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("terms"))
-    matrix = shards.drop("words").join(terms, "shard", "left").select(
-        "shard", "docs", "starts", F.transform("local", lambda i: F.get("terms", i)).alias("terms"),
-        "counts")
+    known = words.groupBy("shard").agg(
+        F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("known"))
     path = scratch_path(docs.sparkSession, "term-matrix")
-    matrix.write.option("compression", "zstd").parquet(path)
+    shards.drop("words").join(known, "shard", "left").mapInArrow(
+        _renumber, f"{fields}, terms binary, counts binary") \
+        .write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path), words.select("word", "term").distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """Per document its columns, n_terms (terms with a count) and n_words (sum of the counts)."""
-    def total(doc, i):
-        first, end = F.get("starts", i), F.get("starts", i + 1)
-        return F.struct(doc.alias("doc"), (end - first).cast("long").alias("n_terms"), F.aggregate(
-            F.slice("counts", first + 1, end - first), F.lit(0).cast("long"),
-            lambda a, x: a + x).alias("n_words"))
-    return matrix.select(F.explode(F.transform("docs", total)).alias("r")) \
-        .select("r.doc.*", "r.n_terms", "r.n_words")
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for docs, starts, counts in zip(*(batch.column(c) for c in ("docs", "starts", "counts"))):
+                starts = np.frombuffer(starts.as_py(), "<i4")
+                before = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), "<i4"), dtype=np.int64)])
+                rows = docs.values
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.flatten(), pa.array(np.diff(starts).astype(np.int64)), pa.array(np.diff(before[starts]))],
+                    [*(f.name for f in rows.type), "n_terms", "n_words"])
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in matrix.schema["docs"].dataType.elementType]
+    return matrix.select("docs", "starts", "counts").mapInArrow(
+        total, ", ".join([*fields, "n_terms long", "n_words long"]))

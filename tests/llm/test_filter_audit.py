@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
 from stageflow.llm import filter_audit as f
@@ -32,9 +33,10 @@ def test_matrix_counts_words(spark, monkeypatch):
     assert len(set(names.values())) == len(names)
     found = {}
     for r in matrix.collect():
+        starts, terms, counts = (np.frombuffer(x, t).tolist() for x, t in (
+            (r.starts, "<i4"), (r.terms, "<i8"), (r.counts, "<i4")))
         for i, doc in enumerate(r.docs):
-            cells = range(r.starts[i], r.starts[i + 1])
-            found[doc.id] = {names[r.terms[c]]: r.counts[c] for c in cells}
+            found[doc.id] = {names[terms[c]]: counts[c] for c in range(starts[i], starts[i + 1])}
     assert found == {i: Counter(w.decode() for w in (t or "").encode().split())
                      for i, t in enumerate(texts)}
 
