@@ -8,8 +8,8 @@ much the predictors have seen, combines the guesses, and a last table corrects
 probabilities that turned out too high or too low. Mixer and corrections learn
 online, as each task reads its share of the corpus, and are then averaged.
 
-Words repeat, so each task spells a distinct word once and counts it as often as
-it occurs.
+Words repeat, so a distinct word is spelled once for the whole corpus and counts as
+often as it occurs.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ PREDICTORS = 5
 LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 24
 COUNT_BLOCK = 1 << 14
 # Words are spelled in stretches of at most so many bytes, and about so many at once.
-STRETCH, SPELLED = 1024, 1 << 16
+STRETCH, SPELLED = 1024, 1 << 12
 # Words see the one before up to this byte; from there on a stretch of four bytes.
 OPENING = 2
-PRIOR, RATE = 0.3, 0.3
+PRIOR, RATE, KEPT = 0.1, 0.3, 0.98
 GATES = 15
 LEVELS = 25
 END = b"\n"
@@ -60,18 +60,16 @@ class Bits:
     slots: list[np.ndarray]
 
 
-def spell(stretches: list[bytes], skip: np.ndarray, before: np.ndarray | None, n_slots: int) -> Iterator[Bits]:
-    """The bits of the stretches, each from its byte ``skip`` on, with the slots of their contexts.
+def spell(parts: list[bytes], skip: np.ndarray, before: np.ndarray, n_slots: int) -> Iterator[Bits]:
+    """The bits of the parts, each from its byte ``skip`` on, with the slots of their contexts.
 
-    ``before`` stands for what precedes each stretch.
+    ``before`` stands for what precedes a part, and is 0 where that does not count.
     """
-    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SPELLED)) + 1
     shift = np.uint64(64 - n_slots.bit_length() + 1)
-    for a, z in zip([0, *cuts], [*cuts, len(stretches)]):
-        raw = np.frombuffer(b"".join(stretches[a:z]), np.uint8)
-        if not len(raw):
-            continue
+    for a, z in zip([0, *cuts], [*cuts, len(parts)]):
+        raw = np.frombuffer(b"".join(parts[a:z]), np.uint8)
         n = sizes[a:z]
         first, owner = np.repeat(np.cumsum(n) - n, n), np.repeat(np.arange(a, z), n)
         at, x = np.arange(len(raw)) - first, raw.astype(np.uint64) + 1
@@ -85,7 +83,7 @@ def spell(stretches: list[bytes], skip: np.ndarray, before: np.ndarray | None, n
         so_far = np.cumsum(term) - term
         so_far -= so_far[first]
         contexts = [back[1], back[2], back[3], so_far,
-                    back[4] if before is None else so_far + before[owner].astype(np.uint64) * MIX[-1]]
+                    np.where(before[owner] == 0, back[4], so_far + before[owner] * MIX[-1])]
         kept = at >= skip[owner]
         value = raw[kept].astype(np.int64)[:, None]
         node = (1 << np.arange(8)) | value >> np.arange(8, 0, -1)
@@ -127,59 +125,32 @@ def log2_of(model: Model, bits: Bits) -> np.ndarray:
     return -np.logaddexp(0, np.where(bits.value, -total, total)).sum(1) / np.log(2)
 
 
-class Shard:
-    """The words of some documents, as openings after a word and as the rests of distinct words.
+def stretches(items: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """What is spelled for some items: bytes, where to begin, what precedes them, and whose they are.
 
-    ``tokens`` has the number of each word of the documents in turn, ``sizes`` how many
-    each has. The mark that ends a document is the last number.
+    An item is a word, spelled from its third byte on, or a space and how one word
+    ends and the next begins, of which the beginning is spelled.
     """
-
-    def __init__(self, words: list[bytes], tokens: np.ndarray, sizes: np.ndarray):
-        ends = np.cumsum(sizes + 1)
-        self.starts, self.n_words = ends - sizes - 1, len(words)
-        self.full = np.full(len(tokens) + len(sizes), len(words))
-        is_word = np.ones(len(self.full), bool)
-        is_word[ends - 1] = False
-        self.full[is_word] = tokens
-        marked = [w + b" " for w in words] + [END]
-        self.sizes = np.fromiter(map(len, marked), np.int64, len(marked))
-        lead = np.array([int.from_bytes(w[:OPENING], "little") for w in marked], np.uint64)
-        tail = np.array([int.from_bytes(w[-3:-1] or END, "little") for w in marked], np.uint64)
-        last = np.concatenate([[len(words)], self.full[:-1]])
-        self.pairs, self.pair = np.unique(tail[last] << np.uint64(16) | lead[self.full], return_inverse=True)
-        openings = [p.to_bytes(OPENING, "little") if p != END[0] else END
-                    for p in (self.pairs & np.uint64(0xFFFF)).tolist()]
-        long = max(self.sizes) > STRETCH
-        parts = [(i, at, w[at:at + STRETCH]) for i, w in enumerate(marked)
-                 for at in range(0, len(w), STRETCH)] if long else None
-        self.part_of = np.array([p[0] for p in parts]) if long else np.arange(len(marked))
-        rests = [p[2] for p in parts] if long else marked
-        skip = np.array([0 if p[1] else OPENING for p in parts]) if long else np.full(len(marked), OPENING)
-        self.groups = [(openings, np.zeros(len(openings), np.int64), self.pairs >> np.uint64(16)),
-                       (rests, skip, None)]
-
-    def learned(self, learn: np.ndarray) -> list[np.ndarray]:
-        """How often each opening and each stretch occurs in the documents to learn from."""
-        times = np.repeat(learn, np.diff(np.append(self.starts, len(self.full)))).astype(np.float64)
-        words = np.bincount(self.full, times, self.n_words + 1)
-        return [np.bincount(self.pair, times, len(self.pairs)), words[self.part_of]]
-
-    def spelled(self, n_slots: int, times: list[np.ndarray] | None = None) -> Iterator[tuple[int, Bits, np.ndarray]]:
-        """Group, bits and how often they occur; with ``times`` only what occurs at all."""
-        for g, (stretches, skip, before) in enumerate(self.groups):
-            chosen = np.arange(len(stretches)) if times is None else np.flatnonzero(times[g])
-            some = stretches if times is None else [stretches[i] for i in chosen]
-            for bits in spell(some, skip[chosen], None if before is None else before[chosen], n_slots):
-                bits.owner = chosen[bits.owner]
-                yield g, bits, None if times is None else times[g][bits.owner].astype(np.float32)
-
-    def log2(self, model: Model) -> np.ndarray:
-        """Log2 of the probability of each document."""
-        sums = [np.zeros(len(self.pairs)), np.zeros(len(self.part_of))]
-        for g, bits, _ in self.spelled(len(model.slots) // 2):
-            np.add.at(sums[g], bits.owner, log2_of(model, bits))
-        words = np.bincount(self.part_of, sums[1], self.n_words + 1)
-        return np.add.reduceat(sums[0][self.pair] + words[self.full], self.starts)
+    out = []
+    for i, item in enumerate(items):
+        if item[:1] == b" ":
+            code = int.from_bytes(item[1:], "little")
+            out.append((END if code & 0xFFFF == END[0] else item[1:1 + OPENING], 0, (code >> 16) + 1, i))
+        else:
+            word = item + b" "
+            out += [(word[at:at + STRETCH], 0 if at else OPENING, 0, i) for at in range(0, len(word), STRETCH)]
+    parts, skip, before, owner = zip(*out)
+    return list(parts), np.array(skip), np.array(before, np.uint64), np.array(owner)
+
+
+def log2_of_items(model: Model, items: list[bytes]) -> np.ndarray:
+    """Log2 of the probability of each item."""
+    sums = np.zeros(len(items))
+    if items:
+        *spelled, owner = stretches(items)
+        for bits in spell(*spelled, len(model.slots) // 2):
+            np.add.at(sums, owner[bits.owner], log2_of(model, bits))
+    return sums
 
 
 def _planes(numbers: np.ndarray) -> np.ndarray:
@@ -187,45 +158,62 @@ def _planes(numbers: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
 
 
+def _in_turn(tokens: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with an end after each document, each one's number among the joints of neighbours, and these joints.
+
+    ``edges`` has the beginning (low half) and ending (high half) of each word, those of the
+    end last. A document begins as if it followed another's end.
+    """
+    full = np.full(len(tokens) + len(sizes), len(edges) - 1, np.int32)
+    is_word = np.ones(len(full), bool)
+    is_word[np.cumsum(sizes + 1) - 1] = False
+    full[is_word] = tokens
+    last = np.concatenate([[len(edges) - 1], full[:-1]])
+    joints, joint = np.unique(edges[last] & np.uint32(0xFFFF0000) | edges[full] & np.uint32(0xFFFF),
+                              return_inverse=True)
+    return full, joint, joints
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         numbers, found, sizes = Numbers(), [], []
         for text in batch.column("text").to_pylist():
             words = (text or "").encode().lower().split()
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             sizes.append(len(words))
-        learn = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)
-        tokens, docs = np.concatenate(found), batch.drop_columns(["text"])
+        words, tokens, sizes = list(numbers), np.concatenate(found), np.array(sizes)
+        edges = np.array([int.from_bytes((w + b" ")[:OPENING] + w[-OPENING:], "little") for w in words]
+                         + [END[0] << 16 | END[0]], np.uint32)
+        full, joint, joints = _in_turn(tokens, sizes, edges)
+        learn = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes + 1)
+        times = np.concatenate([np.bincount(full[learn], minlength=len(edges))[:-1],
+                                np.bincount(joint[learn], minlength=len(joints))])
+        docs = batch.drop_columns(["text"])
         yield one_row({
             "docs": pa.StructArray.from_arrays(docs.columns, docs.schema.names),
-            "sizes": np.array(sizes, "<i4"), "tokens": _planes(tokens),
-            "words": pa.array(list(numbers), pa.binary()),
-            "learned": pa.array(np.bincount(tokens[learn], minlength=len(numbers)), pa.int32())})
+            "sizes": sizes.astype("<i4"), "tokens": _planes(tokens), "edges": edges,
+            "lengths": np.fromiter(map(len, words), "<i4", len(words)) + 1,
+            "items": pa.array(words + [b" " + j.to_bytes(4, "little") for j in joints.tolist()], pa.binary()),
+            "learned": pa.array(times, pa.int32())})
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, Shard]]:
+def _spelled(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[tuple[Bits, np.ndarray]]:
+    """The bits of all items of some batches (item, count), and how often each bit occurs."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i] for c in batch.schema.names}
-            tokens = np.frombuffer(row["tokens"].as_py(), np.uint8).reshape(4, -1)
-            yield row, row["docs"].values, Shard(
-                row["words"].as_py(), np.ascontiguousarray(tokens.T).view("<u4").ravel().astype(np.int64),
-                np.frombuffer(row["sizes"].as_py(), "<i4").astype(np.int64))
-
+        if batch.num_rows:
+            *spelled, owner = stretches(batch.column("item").to_pylist())
+            times = batch.column("count").to_numpy().astype(np.float32)[owner]
+            for bits in spell(*spelled, n_slots):
+                yield bits, np.broadcast_to(times[bits.owner][:, None], bits.value.shape)
 
-def _learn_from(docs: pa.StructArray) -> np.ndarray:
-    return ~docs.field("held_out").to_numpy(zero_copy_only=False)
 
-
-def count_contexts(shards: DataFrame, n_slots: int) -> np.ndarray:
-    """The counts of all slots. Tasks add up their shards first, then the sums of a block meet."""
+def count_contexts(items: DataFrame, n_slots: int) -> np.ndarray:
+    """The counts of all slots from items and their number. Tasks add up theirs, then the sums of a block meet."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * n_slots, np.uint32)
-        for _, docs, shard in _shards(batches):
-            for _, bits, times in shard.spelled(n_slots, shard.learned(_learn_from(docs))):
-                times = np.broadcast_to(times.astype(np.uint32)[:, None], bits.value.shape)
-                for slots in bits.slots:
-                    np.add.at(counts, slots * 2 + bits.value, times)
+        counts = np.zeros(2 * n_slots, np.float32)
+        for bits, times in _spelled(batches, n_slots):
+            for slots in bits.slots:
+                np.add.at(counts, (slots * 2 + bits.value).ravel(), times.ravel())
         blocks = counts.reshape(-1, 2 * COUNT_BLOCK)
         for i in np.flatnonzero(blocks.any(1)):
             yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [blocks[i].tobytes()]})
@@ -235,63 +223,75 @@ def count_contexts(shards: DataFrame, n_slots: int) -> np.ndarray:
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
                 total = sums.setdefault(block, np.zeros(2 * COUNT_BLOCK, np.float32))
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
+                total += np.frombuffer(counts.as_buffer(), np.float32)
         yield pa.RecordBatch.from_pydict({"block": pa.array(sums, pa.int32()),
                                           "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
     schema = "block int, counts binary"
     table = np.zeros((n_slots // COUNT_BLOCK, 2 * COUNT_BLOCK), np.float32)
-    for row in shards.select("docs", "sizes", "tokens", "words").mapInArrow(count, schema) \
-            .repartition("block").mapInArrow(add, schema).collect():
+    for row in items.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
         table[row["block"]] = np.frombuffer(row["counts"], np.float32)
     return table.ravel()
 
 
-def train_mixer(shards: DataFrame, slots: np.ndarray) -> Model:
-    """Learns weights and corrections online in every task over all its shards, then averages them.
+class Learner:
+    """Learns the mixer's weights and the corrections from one block of bits after the other."""
 
-    Bits are judged by the counts without themselves, as if they had not been seen.
-    """
-    levels = np.tile(np.arange(LEVELS) - LEVELS // 2, (256, 1)).astype(np.float32)
-    start = Model(slots, np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32), levels)
-    shared = shards.sparkSession.sparkContext.broadcast(start)
+    def __init__(self, model: Model):
+        self.model = Model(model.slots, model.weights.copy(), model.refined)
+        self.steep, self.seen = np.full((GATES, PREDICTORS), 1.0), np.zeros(GATES)
+        self.ones, self.all = np.zeros((2, 256 * LEVELS))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        model = Model(model.slots, model.weights.copy(), model.refined)
-        steep, seen = np.full((GATES, PREDICTORS), 1.0), np.zeros(GATES)
-        ones, all_bits = np.zeros((2, 256 * LEVELS))
-        for _, docs, shard in _shards(batches):
-            for _, bits, times in shard.spelled(len(slots) // 2, shard.learned(_learn_from(docs))):
-                odds, gate = guesses(model, bits, 1)
-                total, level = mixed(model, odds, gate)
-                p = 1 / (1 + np.exp(-total))
-                times = np.broadcast_to(times[:, None], p.shape)
-                error, spread, flat = times * (bits.value - p), times * p * (1 - p), gate.ravel()
-                cell = (bits.node * LEVELS + level).ravel()
-                ones += np.bincount(cell, (times * bits.value).ravel(), len(ones))
-                all_bits += np.bincount(cell, times.ravel(), len(ones))
-                seen += np.bincount(flat, times.ravel(), GATES)
-                for k in range(PREDICTORS):
-                    steep[:, k] += np.bincount(flat, (spread * odds[k] ** 2).ravel(), GATES)
-                    model.weights[:, k] += RATE * np.bincount(flat, (error * odds[k]).ravel(), GATES) / steep[:, k]
-        yield pa.RecordBatch.from_pydict({
-            "cell": np.arange(GATES * PREDICTORS + len(ones)),
-            "total": np.concatenate([(model.weights * seen[:, None]).ravel(), ones]),
-            "n": np.concatenate([np.repeat(seen, PREDICTORS), all_bits])})
-    sums = shards.select("docs", "sizes", "tokens", "words") \
-        .mapInArrow(learn, "cell long, total double, n double") \
-        .groupBy("cell").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).orderBy("cell").toPandas()
-    if not len(sums):
-        return start
-    total, n = sums["total"].to_numpy(), sums["n"].to_numpy()
+    def learn(self, bits: Bits, times: np.ndarray) -> None:
+        """Bits are judged by the counts without themselves, as if they had not been seen."""
+        odds, gate = guesses(self.model, bits, 1)
+        total, level = mixed(self.model, odds, gate)
+        p, gate, cell = 1 / (1 + np.exp(-total)), gate.ravel(), (bits.node * LEVELS + level).ravel()
+        error, spread = times * (bits.value - p), times * p * (1 - p)
+        self.ones += np.bincount(cell, (times * bits.value).ravel(), len(self.ones))
+        self.all += np.bincount(cell, times.ravel(), len(self.ones))
+        self.seen += np.bincount(gate, times.ravel(), GATES)
+        self.steep *= KEPT
+        for k in range(PREDICTORS):
+            self.steep[:, k] += np.bincount(gate, (spread * odds[k] ** 2).ravel(), GATES)
+            self.model.weights[:, k] += RATE * np.bincount(gate, (error * odds[k]).ravel(), GATES) / self.steep[:, k]
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and ones with what they are to be divided by, once those of all tasks are added up."""
+        return (np.concatenate([(self.model.weights * self.seen[:, None]).ravel(), self.ones]),
+                np.concatenate([np.repeat(self.seen, PREDICTORS), self.all]))
+
+
+def first_model(slots: np.ndarray) -> Model:
+    """Equal weights, and corrections that change nothing."""
+    return Model(slots, np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32),
+                 np.tile(np.arange(LEVELS) - LEVELS // 2, (256, 1)).astype(np.float32))
+
+
+def averaged(start: Model, total: np.ndarray, n: np.ndarray) -> Model:
+    """The model from the added up sums of all learners."""
     cut = GATES * PREDICTORS
     weights = np.where(n[:cut] > 0, total[:cut] / np.maximum(n[:cut], 1), start.weights.ravel())
-    prior = 1 / (1 + np.exp(-levels.ravel()))
-    share = (total[cut:] + 20 * prior) / (n[cut:] + 20)
-    return Model(slots, weights.reshape(GATES, PREDICTORS).astype(np.float32),
+    share = (total[cut:] + 20 / (1 + np.exp(-start.refined.ravel()))) / (n[cut:] + 20)
+    return Model(start.slots, weights.reshape(GATES, PREDICTORS).astype(np.float32),
                  np.log(share / (1 - share)).reshape(256, LEVELS).astype(np.float32))
 
 
+def train_mixer(items: DataFrame, slots: np.ndarray) -> Model:
+    """Learns weights and corrections online in every task over all its items, then averages them."""
+    start = first_model(slots)
+    shared = items.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(shared.value)
+        for bits, times in _spelled(batches, len(slots) // 2):
+            learner.learn(bits, times)
+        total, n = learner.sums()
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(n)), "total": total, "n": n})
+    sums = items.mapInArrow(learn, "cell long, total double, n double").groupBy("cell").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n")).orderBy("cell").toPandas()
+    return averaged(start, sums["total"].to_numpy(), sums["n"].to_numpy()) if len(sums) else start
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores every text by a model of those whose ``held_out`` is false.
 
@@ -302,44 +302,63 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.withColumn("held_out", F.coalesce("held_out", F.lit(False)))
     others = docs.drop("text")
-    fields = others.schema.simpleString()
     shards = write_shards(docs.select(*others.columns, "text").mapInArrow(
-        _tokenize, f"docs array<{fields}>, sizes binary, tokens binary, words array<binary>, learned array<int>"),
-        "token-shards")
-    # Only distinct words of a shard are exchanged to add up their counts.
-    same = Window.partitionBy("word")
-    words = shards.select("shard", F.posexplode(F.arrays_zip("words", "learned")).alias("at", "w")) \
-        .select("shard", "at", F.col("w.words").alias("word"), F.col("w.learned").cast("long").alias("n")) \
-        .select("shard", "at", F.sum("n").over(same).alias("count"),
-                (F.min("shard").over(same) == F.col("shard")).alias("first"))
-    known = cut_lineage(words.groupBy("shard").agg(
-        F.sort_array(F.collect_list(F.struct("at", "count")))["count"].alias("known"),
-        F.count_if(F.col("first") & (F.col("count") > 0)).alias("new"),
-        F.sum(F.when(F.col("first"), F.col("count"))).alias("tokens")), "known-words")
-    totals = known.agg(F.coalesce(F.sum("new"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+        _tokenize, f"docs array<{others.schema.simpleString()}>, sizes binary, tokens binary, edges binary, lengths binary, "
+        "items array<binary>, learned array<int>"), "token-shards")
+    # Only distinct items of a shard are exchanged to add up their counts. Equal ones end up side by side.
+    same = Window.partitionBy("item")
+    items = cut_lineage(
+        shards.select("shard", F.posexplode(F.arrays_zip("items", "learned")).alias("at", "i"))
+        .select("shard", "at", F.col("i.items").alias("item"), F.col("i.learned").cast("long").alias("n"))
+        .select("shard", "at", "item", F.sum("n").over(same).alias("count"),
+                (F.min("shard").over(same) == F.col("shard")).alias("first")), "items")
+    learned = items.where("first AND count > 0").select("item", "count")
+    totals = learned.where(F.substring("item", 1, 1) != F.lit(b" ")).agg(
+        F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     ends = docs.where("NOT held_out").count()
     distinct, tokens = totals[0] + (ends > 0), totals[1] + ends
 
     n_slots = min(max(1 << int(distinct).bit_length(), LEAST_SLOTS), MOST_SLOTS)
-    model = train_mixer(shards, count_contexts(shards, n_slots))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(train_mixer(learned, count_contexts(learned, n_slots)))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item = batch.column("item").dictionary_encode()
+            log2 = log2_of_items(shared.value, item.dictionary.to_pylist())[item.indices.to_numpy()]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["item"]).columns, pa.array(log2)],
+                                             ["shard", "at", "count", "log2"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, texts, shard in _shards(batches):
-            counts = np.append(row["known"].values.to_numpy() if row["known"].is_valid else [], ends)
-            share = np.log10((counts + 0.1) / (tokens + 0.1 * (distinct + 1)))
-            log2 = shard.log2(shared.value)
-            n_tokens = np.diff(np.append(shard.starts, len(shard.full)))
-            yield pa.RecordBatch.from_arrays([
-                *texts.flatten(), pa.array(n_tokens), pa.array(np.add.reduceat((counts > 0).astype(np.int64)[shard.full], shard.starts)),
-                pa.array(np.full(len(n_tokens), tokens, np.int64)),
-                pa.array(np.add.reduceat(share[shard.full], shard.starts)), pa.array(log2 * np.log10(2)),
-                pa.array(-log2 / np.add.reduceat(shard.sizes[shard.full], shard.starts))],
-                [*(f.name for f in texts.type), *(m.split(" ")[0] for m in measures)])
+        for batch in batches:
+            for row in ({c: batch.column(c)[i] for c in batch.schema.names} for i in range(batch.num_rows)):
+                planes, sizes, edges = (np.frombuffer(row[c].as_buffer(), kind) for c, kind in (
+                    ("tokens", np.uint8), ("sizes", "<i4"), ("edges", "<u4")))
+                full, joint, _ = _in_turn(np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel(),
+                                          sizes, edges)
+                known = row["known"].values.flatten() if row["known"].is_valid else [pa.array([])] * 3
+                counts = np.append(known[1].to_numpy()[:len(edges) - 1], ends)
+                words, joints = np.split(known[2].to_numpy(), [len(edges) - 1])
+                share = np.log10((counts + 0.1) / (tokens + 0.1 * (distinct + 1)))
+                length = np.append(np.frombuffer(row["lengths"].as_buffer(), "<i4"), 1)
+                starts = np.cumsum(sizes + 1) - sizes - 1
+
+                def per_doc(values: np.ndarray) -> np.ndarray:
+                    return np.add.reduceat(values, starts)
+                log2 = per_doc(np.append(words, 0)[full] + joints[joint])
+                texts = row["docs"].values
+                yield pa.RecordBatch.from_arrays([
+                    *texts.flatten(), pa.array(sizes.astype(np.int64) + 1),
+                    pa.array(per_doc((counts > 0).astype(np.int64)[full])),
+                    pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(per_doc(share[full])),
+                    pa.array(log2 * np.log10(2)), pa.array(-log2 / per_doc(length[full]))],
+                    [*(f.name for f in texts.type), *(m.split(" ")[0] for m in measures)])
     measures = ["n_tokens long", "n_known long", "train_tokens long", "base_score double", "score double",
                 "bits_per_byte double"]
+    known = items.drop("first").select("shard", "at", "count", "item").mapInArrow(
+        weigh, "shard long, at int, count long, log2 double").groupBy("shard").agg(
+        F.sort_array(F.collect_list(F.struct("at", "count", "log2"))).alias("known"))
     given = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema]
-    return shards.drop("learned").join(known.select("shard", "known"), "shard", "left") \
+    return shards.drop("learned", "items").join(known, "shard", "left") \
         .mapInArrow(score, ", ".join([*given, *measures]))
 
 
