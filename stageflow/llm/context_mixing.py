@@ -26,8 +26,11 @@ from stageflow.llm.term_matrix import Numbers, one_row, slices, write_shards
 from stageflow.session import cut_lineage
 
 PREDICTORS = 5
-# Slots of the table follow the number of distinct words, between these bounds.
-LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 24
+# Each has a quarter of the table, but for the two shortest contexts, which share one.
+# So contexts that overfill theirs do not blur the others.
+QUARTERS = (0, 0, 1, 2, 3)
+# Slots of the table: so many for each distinct word, between these bounds.
+SLOTS_PER_WORD, LEAST_SLOTS, MOST_SLOTS = 16, 1 << 16, 1 << 22
 COUNT_BLOCK = 1 << 14
 # Words are spelled in stretches of at most so many bytes, and about so many at once.
 STRETCH, SPELLED = 1024, 1 << 12
@@ -36,6 +39,7 @@ OPENING = 2
 PRIOR, RATE, KEPT = 0.1, 0.3, 0.98
 GATES = 15
 LEVELS = 25
+SHARD_BYTES = 12 << 20
 END = b"\n"
 MIX = np.random.default_rng(11).integers(1, 1 << 62, PREDICTORS + 2, dtype=np.uint64) * 2 + 1
 POWERS = np.cumprod(np.full(STRETCH + 2, MIX[-1], np.uint64))
@@ -67,7 +71,7 @@ def spell(parts: list[bytes], skip: np.ndarray, before: np.ndarray, n_slots: int
     """
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SPELLED)) + 1
-    shift = np.uint64(64 - n_slots.bit_length() + 1)
+    shift = np.uint64(64 - n_slots.bit_length() + 3)
     for a, z in zip([0, *cuts], [*cuts, len(parts)]):
         raw = np.frombuffer(b"".join(parts[a:z]), np.uint8)
         n = sizes[a:z]
@@ -90,7 +94,7 @@ def spell(parts: list[bytes], skip: np.ndarray, before: np.ndarray, n_slots: int
         slots = []
         for k, context in enumerate(contexts):
             h = ((context[kept] + np.uint64(k + 1)) * MIX[k])[:, None] + node.astype(np.uint64) * MIX[PREDICTORS]
-            slots.append(((h ^ h >> np.uint64(31)) * MIX[k] >> shift).astype(np.int64))
+            slots.append(((h ^ h >> np.uint64(31)) * MIX[k] >> shift).astype(np.int64) + QUARTERS[k] * n_slots // 4)
         yield Bits(owner[kept], value >> np.arange(7, -1, -1) & 1, node, slots)
 
 
@@ -175,7 +179,7 @@ def _in_turn(tokens: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> tuple[
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SHARD_BYTES):
         numbers, found, sizes = Numbers(), [], []
         for text in batch.column("text").to_pylist():
             words = (text or "").encode().lower().split()
@@ -318,7 +322,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ends = docs.where("NOT held_out").count()
     distinct, tokens = totals[0] + (ends > 0), totals[1] + ends
 
-    n_slots = min(max(1 << int(distinct).bit_length(), LEAST_SLOTS), MOST_SLOTS)
+    n_slots = min(max(1 << int(SLOTS_PER_WORD * distinct).bit_length(), LEAST_SLOTS), MOST_SLOTS)
     shared = docs.sparkSession.sparkContext.broadcast(train_mixer(learned, count_contexts(learned, n_slots)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
