@@ -39,7 +39,9 @@ OPENING = 2
 PRIOR, RATE, KEPT = 0.1, 0.3, 0.98
 GATES = 15
 LEVELS = 25
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 20 << 20
+FOUND = np.dtype([("at", "<i4"), ("log2", "<f4"), ("count", "<i8")])
+FOUND_ROWS = 1 << 20
 END = b"\n"
 MIX = np.random.default_rng(11).integers(1, 1 << 62, PREDICTORS + 2, dtype=np.uint64) * 2 + 1
 POWERS = np.cumprod(np.full(STRETCH + 2, MIX[-1], np.uint64))
@@ -325,12 +327,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_slots = min(max(1 << int(SLOTS_PER_WORD * distinct).bit_length(), LEAST_SLOTS), MOST_SLOTS)
     shared = docs.sparkSession.sparkContext.broadcast(train_mixer(learned, count_contexts(learned, n_slots)))
 
+    def packed(rows: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """What was found for the items, together for each shard."""
+        if rows:
+            shard, found = map(np.concatenate, zip(*rows))
+            order = np.argsort(shard, kind="stable")
+            keys, first = np.unique(shard[order], return_index=True)
+            yield pa.RecordBatch.from_pydict({
+                "shard": keys, "found": [x.tobytes() for x in np.split(found[order], first[1:])]})
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for batch in batches:
             item = batch.column("item").dictionary_encode()
-            log2 = log2_of_items(shared.value, item.dictionary.to_pylist())[item.indices.to_numpy()]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["item"]).columns, pa.array(log2)],
-                                             ["shard", "at", "count", "log2"])
+            found = np.empty(batch.num_rows, FOUND)
+            found["at"], found["count"] = batch.column("at").to_numpy(), batch.column("count").to_numpy()
+            found["log2"] = log2_of_items(shared.value, item.dictionary.to_pylist())[item.indices.to_numpy()]
+            rows.append((batch.column("shard").to_numpy(), found))
+            held += len(found)
+            if held >= FOUND_ROWS:
+                yield from packed(rows)
+                rows, held = [], 0
+        yield from packed(rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -339,9 +357,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     ("tokens", np.uint8), ("sizes", "<i4"), ("edges", "<u4")))
                 full, joint, _ = _in_turn(np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel(),
                                           sizes, edges)
-                known = row["known"].values.flatten() if row["known"].is_valid else [pa.array([])] * 3
-                counts = np.append(known[1].to_numpy()[:len(edges) - 1], ends)
-                words, joints = np.split(known[2].to_numpy(), [len(edges) - 1])
+                found = np.frombuffer(b"".join(row["known"].as_py()), FOUND)
+                counts, weights = np.empty(len(found), np.int64), np.empty(len(found))
+                counts[found["at"]], weights[found["at"]] = found["count"], found["log2"]
+                counts = np.append(counts[:len(edges) - 1], ends)
+                words, joints = np.split(weights, [len(edges) - 1])
                 share = np.log10((counts + 0.1) / (tokens + 0.1 * (distinct + 1)))
                 length = np.append(np.frombuffer(row["lengths"].as_buffer(), "<i4"), 1)
                 starts = np.cumsum(sizes + 1) - sizes - 1
@@ -358,11 +378,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     [*(f.name for f in texts.type), *(m.split(" ")[0] for m in measures)])
     measures = ["n_tokens long", "n_known long", "train_tokens long", "base_score double", "score double",
                 "bits_per_byte double"]
-    known = items.drop("first").select("shard", "at", "count", "item").mapInArrow(
-        weigh, "shard long, at int, count long, log2 double").groupBy("shard").agg(
-        F.sort_array(F.collect_list(F.struct("at", "count", "log2"))).alias("known"))
+    known = items.select("shard", "at", "count", "item").mapInArrow(weigh, "shard long, found binary") \
+        .groupBy("shard").agg(F.collect_list("found").alias("known"))
     given = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema]
-    return shards.drop("learned", "items").join(known, "shard", "left") \
+    return shards.drop("learned", "items").join(known, "shard") \
         .mapInArrow(score, ", ".join([*given, *measures]))
 
 
