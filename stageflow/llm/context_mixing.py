@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stageflow.llm.term_matrix import Numbers, one_row, slices, write_shards
+from stageflow.llm.term_matrix import Numbers, from_planes, one_row, planes, slices, write_shards
 from stageflow.session import cut_lineage
 
 PREDICTORS = 5
@@ -159,11 +159,6 @@ def log2_of_items(model: Model, items: list[bytes]) -> np.ndarray:
     return sums
 
 
-def _planes(numbers: np.ndarray) -> np.ndarray:
-    """32-bit numbers with their high bytes together, which compress well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-
-
 def _in_turn(tokens: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words with an end after each document, each one's number among the joints of neighbours, and these joints.
 
@@ -197,7 +192,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.drop_columns(["text"])
         yield one_row({
             "docs": pa.StructArray.from_arrays(docs.columns, docs.schema.names),
-            "sizes": sizes.astype("<i4"), "tokens": _planes(tokens), "edges": edges,
+            "sizes": sizes.astype("<i4"), "tokens": planes(tokens), "edges": edges,
             "lengths": np.fromiter(map(len, words), "<i4", len(words)) + 1,
             "items": pa.array(words + [b" " + j.to_bytes(4, "little") for j in joints.tolist()], pa.binary()),
             "learned": pa.array(times, pa.int32())})
@@ -353,10 +348,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in ({c: batch.column(c)[i] for c in batch.schema.names} for i in range(batch.num_rows)):
-                planes, sizes, edges = (np.frombuffer(row[c].as_buffer(), kind) for c, kind in (
-                    ("tokens", np.uint8), ("sizes", "<i4"), ("edges", "<u4")))
-                full, joint, _ = _in_turn(np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel(),
-                                          sizes, edges)
+                sizes, edges = (np.frombuffer(row[c].as_buffer(), kind) for c, kind in (
+                    ("sizes", "<i4"), ("edges", "<u4")))
+                full, joint, _ = _in_turn(from_planes(row["tokens"].as_buffer()), sizes, edges)
                 found = np.frombuffer(b"".join(row["known"].as_py()), FOUND)
                 counts, weights = np.empty(len(found), np.int64), np.empty(len(found))
                 counts[found["at"]], weights[found["at"]] = found["count"], found["log2"]

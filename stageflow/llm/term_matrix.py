@@ -47,6 +47,16 @@ def one_row(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
         list(columns))
 
 
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """32-bit numbers with their high bytes together, which compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+
+
+def from_planes(packed: bytes | pa.Buffer) -> np.ndarray:
+    """The numbers packed by ``planes``."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def write_shards(shards: DataFrame, name: str) -> DataFrame:
     """Shards written to the shared folder, each with a number (``shard``)."""
     path = scratch_path(shards.sparkSession, name)
@@ -69,14 +79,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.drop_columns(["text"])
         yield one_row({
             "docs": pa.StructArray.from_arrays(docs.columns, docs.schema.names),
-            "starts": starts.astype("<i4"), "local": term.astype("<i4"),
+            "starts": starts.astype("<i4"), "local": planes(term),
             "counts": counts.astype("<i4"), "words": pa.array(list(numbers), pa.binary())})
 
 
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces each shard's own word numbers by those of the dictionary."""
     for batch in batches:
-        terms = [b"" if known is None else np.asarray(known, "<i8")[np.frombuffer(local, "<i4")].tobytes()
+        terms = [b"" if known is None else np.asarray(known, "<i8")[from_planes(local)].tobytes()
                  for known, local in zip(map(_numbers, batch.column("known")),
                                          batch.column("local").to_pylist())]
         yield pa.RecordBatch.from_arrays(
