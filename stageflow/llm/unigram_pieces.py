@@ -19,14 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from stageflow.session import cut_lineage
 
 CHUNK = 1 << 16
-CACHED_WORDS = 400_000
+# Words remembered by a worker, none longer than so many characters.
+CACHED_WORDS, CACHED_LENGTH = 150_000, 40
+ENCODED_ROWS = 256
 UNKNOWN_PENALTY = 10
 NEVER = -(1 << 62)
 # A word starts with its spaces; no piece may hold a space behind another character.
@@ -95,7 +99,11 @@ class Pieces:
     def _word(self, word: str) -> bytes:
         found = self.cache.get(word)
         if found is None:
-            found = self.cache[word] = self.trace(word, self.search(word, [0], len(word))[1], len(word))[1]
+            found = self.trace(word, self.search(word, [0], len(word))[1], len(word))[1]
+            if len(word) <= CACHED_LENGTH:
+                if len(self.cache) >= CACHED_WORDS:
+                    self.cache.clear()
+                self.cache[word] = found
         return found
 
     def _parts(self, text: str, cut: int) -> tuple[str, list[str], str]:
@@ -218,29 +226,43 @@ def _encode_long(docs: DataFrame, shared, chunk: int) -> DataFrame:
         F.flatten(F.sort_array(F.collect_list(F.struct("at", "ids")))["ids"]).alias("token_ids"))
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK,
+                     verify: bool = False) -> DataFrame:
     """The rows of ``docs`` with token_ids and n_tokens, which replace columns of these names.
 
     Texts of ``chunk`` characters or more are encoded in chunks. Null and empty texts
-    have no tokens. ``model_file`` defaults to the vocabulary in ``TOKENIZER_DIR``.
+    have no tokens. ``model_file`` defaults to the vocabulary in ``TOKENIZER_DIR``. With
+    ``verify``, decodes_to_text tells whether the ids give the text again.
     """
     pieces = Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(_ids([shared.value.encode(t) for t in texts]))
-            if len(shared.value.cache) > CACHED_WORDS:
-                shared.value.cache.clear()
-
-    docs = docs.drop("token_ids", "n_tokens")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, ENCODED_ROWS):
+                batch = whole.slice(first, ENCODED_ROWS)
+                texts = batch.column("text").to_pylist()
+                packed = [shared.value.encode(t) for t in texts]
+                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+                added = {"token_ids": pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))}
+                if verify:
+                    added["decodes_to_text"] = pa.array(
+                        [shared.value.decode(ids) == (t or "") for ids, t in zip(_ids(packed), texts)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
+
+    docs = docs.drop("token_ids", "n_tokens", *["decodes_to_text"] * verify)
+    out = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())),
+                      *[StructField("decodes_to_text", BooleanType())] * verify])
     is_long = F.coalesce(F.length("text") >= chunk, F.lit(False))
     long = cut_lineage(docs.where(is_long).select(F.monotonically_increasing_id().alias("row"), F.struct(
         *docs.columns).alias("doc")), "long-texts")
-    encoded = long.join(_encode_long(long.select("row", "doc.text"), shared, chunk), "row")
-    return docs.where(~is_long).withColumn("token_ids", encode("text")) \
-        .unionByName(encoded.select("doc.*", "token_ids")) \
+    encoded = long.join(_encode_long(long.select("row", "doc.text"), shared, chunk), "row").select(
+        "doc.*", "token_ids")
+    if verify:
+        encoded = encoded.withColumn("decodes_to_text", decoded(
+            F.col("token_ids"), pieces, docs.sparkSession) == F.col("text"))
+    return docs.where(~is_long).mapInArrow(encode, out).unionByName(encoded) \
         .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
@@ -256,9 +278,5 @@ def decoded(token_ids: Column, pieces: Pieces, spark: SparkSession) -> Column:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    back = decoded(F.col("token_ids"), Pieces(model_file), spark)
-    return encode_documents(docs, model_file).select(
-        "doc_id", "n_tokens", "token_ids",
-        (back == F.coalesce("text", F.lit(""))).alias("decodes_to_text"))
+    return encode_documents(docs, verify=True).select("doc_id", "n_tokens", "token_ids", "decodes_to_text")
