@@ -184,12 +184,16 @@ def redact_documents(docs: DataFrame, model: MarkovModel | None = None) -> DataF
     Columns and rows are kept; n_chars, where present, follows the new text.
     """
     model = model or train_model(labelled_samples(docs))
-    out = with_secrets(docs.withColumn("__old", F.col("text")).drop("secrets"), model) \
-        .withColumn("text", redact(F.col("__old"), F.col("secrets")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text"))
-                             .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    own = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
+    out = with_secrets(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text"), model) \
+        .withColumn("masked", redact(F.col("text"), F.col("secrets")))
+    for i, c in enumerate(docs.columns):
+        if c == "text":
+            own[i] = F.col("masked").alias(c)
+        elif c == "n_chars":
+            own[i] = F.when(F.size("secrets") > 0, F.length("masked")).otherwise(F.col("doc.n_chars")) \
+                .cast(docs.schema[c].dataType).alias(c)
+    return out.select(own)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
