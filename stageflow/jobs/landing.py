@@ -22,6 +22,7 @@ from stageflow.operators import gate as gt
 from stageflow.operators import ledger as lg
 from stageflow.operators import profiles as pf
 from stageflow.operators import records as rc
+from stageflow.plans import feed_load as fl
 from stageflow.plans import staging_load as sl
 from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
 from stageflow.sources import staging as st
@@ -231,6 +232,19 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target)
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a revised column map would do for the quarantined lines."""
+    revised = load_specs(Tables(spark, data_dir).column_map_revised)
+    return sl.reload_report(spark, quarantine_rejected_records(spark, data_dir), revised)
+
+
+def configured_feed_load(spark: SparkSession, data_dir: str, output_pattern: str = fl.OUTPUT_PATTERN,
+                         out_dir: str | None = None) -> DataFrame:
+    """Call records of all partners, each read in its own format."""
+    t = Tables(spark, data_dir)
+    return fl.load_feeds(t.partner_lines, t.feed_formats, out_dir, output_pattern).records
+
+
 def rejected_records_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.rejected_records_summary(quarantine_rejected_records(spark, data_dir))
 

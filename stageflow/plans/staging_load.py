@@ -152,6 +152,22 @@ def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, Tabl
         return dict(pool.map(one, chosen))
 
 
+def reload_report(spark: SparkSession, quarantined: DataFrame,
+                  revised: dict[str, TableSpec]) -> DataFrame:
+    """Which quarantined lines would load under a revised column map, and what still stops the others.
+
+    ``quarantined`` has file_path, line_no, table_name, column_name and value. Whole lines
+    are converted again; nothing but an intermediate copy is written.
+    """
+    tables = [r.table_name for r in quarantined.select("table_name").distinct().collect()]
+    again = [c.select("file_path", "line_no", F.col("fail_pos").isNull().alias("would_load"),
+                      F.col("fail_column").alias("new_column"))
+             for c in convert_staged(spark, quarantined, revised, tables).values()]
+    again = _union(again, "file_path string, line_no bigint, would_load boolean, new_column string")
+    return quarantined.join(again, ["file_path", "line_no"]).select(
+        "file_path", "line_no", "table_name", F.col("column_name").alias("old_column"), "would_load", "new_column")
+
+
 def accepted_rows(converted: DataFrame, spec: TableSpec, batch_id: str, user_id: str,
                   source_system: str, run_ts: _dt.datetime,
                   file_column: str | None = None) -> DataFrame:
