@@ -25,6 +25,7 @@ from stageflow.operators import records as rc
 from stageflow.plans import feed_load as fl
 from stageflow.plans import staging_load as sl
 from stageflow.session import broadcast_if_small, cut_lineage, scratch_path
+from stageflow.sources import sorted_files as sf
 from stageflow.sources import staging as st
 from stageflow.sources.tables import Tables, listed_widths, load_specs, parse_table_list
 
@@ -223,6 +224,32 @@ def staged_usage_events(spark: SparkSession, data_dir: str,
     return sl.read_staging(spark, res.target_dir, "USAGE_EVENT", res.run_id)
 
 
+def strict_staging_load(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """A load in which one badly named file stops its table before any row is written."""
+    return sl.table_report(_load(spark, data_dir, run_ts, out_dir, strict=True))
+
+
+def sorted_bulk_write(spark: SparkSession, data_dir: str,
+                      partition_by: tuple[str, ...] = ("data_date", "event_type"),
+                      sort_by: tuple[str, ...] = ("subscriber_id", "start_time"),
+                      run_ts: _dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Usage rows of one load, written partitioned and sorted; rows and subscribers per partition."""
+    run_ts, t = run_ts or _now(), Tables(spark, data_dir)
+    res = _load(spark, data_dir, run_ts, None, write=False)
+    specs = load_specs(t.column_map)
+    none = t.extract_lines.limit(0).withColumn("table_name", F.lit("USAGE_EVENT"))
+    converted = res.converted if "USAGE_EVENT" in res.converted else sl.convert_staged(
+        spark, none, specs, ["USAGE_EVENT"])
+    rows = sl.accepted_rows(converted["USAGE_EVENT"], specs["USAGE_EVENT"], res.batch_id, "stageflow",
+                            "LANDING", run_ts)
+    written = sf.write_sorted(rows, out_dir or scratch_path(spark, "sorted-usage"), res.batch_id,
+                              partition_by, sort_by)
+    return written.groupBy(*partition_by).agg(
+        F.count("*").alias("rows_written"), F.min("subscriber_id").alias("min_subscriber_id"),
+        F.max("subscriber_id").alias("max_subscriber_id"))
+
+
 def quarantine_rejected_records(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Lines of loaded or failed files that do not convert (also written as a table)."""

@@ -27,7 +27,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -211,12 +211,17 @@ def staged_count(spark: SparkSession, target_dir: str, table: str, run_id: str)
 def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.datetime,
                        target_dir: str | None, user_id: str = "stageflow",
                        source_system: str = "LANDING",
-                       on_step: Callable[[str], None] | None = None) -> LoadResult:
+                       on_step: Callable[[str], None] | None = None,
+                       strict: bool = False) -> LoadResult:
     """Run one staging load and return its verdicts (one row per candidate file).
 
     With ``target_dir`` None nothing is written and the verdicts are only
     computed. ``on_step`` is called after each commit with a step name
     (``data:<TABLE>``, ``quarantine``, ``ledger``, ``history``).
+
+    With ``strict`` a badly named file of new content stops its whole table: the
+    table's other fresh files get the outcome ``held``, nothing of them is written,
+    and a later run can load them.
     """
     widths = listed_widths(inputs.load_list)
     specs = load_specs(inputs.column_map)
@@ -235,6 +240,8 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
     ledger = effective_state(spark, inputs.ledger, target_dir, LEDGER_DIR, exclude_run=run_id)
 
     gate = gt.file_gate(spark, inputs.files, inputs.lines, widths, ledger)
+    if strict:
+        gate = hold_tables(gate)
     fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                             "extract_ts", "data_date")
     # The lines of fresh files are staged once, by table, in the shared folder.
@@ -305,6 +312,34 @@ def staging_load_batch(spark: SparkSession, inputs: LoadInputs, run_ts: _dt.date
                       fresh_lines, converted)
 
 
+def _badly_named() -> Column:
+    return ~F.col("valid_name") & ~F.col("in_ledger")
+
+
+def hold_tables(gate: DataFrame) -> DataFrame:
+    """The gate with the fresh files of every table that has a badly named new file ``held``."""
+    stopped = gate.filter(_badly_named()).select("table_name", F.lit(True).alias("stopped")).distinct()
+    held = (F.col("verdict") == "fresh") & F.col("stopped").isNotNull()
+    return gate.join(stopped, "table_name", "left").withColumn(
+        "verdict", F.when(held, F.lit("held")).otherwise(F.col("verdict"))).drop("stopped")
+
+
+def table_report(result: LoadResult) -> DataFrame:
+    """Per listed table of a strict load: its status, candidates, first bad file and rows loaded.
+
+    ``status`` is ``no_files`` without candidates, ``failed`` where a badly named file
+    stopped the table, else ``loaded``.
+    """
+    bad = result.gate.filter(_badly_named()).groupBy("table_name").agg(F.min("file_path").alias("bad_file"))
+    tables = result.verdicts.groupBy("table_name").agg(
+        F.count("file_path").alias("n_files"), F.sum("inserted").alias("inserted"))
+    status = (F.when(F.col("n_files") == 0, "no_files").when(F.col("bad_file").isNotNull(), "failed")
+              .otherwise("loaded"))
+    return tables.join(bad, "table_name", "left").select(
+        "table_name", status.alias("status"), "n_files", "bad_file",
+        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("rows_inserted"))
+
+
 def ledger_rows(verdicts: DataFrame, batch_id: str, run_ts: _dt.datetime) -> DataFrame:
     """The ledger rows a load appends: each candidate's checksum and outcome."""
     return (verdicts.filter(F.col("file_path").isNotNull())
