@@ -287,6 +287,21 @@ def test_log_consolidation_cases(spark):
         "Error retrieving task logs!\n\n")
 
 
+def test_each_log_file_bears_its_name(spark, tmp_dir):
+    names = ["j 1_job_1_allTasks.log", "a:b=c%20_job_2_allTasks.log", "Köln/x_job_3_allTasks.log"]
+    stored = [n.replace("/", "%2F").replace(":", "%3A") for n in names]
+    for text in ("first, longer\n\n", "new\n\n"):
+        logs = spark.createDataFrame([(n, text + n + "\n") for n in names] + [(None, "x\n")],
+                                     "file_name string, log string")
+        lg.write_job_logs(logs, tmp_dir)
+        found = {n for n in os.listdir(tmp_dir) if not n.startswith(".")}
+        assert found == set(stored)
+        for n, name in zip(names, stored):
+            with open(os.path.join(tmp_dir, name), encoding="utf-8") as f:
+                assert f.read() == text + n + "\n"
+    assert spark.read.text(tmp_dir).count() == 9
+
+
 def test_log_summary_counts_attempts(spark):
     # Made-up attempts: one is listed under two job names, one has no number at its end.
     html = "<html><body><p>ERROR one</p><p>fine</p></body></html>"
