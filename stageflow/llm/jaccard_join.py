@@ -31,7 +31,8 @@ SHINGLE = 5
 SHARE, WHOLE = 80, 100
 LARGEST_SMALL_SET = 12
 ORDER_SAMPLE = 32
-COMMON_SHARE = 500
+SAMPLED_COMMON = 3
+MOST_COMMON = 1_000_000
 PIVOT_ROUNDS = 3
 DEALT = 64
 BYTE_CODES, PLACE_CODES = (np.random.default_rng(n).integers(1, 1 << 62, n, dtype=np.uint64) * 2 + 1
@@ -129,9 +130,10 @@ def plan_keys(docs: DataFrame) -> Keys:
     """Chooses the boundary, and the shingles to put last in every set's order.
 
     Both only steer the work, never the result, so they come from one document in
-    ``ORDER_SAMPLE``. Shingles of more than one sampled document in ``COMMON_SHARE``
-    are common; by the mean size of a set, there are a bounded number of these. A
-    small set costs its subset keys, a large one its list entries times the
+    ``ORDER_SAMPLE``. Shingles of more than ``SAMPLED_COMMON`` sampled documents are
+    common, whatever the size of the corpus, so that lists do not grow with it. Where
+    these would be more than ``MOST_COMMON``, the number of documents is doubled until
+    they fit. A small set costs its subset keys, a large one its list entries times the
     documents it meets in each.
     """
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +146,9 @@ def plan_keys(docs: DataFrame) -> Keys:
     counted = cut_lineage(sample.distinct().mapInPandas(sampled, "n int, s long").groupBy("s").agg(
         F.count("*").alias("docs"), F.min("n").alias("n")).where(
             f"docs > 1 OR n <= {LARGEST_SMALL_SET}"), "shingle-counts")
-    least = max(3, sample.count() // COMMON_SHARE)
+    steps = [SAMPLED_COMMON << i for i in range(40)]
+    found = counted.agg(*[F.count_if(F.col("docs") > n) for n in steps]).first()
+    least = next(n for n, keys in zip(steps, found) if keys <= MOST_COMMON)
     common = counted.where(F.col("docs") > least).select("s").toPandas()["s"].to_numpy(np.int64)
     sizes = {r["n"]: (r["sets"] / r["n"], r["met"]) for r in counted.where(
         f"n <= {LARGEST_SMALL_SET}").groupBy("n").agg(
