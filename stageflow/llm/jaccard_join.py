@@ -6,9 +6,12 @@ keys. A large set enters the inverted lists of its rarest shingles, so many that
 two similar sets must meet in one. The size where one way takes over from the
 other is chosen by what each would cost.
 
-Members of a list are first compared with a pivot, which joins a group of near
+Members of a list are first compared with a few pivots, which joins a group of near
 copies without comparing all its pairs. Only lists whose members still belong to
-different groups are then compared pair by pair, so no link is lost.
+different groups are then compared pair by pair, so no link is lost. Two bounds keep
+those pairs few: where in both sets the shared shingle stands, and how many marks of
+the sets differ. A mark is the parity of the shingles in one of 256 buckets, so sets
+differ in at least as many shingles as in marks.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
@@ -30,11 +33,12 @@ SHINGLE = 5
 # Least similarity, as the fraction SHARE / WHOLE.
 SHARE, WHOLE = 80, 100
 LARGEST_SMALL_SET = 12
-ORDER_SAMPLE = 32
-SAMPLED_COMMON = 3
+ORDER_SAMPLE = 16
 MOST_COMMON = 1_000_000
 PIVOT_ROUNDS = 3
-DEALT = 64
+PIVOTS = 8
+SAMPLED_HOT, DEALT = 500, 64
+MARKS = 256
 BYTE_CODES, PLACE_CODES = (np.random.default_rng(n).integers(1, 1 << 62, n, dtype=np.uint64) * 2 + 1
                            for n in (1 << 8, 1 << 16))
 MIX = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * 2 + 1
@@ -91,21 +95,38 @@ def listed(n: int) -> int:
     return n - -(-SHARE * n // WHOLE) + 1
 
 
+def set_marks(s: np.ndarray) -> np.ndarray:
+    """The parity of a set's shingles in each of ``MARKS`` buckets, as 64-bit numbers."""
+    odd = np.bincount((s % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 @dataclass
 class Keys:
-    """How sets turn into the keys under which similar sets meet."""
+    """How sets turn into the keys under which similar sets meet.
+
+    ``common`` holds frequent shingles in ascending order, ``met`` how often each was
+    counted. A set's order goes from its rarest shingle to its most frequent.
+    """
 
     boundary: int
     common: np.ndarray
+    met: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
-    def is_common(self, s: np.ndarray) -> np.ndarray:
+    def frequency(self, s: np.ndarray) -> np.ndarray:
+        """How often each shingle was counted; 0 for rare ones."""
         if not len(self.common):
-            return np.zeros(len(s), bool)
-        return self.common[np.minimum(np.searchsorted(self.common, s), len(self.common) - 1)] == s
+            return np.zeros(len(s), np.int64)
+        at = np.minimum(np.searchsorted(self.common, s), len(self.common) - 1)
+        return np.where(self.common[at] == s, self.met[at], 0)
 
-    def of(self, s: np.ndarray) -> np.ndarray:
-        """Subset keys of a small set, and the rarest shingles of one that a large set may match."""
-        n, out = len(s), []
+    def placed(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of a set, and the place of each in the set's order.
+
+        Small sets have subset keys, at place 0. Sets that a large one may match also
+        have their rarest shingles.
+        """
+        n, out, places = len(s), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         if 0 < n <= self.boundary:
             for other in range(-(-SHARE * n // WHOLE), min(self.boundary, WHOLE * n // SHARE) + 1):
                 size = least_overlap(n, other)
@@ -115,10 +136,16 @@ class Keys:
                     for i in range(size):
                         total = _mixed(total * MIX[i] + s[picks[:, i]])
                     out.append(total)
+                    places.append(np.zeros(len(total), np.int64))
         if n > self.boundary or WHOLE * n >= SHARE * (self.boundary + 1):
-            common = self.is_common(s)
-            out.append(np.concatenate([s[~common], s[common]])[:listed(n)])
-        return np.unique(np.concatenate(out)) if out else np.empty(0, np.uint64)
+            out.append(s[np.argsort(self.frequency(s), kind="stable")][:listed(n)])
+            places.append(np.arange(len(out[-1])))
+        found, first = np.unique(np.concatenate(out), return_index=True)
+        return found, np.concatenate(places)[first]
+
+    def of(self, s: np.ndarray) -> np.ndarray:
+        """The keys of a set."""
+        return self.placed(s)[0]
 
 
 def _subset_keys(n: int, boundary: int) -> int:
@@ -130,10 +157,9 @@ def plan_keys(docs: DataFrame) -> Keys:
     """Chooses the boundary, and the shingles to put last in every set's order.
 
     Both only steer the work, never the result, so they come from one document in
-    ``ORDER_SAMPLE``. Shingles of more than ``SAMPLED_COMMON`` sampled documents are
-    common, whatever the size of the corpus, so that lists do not grow with it. Where
-    these would be more than ``MOST_COMMON``, the number of documents is doubled until
-    they fit. A small set costs its subset keys, a large one its list entries times the
+    ``ORDER_SAMPLE``. Shingles of more than one sampled document are ordered by their
+    number of documents. Where these would be more than ``MOST_COMMON``, the least
+    number is doubled until they fit. A small set costs its subset keys, a large one its list entries times the
     documents it meets in each.
     """
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,10 +172,12 @@ def plan_keys(docs: DataFrame) -> Keys:
     counted = cut_lineage(sample.distinct().mapInPandas(sampled, "n int, s long").groupBy("s").agg(
         F.count("*").alias("docs"), F.min("n").alias("n")).where(
             f"docs > 1 OR n <= {LARGEST_SMALL_SET}"), "shingle-counts")
-    steps = [SAMPLED_COMMON << i for i in range(40)]
+    steps = [1 << i for i in range(40)]
     found = counted.agg(*[F.count_if(F.col("docs") > n) for n in steps]).first()
     least = next(n for n, keys in zip(steps, found) if keys <= MOST_COMMON)
-    common = counted.where(F.col("docs") > least).select("s").toPandas()["s"].to_numpy(np.int64)
+    common = counted.where(F.col("docs") > least).select("s", "docs").toPandas()
+    values = common["s"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(values)
     sizes = {r["n"]: (r["sets"] / r["n"], r["met"]) for r in counted.where(
         f"n <= {LARGEST_SMALL_SET}").groupBy("n").agg(
             F.sum("docs").alias("sets"), F.avg("docs").alias("met")).collect()}
@@ -158,11 +186,12 @@ def plan_keys(docs: DataFrame) -> Keys:
         return sum(sets * (_subset_keys(n, boundary) if n <= boundary else
                            listed(n) * met * ORDER_SAMPLE)
                    for n, (sets, met) in sizes.items())
-    return Keys(min(range(LARGEST_SMALL_SET + 1), key=cost), np.sort(common.view(np.uint64)))
+    return Keys(min(range(LARGEST_SMALL_SET + 1), key=cost), values[order],
+                common["docs"].to_numpy(np.int64)[order])
 
 
 def _describe(docs: DataFrame, keys: Keys) -> DataFrame:
-    """Per row: node (hash of its set), n_shingles, keys, which of them are common, packed text."""
+    """Per row: node (hash of its set), n_shingles, keys with place and heat, marks, packed text."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,17 +200,19 @@ def _describe(docs: DataFrame, keys: Keys) -> DataFrame:
                 batch = whole.iloc[first:first + 1000]
                 texts = [(t or "").encode() for t in batch["text"]]
                 sets = [shingles(t) for t in texts]
-                keys = [shared.value.of(s) for s in sets]
+                keys = [shared.value.placed(s) for s in sets]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].astype("Int64"),
                     "node": [int(_mixed(s * MIX[7]).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                     "n_shingles": [len(s) for s in sets],
-                    "keys": [k.view(np.int64) for k in keys],
-                    "common": [k[shared.value.is_common(k)].view(np.int64) for k in keys],
+                    "keys": [k.view(np.int64) for k, _ in keys],
+                    "places": [places for _, places in keys],
+                    "hot": [k[shared.value.frequency(k) > SAMPLED_HOT].view(np.int64) for k, _ in keys],
+                    "marks": [set_marks(s) for s in sets],
                     "packed": [zlib.compress(t, 1) for t in texts]})
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        describe, "doc_id long, node long, n_shingles long, keys array<long>, common array<long>, "
-        "packed binary")
+        describe, "doc_id long, node long, n_shingles long, keys array<long>, places array<int>, "
+        "hot array<long>, marks array<long>, packed binary")
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -232,16 +263,40 @@ def connect(links: DataFrame) -> DataFrame:
         known = state
 
 
-def _open_lists(lists: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Entries of lists that hold several groups, each with its group and a pivot of the list."""
-    named = lists.select("key", "node", "n").join(groups, "node", "left") \
-        .withColumn("group", F.coalesce("low", "node")).drop("low")
-    pivots = named.groupBy("key").agg(
-        F.min("group").alias("first"), F.max("group").alias("last"),
-        F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group")).alias("pivot")) \
-        .where("first != last").select("key", F.col("pivot.node").alias("pivot"),
-                                       F.col("pivot.group").alias("pivot_group"))
-    return cut_lineage(named.join(pivots, "key"), "open-lists")
+def _may_link(a: str, b: str) -> str:
+    """Condition that sizes (n), marks and groups of two sets let them link and join groups."""
+    differ = " + ".join(f"bit_count({a}.marks[{i}] ^ {b}.marks[{i}])" for i in range(MARKS // 64))
+    return (f"{a}.group != {b}.group AND {WHOLE} * least({a}.n, {b}.n) >= {SHARE} * greatest({a}.n, {b}.n) "
+            f"AND {differ} <= {a}.n + {b}.n - 2 * {_overlap(a, b)}")
+
+
+def _overlap(a: str, b: str) -> str:
+    return f"ceil({SHARE} * ({a}.n + {b}.n) / {SHARE + WHOLE})"
+
+
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of lists that hold several groups, each with its group."""
+    named = lists.join(groups, "node", "left").withColumn("group", F.coalesce("low", "node")).drop("low")
+    several = named.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")) \
+        .where("first != last").select("key")
+    return named.join(several, "key", "left_semi")
+
+
+def _pivot_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """For each node (a) the pivot (b) of another group, in one of its lists, whose marks differ least.
+
+    A list's members are dealt into ``PIVOTS`` parts, anew in each turn. The pivot of a part is
+    the set with the fewest rarer shingles than the list's own: in a group of near copies, the
+    one that was changed least.
+    """
+    member = F.struct("node", "n", "group", "marks")
+    dealt = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(PIVOTS))
+    pivots = entries.groupBy("key").agg(F.array_compact(F.array(*[
+        F.min(F.when(dealt == i, F.struct("place", member.alias("member"))))["member"]
+        for i in range(PIVOTS)])).alias("pivots")).select("key", F.explode("pivots").alias("p")).select("key", "p.*")
+    differ = sum(F.bit_count(F.col("e.marks")[i].bitwiseXOR(F.col("p.marks")[i])) for i in range(MARKS // 64))
+    return entries.alias("e").join(pivots.alias("p"), F.expr(f"e.key = p.key AND {_may_link('e', 'p')}")) \
+        .groupBy(F.col("e.node").alias("a")).agg(F.min(F.struct(differ, "p.node"))["node"].alias("b"))
 
 
 def _best_pivots(entries: DataFrame) -> DataFrame:
@@ -250,20 +305,16 @@ def _best_pivots(entries: DataFrame) -> DataFrame:
         F.max(F.struct("count", "pivot"))["pivot"].alias("b")).withColumnRenamed("node", "a")
 
 
-def _remaining_pairs(lists: DataFrame, boundary: int) -> DataFrame:
-    """Pairs from different groups that share as many lists as similar sets of their sizes must.
+def _remaining_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs from different groups that may still be similar.
 
-    Of two similar sets' common shingles, only those in both prefixes are counted;
-    the longer of the two rests can hold no more than its length of the others.
+    Of two similar sets' shared shingles, the rarest stands in both so far to the front
+    that the rest can hold the others.
     """
-    a = lists.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("g"))
-    b = lists.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("h"))
-    rest = f"ceil({SHARE} * greatest(n_a, n_b) / {WHOLE}) - 1"
-    needed = f"ceil({SHARE} * (n_a + n_b) / {SHARE + WHOLE}) - ({rest})"
-    return a.join(b, "key").where("g < h").where(
-        f"{WHOLE} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)") \
-        .groupBy("a", "b", "n_a", "n_b").count() \
-        .where(f"greatest(n_a, n_b) <= {boundary} OR count >= {needed}").select("a", "b")
+    reach = " AND ".join(f"{s}.place <= {s}.n - {_overlap('a', 'b')}" for s in "ab")
+    return entries.alias("a").join(entries.alias("b"), F.expr(
+        f"a.key = b.key AND a.node < b.node AND {reach} AND {_may_link('a', 'b')}")).select(
+            F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -277,28 +328,30 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     keys = plan_keys(docs)
     sets = cut_lineage(_describe(docs, keys), "shingle-sets")
-    # Common keys are dealt over several tasks; their entries are kept unseen.
-    part = F.when(F.array_contains("common", F.col("key")), F.pmod("node", F.lit(DEALT)) + 1).otherwise(0)
-    entries = sets.select("node", F.col("n_shingles").cast("int").alias("n"), "common",
-                          F.explode("keys").alias("key")).withColumn("part", part).drop("common")
+    # Hot keys are dealt over several tasks; their entries are kept unseen.
+    part = F.when(F.array_contains("hot", F.col("key")), F.pmod("node", F.lit(DEALT)) + 1).otherwise(0)
+    entries = sets.select("node", F.col("n_shingles").cast("int").alias("n"), "hot",
+                          F.explode(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))).alias("k")) \
+        .select("node", "n", "hot", "k.*").withColumn("part", part).drop("hot")
     list_part = Window.partitionBy("key", "part")
     lists = cut_lineage(
         entries.withColumn("pivot", F.min("node").over(list_part))
         .withColumn("last", F.max("node").over(list_part))
-        .where("pivot != last OR part > 0").select("key", "node", "n", "pivot").distinct(), "lists")
+        .where("pivot != last OR part > 0").select("key", "node", "n", "place", "pivot").distinct(), "lists")
     texts = cut_lineage(
-        sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("packed").alias("packed"))
+        sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("packed").alias("packed"),
+                                 F.first("marks").alias("marks"))
         .join(lists.select("node").distinct(), "node", "left_semi"), "candidate-texts")
 
     links = cut_lineage(_links(_best_pivots(lists.where("node != pivot")), texts), "links")
     groups = connect(links)
+    lists = cut_lineage(_open_lists(lists.drop("pivot"), groups).drop("group")
+                        .join(texts.select("node", "marks"), "node"), "open-lists")
     for turn in range(1, PIVOT_ROUNDS):
-        lists = _open_lists(lists, groups, turn)
-        found = cut_lineage(_links(_best_pivots(lists.where("group != pivot_group")), texts), "links")
-        links = links.unionByName(found)
+        found = _links(_pivot_pairs(_open_lists(lists, groups), turn), texts)
+        links = links.unionByName(cut_lineage(found, "links"))
         groups = connect(links)
-    lists = _open_lists(lists, groups, PIVOT_ROUNDS)
-    groups = connect(links.unionByName(_links(_remaining_pairs(lists, keys.boundary), texts)))
+    groups = connect(links.unionByName(_links(_remaining_pairs(_open_lists(lists, groups)), texts)))
 
     named = sets.select("doc_id", "node", "n_shingles").join(groups, "node", "left") \
         .withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("low", "node")))
