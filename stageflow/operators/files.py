@@ -16,12 +16,13 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions import names
 from stageflow.functions.fields import field_count
 from stageflow.session import broadcast_if_small, cut_lineage
+from stageflow.sources.text import list_files
 
 EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
 
@@ -111,6 +112,18 @@ def glob_regex(glob: str) -> str:
     return "(?s)^" + "".join(out) + r"\z"
 
 
+def _named_like(glob: str, exclude_suffix: str | None) -> Column:
+    base = names.base_name(F.col("file_path"))
+    cond = base.rlike(glob_regex(glob))
+    return cond & ~base.endswith(exclude_suffix) if exclude_suffix else cond
+
+
+def discover_in_folder(spark: SparkSession, root: str, glob: str = "*.EXT",
+                       exclude_suffix: str | None = None) -> DataFrame:
+    """:func:`discover_files` for a real folder: lengths come from its listing, no file is read."""
+    return list_files(spark, root).where(_named_like(glob, exclude_suffix)).select("file_path", "length")
+
+
 def discover_files(files: DataFrame, lines: DataFrame, root: str = "/landing/",
                    glob: str = "*.EXT", exclude_suffix: str | None = None) -> DataFrame:
     """Non-empty files under ``root`` (any depth) whose base name matches ``glob``.
@@ -118,10 +131,7 @@ def discover_files(files: DataFrame, lines: DataFrame, root: str = "/landing/",
     Returns ``(file_path, length)``. Names are filtered before any line is read.
     """
     fnmatch.translate(glob)  # rejects malformed globs early
-    base = names.base_name(F.col("file_path"))
-    cond = F.col("file_path").startswith(root) & base.rlike(glob_regex(glob))
-    if exclude_suffix:
-        cond = cond & ~base.endswith(exclude_suffix)
+    cond = F.col("file_path").startswith(root) & _named_like(glob, exclude_suffix)
     # Materialised so the name filter is not copied onto every line by the join.
     chosen = cut_lineage(files.filter(cond).select("file_path"), "discovered")
     sizes = lines.join(broadcast_if_small(chosen), "file_path", "left_semi").groupBy(
