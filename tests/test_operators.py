@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import hashlib
 import os
+import time
 import uuid
 
 import pytest
@@ -302,6 +303,17 @@ def test_each_log_file_bears_its_name(spark, tmp_dir):
     assert spark.read.text(tmp_dir).count() == 9
 
 
+def test_many_short_logs_are_written_within_seconds(spark, tmp_dir):
+    # Made-up logs; the time allowed is far above a plain file write for each.
+    logs = spark.range(2000).selectExpr("concat('job_', id, '_allTasks.log') AS file_name",
+                                        "concat('log ', id, '\\n') AS log")
+    lg.write_job_logs(logs.limit(1), tmp_dir)
+    start = time.monotonic()
+    lg.write_job_logs(logs, tmp_dir)
+    assert time.monotonic() - start < 10
+    assert len([n for n in os.listdir(tmp_dir) if not n.startswith(".")]) == 2000
+
+
 def test_log_summary_counts_attempts(spark):
     # Made-up attempts: one is listed under two job names, one has no number at its end.
     html = "<html><body><p>ERROR one</p><p>fine</p></body></html>"
