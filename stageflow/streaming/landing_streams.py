@@ -221,24 +221,22 @@ def log_stream(spark: SparkSession, arrivals: DataFrame, state_dir: str, checkpo
                log_dir: str) -> None:
     """Keep every job's consolidated log current as attempt records arrive.
 
-    Attempts are stored per epoch; a micro-batch rebuilds the logs of the jobs
-    it touched from all their stored attempts (repeats count once) and rewrites
+    Attempts are stored per epoch with their piece of the log, so each page is
+    turned into text once. A micro-batch puts together the logs of the jobs it
+    touched from all their stored pieces (repeats count once) and rewrites
     those jobs' files.
     """
     store = EpochStore(spark, state_dir)
-    cols = [c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")]
 
     def process(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*cols).dropDuplicates()
-        store.write("attempts", rows, epoch)
-        jobs = rows.select("job_id").distinct()
-        stored = store.read("attempts", before=epoch + 1)
-        mine = stored.join(broadcast_if_small(jobs), "job_id", "left_semi").select(*cols)
-        logs = lg.task_log_consolidation(mine)
-        logs = logs.cache()
-        lg.write_job_logs(logs, log_dir)
-        store.write("logs", logs, epoch)
-        logs.unpersist()
+        store.write("pieces", lg.attempt_pieces(batch), epoch)
+        stored = store.read("pieces", before=epoch + 1)
+        if stored is None:  # no attempt with a log so far
+            return
+        jobs = stored.filter(F.col("epoch") == epoch).select("job_id").distinct()
+        mine = stored.join(broadcast_if_small(jobs), "job_id", "left_semi").drop("epoch")
+        store.write("logs", lg.consolidate(mine.dropDuplicates()), epoch)
+        lg.write_job_logs(store.read("logs").filter(F.col("epoch") == epoch), log_dir)
 
     run_available(arrivals, process, checkpoint)
 

@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 
+from stageflow.operators import logs as lg
 from stageflow.sources.tables import ColumnSpec, TableSpec
 from stageflow.streaming import landing_streams as ls
 
@@ -75,6 +76,21 @@ def test_first_copies_and_new_lines_over_several_batches(spark, lines, tmp_dir):
     assert sorted(r.value for r in new) == ["1\ta", "2\tb", "4", "5\te", "x\td"]
 
 
+def test_each_log_page_is_turned_into_text_once(spark, tmp_dir, monkeypatch):
+    # Made-up attempts of one job, the first without a log; the last one arrives twice.
+    rows = [("n", "job_1", "MAP", f"attempt_{i}", f"http://h/{i}" if i else None, f"<p>line {i}</p>")
+            for i in range(4)]
+    sizes, with_text = [], lg.with_text
+    monkeypatch.setattr(lg, "with_text", lambda a: (sizes.append(a.count()), with_text(a))[1])
+    for row in [*rows, rows[-1]]:
+        spark.createDataFrame([row], ls.ATTEMPT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        arrivals = spark.readStream.schema(ls.ATTEMPT_SCHEMA).parquet(f"{tmp_dir}/in")
+        ls.log_stream(spark, arrivals, f"{tmp_dir}/state", f"{tmp_dir}/progress", f"{tmp_dir}/logs")
+    assert sizes == [0, 1, 1, 1, 1]
+    attempts = spark.createDataFrame(rows, ls.ATTEMPT_SCHEMA)
+    assert ls.log_result(spark, f"{tmp_dir}/state").collect() == lg.task_log_consolidation(attempts).collect()
+
+
 def test_results_before_the_first_batch_are_empty(spark, tmp_dir):
     no_ledger = spark.createDataFrame([], "md5 string, state string")
     for result in (ls.ingest_result(spark, tmp_dir + "/none"),
