@@ -266,6 +266,16 @@ def test_migration_cases(spark, tmp_dir):
     assert spark.table(f"{db}.v2_stg_a").count() == 1
 
 
+def test_staged_lines_of_a_table_lie_in_several_files(spark, monkeypatch):
+    # Made-up lines. One file would be read, hence converted, by one task.
+    monkeypatch.setattr(sl, "ROWS_PER_FILE", 10)
+    lines = spark.range(50).selectExpr("'/l/ITEM_1.EXT' AS file_path", "id AS line_no", "'x' AS value")
+    fresh = spark.createDataFrame([("/l/ITEM_1.EXT", "ITEM")], "file_path string, table_name string")
+    staged = sl.stage_lines(spark, lines, fresh)
+    assert staged.count() == 50 and len(staged.inputFiles()) >= 5
+    assert sl.stage_lines(spark, lines, fresh.limit(0)).count() == 0
+
+
 # --- task logs ------------------------------------------------------------------------------
 
 def test_log_consolidation_cases(spark):
