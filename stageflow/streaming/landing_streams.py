@@ -25,7 +25,7 @@ from stageflow.operators import files as fo
 from stageflow.operators import gate as gt
 from stageflow.operators import logs as lg
 from stageflow.plans import staging_load as sl
-from stageflow.session import broadcast_if_small
+from stageflow.session import broadcast_if_small, cut_lineage
 from stageflow.sources.tables import TableSpec
 from stageflow.streaming.epochs import EpochStore, run_available
 
@@ -43,6 +43,11 @@ def _new_files(store: EpochStore, batch: DataFrame, epoch: int) -> DataFrame:
     return files
 
 
+def _chosen_files(files: DataFrame) -> DataFrame:
+    """``files``, materialised: joins would otherwise repeat the checks of file names on every line."""
+    return cut_lineage(files, "batch-files")
+
+
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
 
@@ -64,8 +69,8 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = fo.with_name_parts(_new_files(store, batch, epoch))
-        cand = files.filter(names.is_ext(F.col("base_name"))
-                            & F.col("name_table").isin(list(widths)))
+        cand = _chosen_files(files.filter(names.is_ext(F.col("base_name"))
+                                          & F.col("name_table").isin(list(widths))))
         batch_lines = _lines_of(lines, cand)
         gate = gt.file_gate(spark, cand.select("file_path", "modification_time"), batch_lines,
                             widths, ledger, order_by=("modification_time", "file_path"))
@@ -125,7 +130,7 @@ def file_dedup_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = _new_files(store, batch, epoch)
-        ext = files.filter(names.is_ext(names.base_name(F.col("file_path"))))
+        ext = _chosen_files(files.filter(names.is_ext(names.base_name(F.col("file_path")))))
         batch_lines = _lines_of(lines, ext)
         digests = fo.file_digests(batch_lines)
         partial = (ext.join(digests, "file_path").groupBy("md5").agg(
@@ -164,7 +169,7 @@ def snapshot_delta_stream(spark: SparkSession, arrivals: DataFrame, lines: DataF
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = _new_files(store, batch, epoch)
-        mine = files.filter(gt.table_of(F.col("file_path")) == table)
+        mine = _chosen_files(files.filter(gt.table_of(F.col("file_path")) == table))
         batch_lines = _lines_of(lines, mine).join(broadcast_if_small(mine), "file_path")
         cand = (batch_lines.groupBy("value")
                 .agg(F.min(F.struct("modification_time", "file_path")).alias("first"))
@@ -196,7 +201,7 @@ def volume_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = _new_files(store, batch, epoch)
-        valid = fo.with_name_parts(files).filter(F.col("valid_name"))
+        valid = _chosen_files(fo.with_name_parts(files).filter(F.col("valid_name")))
         sizes = fo.file_sizes(_lines_of(lines, valid))
         partial = (valid.join(sizes, "file_path")
                    .groupBy(F.col("name_table").alias("table_name"), "data_date")

@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 
+from stageflow.operators import files as fo
 from stageflow.operators import logs as lg
 from stageflow.sources.tables import ColumnSpec, TableSpec
 from stageflow.streaming import landing_streams as ls
@@ -76,6 +77,13 @@ def test_first_copies_and_new_lines_over_several_batches(spark, lines, tmp_dir):
     assert sorted(r.value for r in new) == ["1\ta", "2\tb", "4", "5\te", "x\td"]
 
 
+def test_file_names_are_not_checked_on_every_line(spark, lines):
+    files = fo.with_name_parts(lines.select("file_path").distinct()).filter("valid_name")
+    valid = ls._chosen_files(files)
+    plan = valid.join(ls._lines_of(lines, valid), "file_path")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan and valid.count() == 5
+
+
 def test_each_log_page_is_turned_into_text_once(spark, tmp_dir, monkeypatch):
     # Made-up attempts of one job, the first without a log; the last one arrives twice.
     rows = [("n", "job_1", "MAP", f"attempt_{i}", f"http://h/{i}" if i else None, f"<p>line {i}</p>")
