@@ -84,7 +84,7 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
                 .otherwise(F.col("verdict"))).drop("taken")
         fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                                 "extract_ts", "data_date")
-        converted = sl.convert_staged(spark, sl._chosen(batch_lines, fresh), specs,
+        converted = sl.convert_staged(spark, sl.stage_lines(spark, batch_lines, fresh), specs,
                                       [r.table_name for r in fresh.select("table_name")
                                        .distinct().collect()])
         counts = sl._union(
