@@ -142,9 +142,9 @@ def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, Tabl
                    tables: list[str]) -> dict[str, DataFrame]:
     """Convert each table's staged lines once and keep the result in the shared folder.
 
-    The result holds the line, its typed columns, ``fail_pos``/``fail_column``
-    (the first field that does not convert, null when the line converts) and
-    the per-file columns carried by ``staged``.
+    The result holds each line's typed columns, ``fail_pos``/``fail_column`` (the
+    first field that does not convert) and ``value``, the text of the line (all three
+    null when the line converts), and the per-file columns carried by ``staged``.
     """
     root = scratch_path(spark, "converted")
     carried = [c for c in ("extract_ts", "data_date") if c in staged.columns]
@@ -152,8 +152,9 @@ def convert_staged(spark: SparkSession, staged: DataFrame, specs: dict[str, Tabl
     def one(t: str) -> tuple[str, DataFrame]:
         spec = specs[t]
         df = with_conversions(with_fields(staged.filter(F.col("table_name") == t)), spec)
-        (df.select("file_path", "line_no", "value", *carried,
-                   F.col("_cpos").alias("fail_pos"),
+        # Of a line that converts, the typed columns say it all.
+        (df.select("file_path", "line_no", F.when(F.col("_cpos").isNotNull(), F.col("value")).alias("value"),
+                   *carried, F.col("_cpos").alias("fail_pos"),
                    name_at(spec, F.col("_cpos")).alias("fail_column"),
                    *[F.col(f"_cv{c.position}").alias(c.column_name) for c in spec.columns])
          .write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{root}/{t}"))

@@ -193,6 +193,13 @@ def test_staging_load_outcomes_and_rerun(spark, tmp_dir):
             for r in (res.run_id, again.run_id, "other")] == [3, 1, 0]
 
 
+def test_text_is_kept_only_of_lines_that_do_not_convert(spark):
+    res = sl.staging_load_batch(spark, _landing(spark), dt.datetime(2014, 3, 2), None)
+    lines = res.fresh_lines.collect()
+    assert {r.fail_pos is None for r in lines} == {True, False}
+    assert all((r.value is None) == (r.fail_pos is None) for r in lines)
+
+
 def test_large_tables_are_staged_in_several_files(spark, tmp_dir):
     inputs = _landing(spark)
     busy = inputs.files.first().file_path
