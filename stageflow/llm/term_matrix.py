@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stageflow.session import scratch_path
 
 SHARD_BYTES = 32 << 20
-BUCKETS = 4096
+BUCKETS = 1 << 16
 
 
 class Numbers(dict):
@@ -67,35 +67,29 @@ def write_shards(shards: DataFrame, name: str) -> DataFrame:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        numbers, found, sizes = Numbers(), [], []
-        for text in batch.column("text").to_pylist():
-            words = (text or "").encode().split()
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            sizes.append(len(words))
-        cells, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(numbers)
-                                  + np.concatenate(found), return_counts=True)
-        row, term = np.divmod(cells, max(len(numbers), 1))
-        starts = np.searchsorted(row, np.arange(len(sizes) + 1))
+        # Counted document by document, so that memory follows the cells, not the tokens.
+        numbers, terms, counts = Numbers(), [], []
+        for text in batch.column("text").cast(pa.binary()):
+            words = (text.as_py() or b"").split()
+            term, count = np.unique(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)),
+                                    return_counts=True)
+            terms.append(term)
+            counts.append(count.astype("<i4"))
+        starts = np.cumsum([0, *map(len, terms)])
         docs = batch.drop_columns(["text"])
         yield one_row({
             "docs": pa.StructArray.from_arrays(docs.columns, docs.schema.names),
-            "starts": starts.astype("<i4"), "local": planes(term),
-            "counts": counts.astype("<i4"), "words": pa.array(list(numbers), pa.binary())})
+            "starts": starts.astype("<i4"), "local": planes(np.concatenate(terms)),
+            "counts": np.concatenate(counts), "words": pa.array(list(numbers), pa.binary())})
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces each shard's own word numbers by those of the dictionary."""
-    for batch in batches:
-        terms = [b"" if known is None else np.asarray(known, "<i8")[from_planes(local)].tobytes()
-                 for known, local in zip(map(_numbers, batch.column("known")),
-                                         batch.column("local").to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("docs"), batch.column("starts"), pa.array(terms, pa.binary()),
-             batch.column("counts")], ["docs", "starts", "terms", "counts"])
-
-
-def _numbers(known: pa.ListScalar) -> np.ndarray | None:
-    return known.values.to_numpy() if known.is_valid else None
+def _renumber(shard: pa.Table, words: pa.Table) -> pa.Table:
+    """Replaces a shard's own word numbers by those of the dictionary."""
+    known = np.empty(words.num_rows, "<i8")
+    known[words.column("at").to_numpy()] = words.column("term").to_numpy()
+    terms = known[from_planes(shard.column("local")[0].as_buffer())]
+    return shard.select(["docs", "starts", "counts"]).add_column(
+        2, "terms", pa.array([terms.tobytes()], pa.binary()))
 
 
 def numbered(words: DataFrame) -> DataFrame:
@@ -123,11 +117,9 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shards = write_shards(docs.select(*docs.drop("text").columns, "text").mapInArrow(
         _count, f"{fields}, local binary, counts binary, words array<binary>"), "local-shards")
     words = numbered(shards.select("shard", F.posexplode("words").alias("at", "word")))
-    known = words.groupBy("shard").agg(
-        F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("known"))
     path = scratch_path(docs.sparkSession, "term-matrix")
-    shards.drop("words").join(known, "shard", "left").mapInArrow(
-        _renumber, f"{fields}, terms binary, counts binary") \
+    shards.drop("words").groupBy("shard").cogroup(words.select("shard", "at", "term").groupBy("shard")) \
+        .applyInArrow(_renumber, f"{fields}, terms binary, counts binary") \
         .write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path), words.select("word", "term").distinct()
 

@@ -48,6 +48,20 @@ def test_long_batches_become_several_shards():
     assert sum(parts, []) == batch.column("text").to_pylist() and len(parts) > 2
 
 
+def test_memory_follows_distinct_words_not_tokens():
+    import tracemalloc
+
+    import pyarrow as pa
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "text": ["one two three four " * 500] * 1000})
+    tracemalloc.start()
+    try:
+        shard, = m._count(iter([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+    assert np.frombuffer(shard.column("counts")[0].as_py(), "<i4").tolist() == [500] * 4000
+
+
 def test_audit_equals_sql(spark):
     varied = " ".join(f"w{i}" for i in range(120))
     texts = [None, "", "", varied, varied, varied, varied + " #", "LOUD " + varied.upper(), "w " * 150,
