@@ -56,7 +56,14 @@ class Pieces:
         if any(" " in name.lstrip(" ") for name in self.known):
             raise ValueError("the vocabulary has pieces that go on past the end of a word")
         self.unknown = round((min(usable.values()) - UNKNOWN_PENALTY) * scale)
-        self.prefixes = {name[:i] for name in self.known for i in range(1, len(name) + 1)}
+        # For each character the score of the piece that ends with it, if any, and what may follow.
+        self.tree: dict[str, list] = {}
+        for name, (score, _) in self.known.items():
+            following = self.tree
+            for char in name:
+                node = following.setdefault(char, [None, {}])
+                following = node[1]
+            node[0] = score
         self.reach = max(map(len, self.known))
         self.bytes = [n.encode() for n in self.names]
         for value, i in self.byte_ids.items():
@@ -75,15 +82,17 @@ class Pieces:
             score = best[i]
             if score == NEVER:
                 continue
-            for end in range(i + 1, min(len(text), i + self.reach) + 1):
-                part = text[i:end]
-                found = self.known.get(part)
-                if found is None and end == i + 1:
-                    found = (self.unknown, -1)
-                if found and score + found[0] > best[end]:
-                    best[end], back[end] = score + found[0], i
-                if part not in self.prefixes:
+            following, end = self.tree, i
+            for char in text[i:i + self.reach]:
+                node = following.get(char)
+                if node is None:
                     break
+                end += 1
+                value, following = node
+                if value is not None and score + value > best[end]:
+                    best[end], back[end] = score + value, i
+            if text[i] not in self.known and score + self.unknown > best[i + 1]:
+                best[i + 1], back[i + 1] = score + self.unknown, i
         return best, back
 
     def trace(self, text: str, back: list[int], end: int) -> tuple[int, bytes]:
