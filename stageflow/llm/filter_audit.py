@@ -68,7 +68,7 @@ FROM counted
 def failed_filters(docs: DataFrame) -> DataFrame:
     """doc_id, part (the language), digest of the text, and ``fails``: bits of the filters A to D."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.regexp_count(text, F.lit("[A-Z]"))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
     judged = docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
         (100 * capitals.cast("long") > MAX_CAPITALS_PERCENT * F.length(text)).alias("C"),
