@@ -84,14 +84,11 @@ def ingest_stream(spark: SparkSession, arrivals: DataFrame, lines: DataFrame,
                 .otherwise(F.col("verdict"))).drop("taken")
         fresh = gate.filter(F.col("verdict") == "fresh").select("file_path", "table_name",
                                                                 "extract_ts", "data_date")
-        converted = sl.convert_staged(spark, sl.stage_lines(spark, batch_lines, fresh), specs,
-                                      [r.table_name for r in fresh.select("table_name")
-                                       .distinct().collect()])
-        counts = sl._union(
-            [c.groupBy("file_path").agg(F.count(F.lit(1)).alias("processed"),
-                                        F.count_if(F.col("fail_pos").isNull()).alias("inserted"))
-             for c in converted.values()],
-            "file_path string, processed bigint, inserted bigint")
+        staged = sl.stage_lines(spark, batch_lines, fresh)
+        converted = sl.convert_staged(staged, specs, [r.table_name for r in fresh.select("table_name")
+                                                      .distinct().collect()])
+        failing = sl.all_lines(converted).filter(F.col("fail_pos").isNotNull())
+        counts = sl.conversion_counts(staged, converted, failing)
         outcome = (F.when(F.col("verdict") != "fresh", F.col("verdict"))
                    .when(F.col("inserted") == F.col("processed"), F.lit("loaded"))
                    .otherwise(F.lit("failed")))

@@ -200,6 +200,14 @@ def test_text_is_kept_only_of_lines_that_do_not_convert(spark):
     assert all((r.value is None) == (r.fail_pos is None) for r in lines)
 
 
+def test_typed_columns_are_written_to_the_staging_tables_alone(spark, tmp_dir):
+    before = set(os.listdir(shared_dir(spark)))
+    sl.staging_load_batch(spark, _landing(spark), dt.datetime(2014, 3, 2), tmp_dir)
+    made = [f"{shared_dir(spark)}/{n}" for n in set(os.listdir(shared_dir(spark))) - before]
+    assert not [f for d in made for f in glob.glob(f"{d}/**/ITEM/*.parquet", recursive=True)]
+    assert sl.read_staging(spark, tmp_dir, "ITEM").count() == 3
+
+
 def test_large_tables_are_staged_in_several_files(spark, tmp_dir):
     inputs = _landing(spark)
     busy = inputs.files.first().file_path
