@@ -36,6 +36,19 @@ LENIENT_CASES = [
 ]
 
 
+def test_plain_dates_read_at_once_equal_the_lenient_reading(spark):
+    texts = [raw for raw, _, _ in LENIENT_CASES] + [
+        "02/29/2024 23:59:59", "02/29/2023", "01/01/0000", "01/01/0001 00", "12/31/9999 24", "00/10/2020",
+        "10/05/1582 01:02", "02/22/2014\n", "02/22/2014 1:02", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(
+        "s", dates.plain_timestamp(F.col("s")).alias("plain"), dates.lenient_timestamp(F.col("s")).alias("ts"))
+    plain = {r.s: r.plain for r in df.collect() if r.plain is not None}
+    assert set(plain) == {"02/22/2014 13:45:10", "02/22/2014 13:45", "02/22/2014 13", "02/22/2014",
+                          "02/29/2024 23:59:59", "01/01/0001 00", "10/05/1582 01:02"}
+    assert plain == {r.s: r.ts for r in df.collect() if r.s in plain}
+    assert plain["02/22/2014 13"] == dt.datetime(2014, 2, 22, 13)
+
+
 def test_lenient_and_strict_dates(spark):
     rows = [(raw,) for raw, _, _ in LENIENT_CASES] + [(None,)]
     df = spark.createDataFrame(rows, "raw string")
