@@ -17,7 +17,8 @@ def field_count(value: Column, sep: str = TAB) -> Column:
     """
     if len(sep) != 1:
         raise ValueError("field separator must be one character")
-    n_seps = F.length(value) - F.length(F.replace(value, F.lit(sep), F.lit("")))
+    n_bytes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(sep), F.lit("")))
+    n_seps = n_bytes / len(sep.encode()) if len(sep.encode()) > 1 else n_bytes
     return F.when(value == "", F.lit(0)).otherwise(n_seps + 1).cast("int")
 
 

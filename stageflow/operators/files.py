@@ -15,7 +15,8 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,44 +41,59 @@ def file_sizes(lines: DataFrame, expected_width: Column | None = None) -> DataFr
     whose field count differs, and that count. One partial (map-side)
     aggregation, so a hot file costs no more than any other.
     """
-    aggs = [
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(line_bytes(F.col("value"))).alias("n_bytes"),
-        F.min("line_no").alias("min_line_no"),
-        F.max("line_no").alias("max_line_no"),
-    ]
-    if expected_width is not None:
-        n = field_count(F.col("value"))
-        bad = F.when(n != expected_width, F.struct(F.col("line_no").alias("line"),
-                                                   n.alias("width")))
-        aggs.append(F.min(bad).alias("first_bad"))
-    out = lines.groupBy("file_path").agg(*aggs)
-    if expected_width is not None:
-        out = out.withColumns({"first_bad_line": F.col("first_bad.line"),
-                               "first_bad_width": F.col("first_bad.width")}).drop("first_bad")
-    return out
+    if expected_width is None:
+        return lines.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.sum(line_bytes(F.col("value"))).alias("n_bytes"),
+            F.min("line_no").alias("min_line_no"), F.max("line_no").alias("max_line_no"))
+    lines = lines.select("file_path", "line_no", "value", expected_width.alias("expected"),
+                         field_count(F.col("value")).alias("n"))
+    # By wrong width first: the smallest struct over all lines would need them sorted.
+    widths = lines.groupBy("file_path", F.when(F.col("n") != F.col("expected"), F.col("n")).alias("width")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(line_bytes(F.col("value"))).alias("n_bytes"),
+        F.min("line_no").alias("min_line_no"), F.max("line_no").alias("max_line_no"),
+        F.count_if(F.col("line_no").isNull()).alias("unnumbered"))
+    # A line without a number comes before all others.
+    bad = F.when(F.col("width").isNotNull(), F.struct(
+        F.when(F.col("unnumbered") == 0, F.col("min_line_no")).alias("line"), "width"))
+    out = widths.groupBy("file_path").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("n_bytes"),
+        F.min("min_line_no").alias("min_line_no"), F.max("max_line_no").alias("max_line_no"),
+        F.min(bad).alias("first_bad"))
+    return out.withColumns({"first_bad_line": F.col("first_bad.line"),
+                            "first_bad_width": F.col("first_bad.width")}).drop("first_bad")
 
 
 def file_digests(lines: DataFrame) -> DataFrame:
     """``(file_path, md5)`` of every file with lines, whatever its size."""
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, running = None, None
         for batch in batches:
-            done = []
-            for name, values in batch.groupby("file_path", sort=False)["value"]:
+            done, start = [], 0
+            runs = pc.run_end_encode(batch.column("file_path"))
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                values = batch.column("value").slice(start, end - start)
+                start = end
+                if name is None:
+                    continue
                 if name != path:
                     if path is not None:
                         done.append((path, running.hexdigest()))
                     path, running = name, hashlib.md5()
-                for value in values:
-                    running.update(value.encode() + b"\n")
-            yield pd.DataFrame(done, columns=["file_path", "md5"])
+                joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), "\n")
+                running.update(joined[0].as_buffer())
+                running.update(b"\n")
+            yield _digest_rows(done)
         if path is not None:
-            yield pd.DataFrame({"file_path": [path], "md5": [running.hexdigest()]})
+            yield _digest_rows([(path, running.hexdigest())])
 
     return (lines.select("file_path", "line_no", "value").where("value IS NOT NULL")
             .repartition("file_path").sortWithinPartitions("file_path", "line_no", "value")
-            .select("file_path", "value").mapInPandas(digest, "file_path string, md5 string"))
+            .select("file_path", "value").mapInArrow(digest, "file_path string, md5 string"))
+
+
+def _digest_rows(rows: list[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)],
+                                      ["file_path", "md5"])
 
 
 def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:

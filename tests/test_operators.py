@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import hashlib
 import os
+import re
 import time
 import uuid
 
@@ -281,6 +282,17 @@ def test_migration_cases(spark, tmp_dir):
     assert spark.table(f"{db}.v2_stg_a").count() == 1
 
 
+def test_file_sizes_aggregate_lines_unsorted(spark):
+    rows = [("/a", 1, "x\ty"), ("/a", 2, "x"), ("/a", 3, "x\ty\tz"), ("/b", 5, "é"), ("/c", 4, "q\tr"),
+            ("/d", None, "1"), ("/d", 2, "1\t2\t3")]
+    sizes = fo.file_sizes(spark.createDataFrame(rows, LINES), F.lit(2))
+    assert {tuple(r) for r in sizes.collect()} == {
+        ("/a", 3, 12, 1, 3, 2, 1), ("/b", 1, 3, 5, 5, 5, 1), ("/c", 1, 4, 4, 4, None, None),
+        ("/d", 2, 8, 2, 2, None, 1)}
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Aggregate)\b", plan)[-1] == "HashAggregate"
+
+
 def test_staged_lines_of_a_table_lie_in_several_files(spark, monkeypatch):
     # Made-up lines. One file would be read, hence converted, by one task.
     monkeypatch.setattr(sl, "ROWS_PER_FILE", 10)
