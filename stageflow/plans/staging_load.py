@@ -131,9 +131,7 @@ def stage_lines(spark: SparkSession, lines: DataFrame, fresh: DataFrame) -> Data
     """The lines of the fresh files, written once, by table, in the shared folder."""
     staged = scratch_path(spark, "fresh-lines")
     rows = _chosen(lines, fresh)
-    # Adaptive execution splits a large table over several tasks and files.
-    (rows.hint("rebalance", "table_name").write.option("maxRecordsPerFile", ROWS_PER_FILE)
-     .partitionBy("table_name").parquet(staged))
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("table_name").parquet(staged)
     return spark.read.schema(rows.schema).parquet(staged)
 
 

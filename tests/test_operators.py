@@ -282,6 +282,15 @@ def test_migration_cases(spark, tmp_dir):
     assert spark.table(f"{db}.v2_stg_a").count() == 1
 
 
+def test_lines_are_staged_without_a_shuffle(spark):
+    # Each input partition writes its own file, in which its lines stay together.
+    lines = spark.range(0, 40, 1, 4).selectExpr("'/l/ITEM_1.EXT' AS file_path", "id AS line_no", "'x' AS value")
+    fresh = spark.createDataFrame([("/l/ITEM_1.EXT", "ITEM")], "file_path string, table_name string")
+    staged = sl.stage_lines(spark, lines, fresh)
+    held = staged.groupBy("_metadata.file_name").agg(F.min("line_no"), F.max("line_no"))
+    assert sorted(tuple(r)[1:] for r in held.collect()) == [(0, 9), (10, 19), (20, 29), (30, 39)]
+
+
 def test_file_sizes_aggregate_lines_unsorted(spark):
     rows = [("/a", 1, "x\ty"), ("/a", 2, "x"), ("/a", 3, "x\ty\tz"), ("/b", 5, "é"), ("/c", 4, "q\tr"),
             ("/d", None, "1"), ("/d", 2, "1\t2\t3")]
