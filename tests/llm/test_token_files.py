@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stageflow.llm import token_files as t
 
@@ -49,3 +52,39 @@ def test_layout_of_the_files(spark, tmp_dir):
     assert columns["doc_id"].has_offset_index and columns["doc_id"].has_column_index
     t.write_token_files(docs.limit(0), path, f"{tmp_dir}/none")
     assert t.read_positions(spark, f"{tmp_dir}/none").count() == 0
+
+
+def test_pieces_have_the_ids_of_the_whole_text():
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    parts = [*" \n\t'.-sa1\xe9\u4e2d\xa0\x85\u2028\u3000\x1c\0", "  ", "'ll", "don", "\r\n", "<|endoftext|>"]
+    draw = random.Random(5)  # texts made up for the test
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(20_000)]
+    prefixed = Tokenizer.from_str(plain.to_str())
+    prefixed.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    for tokenizer in (plain, prefixed):
+        encoder = t.Encoder(tokenizer.to_str())
+        want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        for _ in range(2):
+            assert encoder.encode(pa.array(texts)).to_pylist() == want
+            encoder.older, encoder.known = encoder.known, {}
+
+
+def test_known_pieces_are_not_encoded_again():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = t.Encoder(f.read())
+    encoder.encode(pa.array(["One  (two) three.\n\n  Four, five"]))
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    encoder.encode(pa.array(["One  (two) three, five.\n\n  Four six"]))
+    assert "".join(given).split() == ["six"]
+
+
+def test_positions_are_found_without_a_shuffle_of_ids(spark, tmp_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    t.write_token_files(spark.range(50).selectExpr("id AS doc_id", "'some text' AS text"), path, f"{tmp_dir}/out")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = t.read_positions(spark, f"{tmp_dir}/out")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
